@@ -1,0 +1,37 @@
+"""Joins with a size-checked small side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor. Sides above it are joined
+# with a shuffle instead.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int | None = None,
+               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is small.
+
+    ``max_rows`` is a proven upper bound on the rows of ``small`` (for
+    example the number of buckets or hours); without it the rows are
+    counted, which is cheap for the aggregated tables passed here.
+    """
+    rows = small.count() if max_rows is None else max_rows
+    if rows <= limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame, how: str = "left") -> DataFrame:
+    """Append the columns of a one-row table (a global aggregate) to each row.
+
+    The one-row side is broadcast; the join key is a constant, so no row of
+    ``df`` is repeated.
+    """
+    key = "_scalar_key"
+    return (df.withColumn(key, F.lit(0))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key, how)
+            .drop(key))

@@ -1,0 +1,84 @@
+"""Current-state tables kept by key, latest record winning.
+
+``merge_latest`` folds a batch into a current table: union, then one hash
+aggregate that keeps the row with the largest order value per key. The
+result depends only on the set of rows seen, so batch split and arrival
+order do not matter and merging a batch twice changes nothing.
+
+``VersionedTable`` stores such a table in a folder of numbered versions.
+A merge reads the newest complete version and writes the next one; a
+version is complete once its ``_SUCCESS`` marker exists, so a job stopped
+halfway leaves the previous version current. Old versions are kept.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradelens.operators.market import latest_by_key
+
+VERSION_PATTERN = re.compile(r"^v(\d{8})$")
+
+
+def merge_latest(current: DataFrame | None, batch: DataFrame, key, order_col: str
+                 ) -> DataFrame:
+    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
+    return latest_by_key(rows, key, order_col)
+
+
+def trade_upsert(valid: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """One row per TradeID: the valid line with the latest RecordedAt."""
+    return merge_latest(current, valid, ["TradeID"], "RecordedAt")
+
+
+def _local(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return path
+
+
+class VersionedTable:
+    """A Parquet table kept as numbered, immutable versions under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p, jvm
+
+    def versions(self) -> list[int]:
+        fs, p, jvm = self._fs()
+        if not fs.exists(p):
+            return []
+        found = []
+        for status in fs.listStatus(p):
+            m = VERSION_PATTERN.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def version_path(self, version: int) -> str:
+        return os.path.join(self.path, f"v{version:08d}")
+
+    def current(self) -> DataFrame | None:
+        vs = self.versions()
+        return self.spark.read.parquet(self.version_path(vs[-1])) if vs else None
+
+    def write_next(self, df: DataFrame) -> int:
+        vs = self.versions()
+        nxt = (vs[-1] + 1) if vs else 1
+        df.write.mode("overwrite").parquet(self.version_path(nxt))
+        return nxt
+
+    def merge(self, batch: DataFrame, key, order_col: str) -> int:
+        """Merge ``batch`` into the newest version, writing the next one."""
+        return self.write_next(merge_latest(self.current(), batch, key, order_col))
