@@ -300,7 +300,8 @@ def analysis_run(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_source(spark: SparkSession, root: str, name: str):
     static = read_table(spark, root, name)
-    return trades_stream.read_stream(spark, table_path(root, name), static.schema)
+    return trades_stream.read_stream(spark, root, static.schema,
+                                     name_filter=os.path.basename(table_path(root, name)))
 
 
 def trade_log_stream_normalization(spark: SparkSession, root: str) -> DataFrame:

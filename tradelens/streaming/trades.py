@@ -24,12 +24,18 @@ from tradelens.operators.normalize import (
 )
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None
-                ) -> DataFrame:
-    """Stream the Parquet files under ``source`` with a fixed schema."""
+def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None,
+                name_filter: str | None = None) -> DataFrame:
+    """Stream the Parquet files in the folder ``source`` with a fixed schema.
+
+    ``name_filter`` is a glob on file names, for a folder that holds other
+    tables too; new matching files are picked up as they land.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     return reader.parquet(source)
 
 
@@ -93,11 +99,15 @@ def windowed_pnl_stream(stream: DataFrame, out: str, checkpoint: str,
     whose window has already closed when it arrives is dropped, which is
     the price of emitting each window once and keeping state bounded.
     """
-    valid = valid_trades(stream).filter(F.col("ExitDateTime").isNotNull())
-    agg = (valid.withWatermark("ExitDateTime", watermark)
-           .groupBy(F.window("ExitDateTime", window).alias("w"))
+    # Watermarks need a zoned timestamp; the session runs in UTC, so the
+    # naive exit time converts without shifting.
+    valid = (valid_trades(stream).filter(F.col("ExitDateTime").isNotNull())
+             .withColumn("ExitTime", F.col("ExitDateTime").cast("timestamp")))
+    agg = (valid.withWatermark("ExitTime", watermark)
+           .groupBy(F.window("ExitTime", window).alias("w"))
            .agg(F.count(F.lit(1)).alias("Trades"), F.sum("NetPnL_USD").alias("NetPnL_USD"))
-           .select(F.col("w.start").alias("WindowStart"), F.col("w.end").alias("WindowEnd"),
+           .select(F.col("w.start").cast("timestamp_ntz").alias("WindowStart"),
+                   F.col("w.end").cast("timestamp_ntz").alias("WindowEnd"),
                    "Trades", "NetPnL_USD"))
     writer = (agg.writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
