@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when labels are stripped: every Unicode
-# separator (spaces, no-break spaces, line and paragraph separators) plus the
-# control characters tab, line feed, vertical tab, form feed, carriage return,
-# the four information separators 0x1C-0x1F and next-line 0x85.
-WHITESPACE_CLASS = r"[\p{Z}\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}]"
+# Characters stripped around labels and date texts: every character that
+# Python's str.isspace() accepts (all lie below U+3001): tab, line feed,
+# vertical tab, form feed, carriage return, 0x1C-0x1F, space, next line,
+# no-break space and the other Unicode space separators.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # Date texts accepted in the trade log: a date, or a date and time with an
 # optional fraction of a second.
@@ -20,9 +20,8 @@ DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(
-        col, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing white space of any kind (no regex)."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def clean_label(col: Column) -> Column:
@@ -55,15 +54,17 @@ def parse_time_text(col: Column) -> Column:
     real calendar time. Digits below the microsecond are dropped, never
     rounded. Anything else, blank text included, gives null.
     """
-    text = strip_whitespace(col)
-    micro = F.regexp_replace(text, r"(\.\d{6})\d+$", "$1")
-    return F.when(text.rlike(DATE_TEXT_PATTERN),
-                  micro.try_cast("timestamp_ntz"))
+    # A matching text's first 26 characters hold at most six fraction digits,
+    # so cutting there drops sub-microsecond digits without rounding.
+    return F.when(col.rlike(DATE_TEXT_PATTERN),
+                  F.substring(col, 1, 26).try_cast("timestamp_ntz"))
 
 
 def is_bad_time_text(col: Column) -> Column:
-    """True when a non-blank date text does not parse."""
-    return ~is_blank_text(col) & parse_time_text(col).isNull()
+    """True when a date text is neither blank nor a parseable time."""
+    return (F.when(col.rlike(DATE_TEXT_PATTERN),
+                   F.substring(col, 1, 26).try_cast("timestamp_ntz").isNull())
+            .otherwise(~is_blank_text(col)))
 
 
 def nan_to_null(col: Column) -> Column:

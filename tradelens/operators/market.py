@@ -45,7 +45,7 @@ def merge_bars(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current_bars(current.unionByName(batch.select(*current.columns)))
 
 
-def price_series(bars: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def price_series(bars: DataFrame, buckets: int | None = None) -> DataFrame:
     """Close series of each pair in time order, with a 1-based SeriesIndex.
 
     Numbering per pair uses the bucketed prefix scan, so one busy pair does
@@ -53,8 +53,7 @@ def price_series(bars: DataFrame, rows_per_bucket: int | None = None) -> DataFra
     """
     cur = current_bars(bars).filter(~is_missing_number(F.col("Close")))
     cur = cur.select("PairName", "DateTime", "Close")
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    seq = prefix_scan(cur, "Close", [F.col("DateTime").asc()], ("PairName",), **kwargs)
+    seq = prefix_scan(cur, "Close", [F.col("DateTime").asc()], ("PairName",), buckets)
     return seq.select("PairName", "DateTime", "Close", F.col("_seq").alias("SeriesIndex"))
 
 

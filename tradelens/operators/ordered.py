@@ -18,21 +18,22 @@ log, so the scan is split:
 5. the carried values are joined back: equity = offset + s, peak =
    max(0, carried peak, offset + m), drawdown = equity - peak.
 
-Small inputs (at most ``rows_per_bucket`` rows) skip the split and use one
-window per group directly.
+An input of a single split skips the split and uses one window per group
+directly.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.joins import join_small
 from tradelens.session import materialize
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Input splits (file splits of up to 128 MB) per range bucket. The scan
+# keeps only the order keys and the value, so a bucket of four splits sorts
+# a few hundred megabytes in one task.
+SPLITS_PER_BUCKET = 4
 MAX_BUCKETS = 20_000
 
 
@@ -53,18 +54,28 @@ def with_exit_second(df: DataFrame) -> DataFrame:
     return df.withColumn("ExitSecond", exit_second(F.col("ExitDateTime")))
 
 
+def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
+    """Number of range buckets for a scan over ``df``.
+
+    Without an explicit count, the number follows the input partitions
+    (file splits), so it grows with the data without a job to count rows.
+    """
+    if buckets is None:
+        buckets = -(-df.rdd.getNumPartitions() // SPLITS_PER_BUCKET)
+    return min(MAX_BUCKETS, max(1, buckets))
+
+
 def prefix_scan(df: DataFrame, value: str, order: list[Column],
-                partition_by: tuple = (),
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                partition_by: tuple = (), buckets: int | None = None) -> DataFrame:
     """Running row number, sum and peak of ``value`` in ``order`` per group.
 
     Adds ``_seq`` (1-based position within the group), ``_cum`` (running
     sum) and ``_peak`` (largest of 0 and every running sum so far).
+    ``buckets`` fixes the number of range buckets (see ``bucket_count``).
     """
     pb = list(partition_by)
     v = F.col(value)
-    n = df.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    buckets = bucket_count(df, buckets)
     frame = (Window.partitionBy(*pb).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if buckets == 1:
@@ -103,7 +114,7 @@ def prefix_scan(df: DataFrame, value: str, order: list[Column],
     }).drop("_b", "_rn", "_s", "_m", "_rowoff", "_off", "_pin")
 
 
-def trade_sequence(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+def trade_sequence(norm: DataFrame, buckets: int | None = None
                    ) -> DataFrame:
     """Number the trades 1..n in exit order.
 
@@ -112,7 +123,7 @@ def trade_sequence(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCK
     df = with_exit_second(norm)
     keep = [c for c in ("TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD") if c in df.columns]
     df = df.select(*keep)
-    seq = prefix_scan(df, "NetPnL_USD", exit_order(df), (), rows_per_bucket)
+    seq = prefix_scan(df, "NetPnL_USD", exit_order(df), (), buckets)
     return seq.select(F.col("_seq").alias("TradeNumber"), "TradeID", "ExitSecond",
                       "NetPnL_USD")
 
@@ -124,7 +135,7 @@ def _curve_columns(seq: DataFrame, keys: list[str]) -> DataFrame:
                       (F.col("_cum") - F.col("_peak")).alias("Drawdown_USD"))
 
 
-def equity_curve(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+def equity_curve(norm: DataFrame, buckets: int | None = None
                  ) -> DataFrame:
     """Cumulative net PnL, running peak and drawdown after each trade.
 
@@ -135,7 +146,7 @@ def equity_curve(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
     keep = [c for c in ("TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD") if c in df.columns]
     df = df.select(*keep)
     curve = _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), (),
-                                       rows_per_bucket), [])
+                                       buckets), [])
     origin = curve.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("TradeNumber"),
         F.lit(0.0).alias("CumulativeNetPnL_USD"),
@@ -152,24 +163,37 @@ def max_drawdown(curve: DataFrame, by: tuple = ()) -> DataFrame:
     return curve.agg(agg.alias("MaxDrawdown_USD"))
 
 
-def account_equity_curves(norm: DataFrame,
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Equity curve of every account, with a zero row 0 per account.
-
-    Accounts of any size are handled: a busy account is split across
-    range buckets and stitched back with carried offsets.
-    """
+def _account_scan(norm: DataFrame, buckets: int | None) -> DataFrame:
     df = with_exit_second(norm.filter(F.col("AccountID").isNotNull()))
     keep = [c for c in ("AccountID", "TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD")
             if c in df.columns]
     df = df.select(*keep)
-    curve = _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), ("AccountID",),
-                                       rows_per_bucket), ["AccountID"])
-    origin = df.select("AccountID").distinct().select(
-        "AccountID", F.lit(0).cast("long").alias("TradeNumber"),
-        F.lit(0.0).alias("CumulativeNetPnL_USD"), F.lit(0.0).alias("RunningPeak_USD"),
-        F.lit(0.0).alias("Drawdown_USD"))
-    return origin.unionByName(curve)
+    return _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), ("AccountID",),
+                                      buckets), ["AccountID"])
+
+
+def account_equity_curves(norm: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Equity curve of every account, with a zero row 0 per account.
+
+    Accounts of any size are handled: a busy account is split across
+    range buckets and stitched back with carried offsets. The zero row is
+    emitted next to each account's first trade, so no extra pass is needed.
+    """
+    curve = _account_scan(norm, buckets)
+    cols = ["AccountID", "TradeNumber", "CumulativeNetPnL_USD", "RunningPeak_USD",
+            "Drawdown_USD"]
+    row = F.struct(*[F.col(c) for c in cols])
+    origin = F.struct(F.col("AccountID"), F.lit(0).cast("long").alias("TradeNumber"),
+                      F.lit(0.0).alias("CumulativeNetPnL_USD"),
+                      F.lit(0.0).alias("RunningPeak_USD"), F.lit(0.0).alias("Drawdown_USD"))
+    rows = F.when(F.col("TradeNumber") == 1, F.array(origin, row)).otherwise(F.array(row))
+    return curve.select(F.inline(rows))
+
+
+def account_max_drawdown(norm: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Per account, the largest fall below the running peak (0 if none)."""
+    return _account_scan(norm, buckets).groupBy("AccountID").agg(
+        F.greatest(F.lit(0.0), F.max(-F.col("Drawdown_USD"))).alias("MaxDrawdown_USD"))
 
 
 def daily_net_pnl(norm: DataFrame) -> DataFrame:

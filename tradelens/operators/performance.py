@@ -19,14 +19,9 @@ from tradelens.functions.measures import (
     win_loss_aggs,
     win_rate,
 )
-from tradelens.operators.ordered import (
-    DEFAULT_ROWS_PER_BUCKET,
-    account_equity_curves,
-    equity_curve,
-    max_drawdown,
-)
+from tradelens.operators.ordered import account_max_drawdown, equity_curve, max_drawdown
 from tradelens.operators.joins import with_scalars
-from tradelens.operators.quantiles import exact_percentiles
+from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
 
 # Signal types kept by the signal table unless the caller passes others.
 DEFAULT_SIGNALS = ["BUY", "SELL", "STRONG_BUY", "STRONG_SELL"]
@@ -59,7 +54,7 @@ def signal_performance(norm: DataFrame, signals=DEFAULT_SIGNALS) -> DataFrame:
                              ["StrategyName", "SignalType"])
 
 
-def performance_summary(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+def performance_summary(norm: DataFrame, buckets: int | None = None
                         ) -> DataFrame:
     """One-row summary of all trades, with exact median and maximum drawdown."""
     n = F.col("NetPnL_USD")
@@ -76,11 +71,14 @@ def performance_summary(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER
         F.min(n).alias("WorstTrade_USD"),
         F.coalesce(F.sum(F.when(n > 0, n)), F.lit(0.0)).alias("WinningPnL_USD"),
         F.coalesce(F.abs(F.sum(F.when(n < 0, n))), F.lit(0.0)).alias("LosingPnL_USD"),
+        *([F.percentile(n, 0.5).alias("MedianNetPnL_USD")] if fits_one_buffer(norm) else []),
     )
-    median = exact_percentiles(norm.filter(n.isNotNull() & ~F.isnan(n)), "NetPnL_USD",
-                               [0.5]).select(F.col("q").alias("MedianNetPnL_USD"))
-    dd = max_drawdown(equity_curve(norm, rows_per_bucket))
-    row = with_scalars(with_scalars(base, median), dd)
+    if "MedianNetPnL_USD" not in base.columns:
+        median = exact_percentiles(norm.filter(n.isNotNull() & ~F.isnan(n)), "NetPnL_USD",
+                                   [0.5]).select(F.col("q").alias("MedianNetPnL_USD"))
+        base = with_scalars(base, median)
+    dd = max_drawdown(equity_curve(norm, buckets))
+    row = with_scalars(base, dd)
     return row.select(
         "TotalTrades", "WinningTrades", "LosingTrades", "BreakevenTrades",
         win_rate(F.col("WinningTrades"), F.col("TotalTrades")).alias("WinRate_Pct"),
@@ -92,12 +90,12 @@ def performance_summary(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER
         "MaxDrawdown_USD")
 
 
-def account_performance(norm: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+def account_performance(norm: DataFrame, buckets: int | None = None
                         ) -> DataFrame:
     """Group measures and maximum drawdown per account."""
     accounts = norm.filter(F.col("AccountID").isNotNull())
     measures = group_performance(accounts, "AccountID")
-    dd = max_drawdown(account_equity_curves(accounts, rows_per_bucket), by=("AccountID",))
+    dd = account_max_drawdown(accounts, buckets)
     return measures.join(dd, "AccountID", "left").select(
         "AccountID", *GROUP_MEASURES,
         F.coalesce(F.col("MaxDrawdown_USD"), F.lit(0.0)).alias("MaxDrawdown_USD"))

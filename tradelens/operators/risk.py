@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tradelens.functions.binning import bin_end, bin_index, bin_start, widened_bounds
 from tradelens.functions.cleaning import is_missing_number
 from tradelens.operators.joins import join_small, with_scalars
-from tradelens.operators.quantiles import exact_percentiles
+from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
 
 # Tail probabilities reported by default: the 95 % and 99 % levels.
 DEFAULT_TAILS = (0.05, 0.01)
@@ -109,24 +109,42 @@ def approx_tail_risk(scenarios: DataFrame, pnl: str = "PortfolioPnL",
         "TailProbability", "Threshold", "VaR", "CVaR")
 
 
-def scenario_stats(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFrame:
-    """One row: count, mean, sample stddev, loss and profit shares, extremes."""
+def scenario_stats(scenarios: DataFrame, pnl: str = "PortfolioPnL", probs=()) -> DataFrame:
+    """One row: count, mean, sample stddev, loss and profit shares, extremes.
+
+    With ``probs`` and an input small enough for one percentile buffer, the
+    exact percentiles ride along in the same pass as column ``_q``.
+    """
     v = F.col(pnl)
-    return usable(scenarios, pnl).agg(
+    rows = usable(scenarios, pnl)
+    extra = [F.percentile(v, [float(p) for p in probs]).alias("_q")] \
+        if probs and fits_one_buffer(rows) else []
+    return rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.count_if(v < 0).alias("losses"),
         F.count_if(v > 0).alias("profits"),
         F.min(v).alias("worst"),
-        F.max(v).alias("best"))
+        F.max(v).alias("best"),
+        *extra)
+
+
+def _percentile_rows(stats: DataFrame, values: DataFrame, probs) -> DataFrame:
+    """(p, q) rows, from the stats row when it carries them, else computed."""
+    if "_q" in stats.columns:
+        return stats.select(F.posexplode("_q").alias("_i", "q")).select(
+            F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)
+            .alias("p"), "q")
+    return exact_percentiles(values, "_v", probs)
 
 
 def risk_metric_row(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFrame:
     """The twelve risk metrics as one wide row (columns m1..m12)."""
+    probs = [0.5, 0.05, 0.01]
     values = usable(scenarios, pnl).select(F.col(pnl).alias("_v"))
-    stats = scenario_stats(scenarios, pnl)
-    qs = exact_percentiles(values, "_v", [0.5, 0.05, 0.01])
+    stats = scenario_stats(scenarios, pnl, probs)
+    qs = _percentile_rows(stats, values, probs)
     tails = _tail_measures(values, qs.filter(F.col("p").isin(0.05, 0.01)), [])
     wide = tails.agg(
         F.max(F.when(F.col("TailProbability") == 0.05, F.col("VaR"))).alias("var95"),
@@ -134,7 +152,8 @@ def risk_metric_row(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFram
         F.max(F.when(F.col("TailProbability") == 0.01, F.col("VaR"))).alias("var99"),
         F.max(F.when(F.col("TailProbability") == 0.01, F.col("CVaR"))).alias("cvar99"))
     median = qs.agg(F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"))
-    row = with_scalars(with_scalars(stats, median), wide)
+    row = with_scalars(with_scalars(stats.drop("_q") if "_q" in stats.columns else stats,
+                                    median), wide)
     share = F.when(F.col("n") > 0, F.lit(100.0) / F.col("n"))
     return row.select(
         F.col("n").cast("double").alias("m1"), F.col("mean").alias("m2"),

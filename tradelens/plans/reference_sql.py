@@ -31,8 +31,7 @@ WITH c AS (
          StrategyName, SignalType,
          upper(regexp_replace(Direction, '{_EDGES}', '', 'g')) AS Direction,
          EntryPrice, ExitPrice,
-         regexp_replace(EntryDateTime, '{_EDGES}', '', 'g') AS EntryText,
-         regexp_replace(ExitDateTime, '{_EDGES}', '', 'g') AS ExitText,
+         EntryDateTime AS EntryText, ExitDateTime AS ExitText,
          PositionSize, PnL, PnL_Pips, HoldingDays, Commission, IsOpen, RecordedAt
   FROM trade_log),
 p AS (
@@ -42,8 +41,9 @@ SELECT *,
     WHEN PairName IS NULL OR PairName NOT IN ('EUR/USD','GBP/USD','AUD/USD','USD/JPY','USD/INR')
       THEN 'pair'
     WHEN Direction IS NULL OR Direction NOT IN ('LONG','SHORT') THEN 'direction'
-    WHEN EntryText IS NOT NULL AND EntryText <> '' AND EntryTs IS NULL THEN 'entry_time'
-    WHEN ExitText IS NOT NULL AND ExitText <> '' AND ExitTs IS NULL THEN 'exit_time'
+    WHEN regexp_replace(EntryText, '{_EDGES}', '', 'g') <> '' AND EntryTs IS NULL
+      THEN 'entry_time'
+    WHEN regexp_replace(ExitText, '{_EDGES}', '', 'g') <> '' AND ExitTs IS NULL THEN 'exit_time'
     WHEN NOT coalesce(EntryPrice > 0 AND NOT isnan(EntryPrice), false) THEN 'entry_price'
     WHEN NOT coalesce(ExitPrice > 0 AND NOT isnan(ExitPrice), false) THEN 'exit_price'
     WHEN NOT coalesce(PositionSize > 0 AND NOT isnan(PositionSize), false) THEN 'position_size'
@@ -356,9 +356,8 @@ def _trade_validation_sql() -> str:
         f"upper(regexp_replace(Direction, '{_EDGES}', '', 'g')) NOT IN ('LONG','SHORT'))::BIGINT "
         "FROM trade_log")
     for c in ("EntryDateTime", "ExitDateTime"):
-        text = f"regexp_replace({c}, '{_EDGES}', '', 'g')"
         parts.append(f"SELECT 'unparseable', '{c}', count_if(NOT {_blank(c)} AND "
-                     f"({_ts(text)}) IS NULL)::BIGINT FROM trade_log")
+                     f"({_ts(c)}) IS NULL)::BIGINT FROM trade_log")
     for c in ("EntryPrice", "ExitPrice", "PositionSize"):
         parts.append(f"SELECT 'not_positive', '{c}', count_if({c} <= 0)::BIGINT FROM trade_log")
     parts.append("SELECT 'repeated_id', 'TradeID', (count(*) - count(DISTINCT TradeID))::BIGINT "
