@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.binning import bin_end, bin_index, bin_start, widened_bounds
 from tradelens.functions.measures import (
     GROUP_MEASURES,
     group_measure_columns,
@@ -20,6 +19,7 @@ from tradelens.functions.measures import (
     win_rate,
 )
 from tradelens.operators.ordered import account_max_drawdown, equity_curve, max_drawdown
+from tradelens.operators.histogram import collect_bounds, histogram
 from tradelens.operators.joins import with_scalars
 from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
 
@@ -117,28 +117,14 @@ def account_drawdown_ranking(account_perf: DataFrame, k: int = 20) -> DataFrame:
 def pnl_histogram(norm: DataFrame, column: str = "NetPnL_USD", bins: int = 20) -> DataFrame:
     """Equal-width bins of a PnL column between its smallest and largest value.
 
-    The bounds and mean come from one aggregate (a single row, broadcast);
-    the counts from a second aggregate; empty bins come from a range of the
-    bin numbers left-joined to the counts.
+    One pass collects the bounds and the mean, a second counts the values per
+    bin against literal edges; empty bins are kept.
     """
     v = F.col(column)
-    usable = norm.filter(v.isNotNull() & ~F.isnan(v))
-    bounds = usable.agg(F.min(v).alias("_lo0"), F.max(v).alias("_hi0"),
-                        F.avg(v).alias("MeanNetPnL_USD"))
-    lo, hi = widened_bounds(F.col("_lo0"), F.col("_hi0"))
-    bounds = bounds.select(lo.alias("_lo"), hi.alias("_hi"), "MeanNetPnL_USD")
-    counts = (with_scalars(usable.select(v.alias("_v")), bounds, "inner")
-              .groupBy(bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("Bin"))
-              .agg(F.count(F.lit(1)).alias("TradeCount")))
-    spark = norm.sparkSession
-    grid = with_scalars(spark.range(bins).select(F.col("id").cast("int").alias("Bin")),
-                        bounds.filter(F.col("_lo").isNotNull()), "inner")
-    return grid.join(counts, "Bin", "left").select(
-        "Bin",
-        bin_start(F.col("Bin"), F.col("_lo"), F.col("_hi"), bins).alias("BinStart"),
-        bin_end(F.col("Bin"), F.col("_lo"), F.col("_hi"), bins).alias("BinEnd"),
-        F.coalesce(F.col("TradeCount"), F.lit(0)).cast("long").alias("TradeCount"),
-        "MeanNetPnL_USD")
+    usable = norm.filter(v.isNotNull() & ~F.isnan(v)).select(v.alias("_v"))
+    bounds = collect_bounds(usable, "_v", {"mean": F.avg("_v")})
+    hist = histogram(usable, "_v", bins, bounds, "TradeCount")
+    return hist.withColumn("MeanNetPnL_USD", F.lit(bounds["mean"]).cast("double"))
 
 
 def pnl_ranking(pair_perf: DataFrame, strategy_perf: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ p * n rows. VaR = max(0, -threshold) and CVaR = max(0, -mean of the tail).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.functions.binning import bin_end, bin_index, bin_start, widened_bounds
 from tradelens.functions.cleaning import is_missing_number
+from tradelens.operators.histogram import bin_of, collect_bounds, histogram
 from tradelens.operators.joins import join_small, with_scalars
 from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
 
@@ -176,33 +176,34 @@ def risk_metrics(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFrame:
 
 def tail_histogram(scenarios: DataFrame, pnl: str = "PortfolioPnL", bins: int = 40,
                    tail: float = 0.05) -> DataFrame:
-    """Histogram of scenario PnL with tail bins flagged and risk markers."""
-    v = F.col(pnl)
-    values = usable(scenarios, pnl).select(v.alias("_v"))
-    bounds = values.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"),
-                        F.avg("_v").alias("MeanPnL"),
-                        (F.lit(100.0) * F.count_if(F.col("_v") < 0) / F.count(F.lit(1)))
-                        .alias("LossProbability_Pct"))
-    lo, hi = widened_bounds(F.col("_lo0"), F.col("_hi0"))
-    bounds = bounds.select(lo.alias("_lo"), hi.alias("_hi"), "MeanPnL", "LossProbability_Pct")
-    thresholds = exact_percentiles(values, "_v", [tail])
-    risk = _tail_measures(values, thresholds, []).select(
-        F.col("Threshold").alias("_q"), F.col("VaR").alias("VaR95"),
-        F.col("CVaR").alias("CVaR95"))
-    counts = (with_scalars(values, bounds, "inner")
-              .groupBy(bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("Bin"))
-              .agg(F.count(F.lit(1)).alias("ScenarioCount")))
-    grid = with_scalars(
-        values.sparkSession.range(bins).select(F.col("id").cast("int").alias("Bin")),
-        bounds.filter(F.col("_lo").isNotNull()), "inner")
-    grid = with_scalars(grid, risk, "left")
-    start = bin_start(F.col("Bin"), F.col("_lo"), F.col("_hi"), bins)
-    return grid.join(counts, "Bin", "left").select(
-        "Bin", start.alias("BinStart"),
-        bin_end(F.col("Bin"), F.col("_lo"), F.col("_hi"), bins).alias("BinEnd"),
-        F.coalesce(F.col("ScenarioCount"), F.lit(0)).cast("long").alias("ScenarioCount"),
-        (start <= F.col("_q")).alias("IsTailBin"),
-        "MeanPnL", "LossProbability_Pct", "VaR95", "CVaR95")
+    """Histogram of scenario PnL with tail bins flagged and risk markers.
+
+    Pass one collects the bounds, mean, loss share and tail threshold; pass
+    two counts each bin together with the tail rows and tail sum it holds,
+    from which CVaR follows without another pass.
+    """
+    values = usable(scenarios, pnl).select(F.col(pnl).alias("_v"))
+    extras = {"mean": F.avg("_v"), "n": F.count(F.lit(1)), "losses": F.count_if(F.col("_v") < 0)}
+    if fits_one_buffer(values):
+        extras["q"] = F.percentile("_v", float(tail))
+    bounds = collect_bounds(values, "_v", extras)
+    if "q" not in bounds:
+        found = exact_percentiles(values, "_v", [tail]).collect()
+        bounds["q"] = found[0]["q"] if found else None
+    q = bounds["q"]
+    in_tail = F.col("_v") <= F.lit(q) if q is not None else F.lit(False)
+    hist = histogram(values, "_v", bins, bounds, "ScenarioCount", {
+        "_tail_n": F.count_if(in_tail), "_tail_sum": F.sum(F.when(in_tail, F.col("_v")))})
+    total = Window.partitionBy()
+    tail_mean = F.sum("_tail_sum").over(total) / F.sum("_tail_n").over(total)
+    loss_pct = (100.0 * bounds["losses"] / bounds["n"]) if bounds["n"] else None
+    return hist.select(
+        "Bin", "BinStart", "BinEnd", "ScenarioCount",
+        (F.col("BinStart") <= F.lit(q)).alias("IsTailBin"),
+        F.lit(bounds["mean"]).cast("double").alias("MeanPnL"),
+        F.lit(loss_pct).cast("double").alias("LossProbability_Pct"),
+        F.greatest(F.lit(0.0), -F.lit(q).cast("double")).alias("VaR95"),
+        F.greatest(F.lit(0.0), -tail_mean).alias("CVaR95"))
 
 
 def scenario_range_kpis(scenarios: DataFrame, pnl: str = "PortfolioPnL",
@@ -218,18 +219,20 @@ def scenario_range_kpis(scenarios: DataFrame, pnl: str = "PortfolioPnL",
 
 def risk_return_grid(scenarios: DataFrame, risk: str = "VolShock",
                      pnl: str = "PortfolioPnL", bins: int = 20) -> DataFrame:
-    """Scenario counts and mean PnL per cell of a risk-by-PnL grid."""
+    """Scenario counts and mean PnL per cell of a risk-by-PnL grid.
+
+    The axis bounds are one collected aggregate; the cells one grouped pass.
+    """
     rows = usable(scenarios, risk, pnl).select(F.col(risk).alias("_x"), F.col(pnl).alias("_y"))
-    b = rows.agg(F.min("_x").alias("_xlo0"), F.max("_x").alias("_xhi0"),
-                 F.min("_y").alias("_ylo0"), F.max("_y").alias("_yhi0"))
-    xlo, xhi = widened_bounds(F.col("_xlo0"), F.col("_xhi0"))
-    ylo, yhi = widened_bounds(F.col("_ylo0"), F.col("_yhi0"))
-    b = b.select(xlo.alias("_xlo"), xhi.alias("_xhi"), ylo.alias("_ylo"), yhi.alias("_yhi"))
-    cells = with_scalars(rows, b, "inner").select(
-        bin_index(F.col("_x"), F.col("_xlo"), F.col("_xhi"), bins).alias("RiskBin"),
-        bin_index(F.col("_y"), F.col("_ylo"), F.col("_yhi"), bins).alias("PnLBin"),
-        "_y")
-    return cells.groupBy("RiskBin", "PnLBin").agg(
+    xb = collect_bounds(rows, "_x", {"ylo": F.min("_y"), "yhi": F.max("_y")})
+    if xb["lo"] is None:
+        return rows.sparkSession.createDataFrame(
+            [], "RiskBin int, PnLBin int, ScenarioCount bigint, MeanPnL double")
+    ylo, yhi = xb["ylo"], xb["yhi"]
+    if ylo == yhi:
+        ylo, yhi = ylo - 0.5, yhi + 0.5
+    return rows.groupBy(bin_of(F.col("_x"), xb["lo"], xb["hi"], bins).alias("RiskBin"),
+                        bin_of(F.col("_y"), ylo, yhi, bins).alias("PnLBin")).agg(
         F.count(F.lit(1)).alias("ScenarioCount"), F.avg("_y").alias("MeanPnL"))
 
 
