@@ -163,39 +163,47 @@ def max_drawdown(curve: DataFrame, by: tuple = ()) -> DataFrame:
     return curve.agg(agg.alias("MaxDrawdown_USD"))
 
 
-def _account_scan(norm: DataFrame, buckets: int | None) -> DataFrame:
-    df = with_exit_second(norm.filter(F.col("AccountID").isNotNull()))
-    keep = [c for c in ("AccountID", "TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD")
+def _group_scan(norm: DataFrame, key: str, buckets: int | None) -> DataFrame:
+    df = with_exit_second(norm.filter(F.col(key).isNotNull()))
+    keep = [c for c in (key, "TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD")
             if c in df.columns]
-    df = df.select(*keep)
-    return _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), ("AccountID",),
-                                      buckets), ["AccountID"])
+    df = df.select(*dict.fromkeys(keep))
+    return _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), (key,), buckets),
+                          [key])
 
 
-def account_equity_curves(norm: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Equity curve of every account, with a zero row 0 per account.
+def group_equity_curves(norm: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """Equity curve of every group (account, pair, strategy), with a zero row 0.
 
-    Accounts of any size are handled: a busy account is split across
-    range buckets and stitched back with carried offsets. The zero row is
-    emitted next to each account's first trade, so no extra pass is needed.
+    Groups of any size are handled: a busy group is split across range
+    buckets and stitched back with carried offsets. The zero row is emitted
+    next to each group's first trade, so no extra pass is needed.
     """
-    curve = _account_scan(norm, buckets)
-    cols = ["AccountID", "TradeNumber", "CumulativeNetPnL_USD", "RunningPeak_USD",
-            "Drawdown_USD"]
+    curve = _group_scan(norm, key, buckets)
+    cols = [key, "TradeNumber", "CumulativeNetPnL_USD", "RunningPeak_USD", "Drawdown_USD"]
     row = F.struct(*[F.col(c) for c in cols])
-    origin = F.struct(F.col("AccountID"), F.lit(0).cast("long").alias("TradeNumber"),
+    origin = F.struct(F.col(key), F.lit(0).cast("long").alias("TradeNumber"),
                       F.lit(0.0).alias("CumulativeNetPnL_USD"),
                       F.lit(0.0).alias("RunningPeak_USD"), F.lit(0.0).alias("Drawdown_USD"))
     rows = F.when(F.col("TradeNumber") == 1, F.array(origin, row)).otherwise(F.array(row))
     return curve.select(F.inline(rows))
 
 
-def account_max_drawdown(norm: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Per account, the largest fall below the running peak (0 if none)."""
-    return _account_scan(norm, buckets).groupBy("AccountID").agg(
+def group_max_drawdown(norm: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """Per group, the largest fall below the running peak (0 if none)."""
+    return _group_scan(norm, key, buckets).groupBy(key).agg(
         F.greatest(F.lit(0.0), F.max(-F.col("Drawdown_USD"))).alias("MaxDrawdown_USD"))
 
 
+def account_equity_curves(norm: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Equity curve of every trading account."""
+    return group_equity_curves(norm, "AccountID", buckets)
+
+
+def account_max_drawdown(norm: DataFrame, buckets: int | None = None) -> DataFrame:
+    return group_max_drawdown(norm, "AccountID", buckets)
+
+
 def daily_net_pnl(norm: DataFrame) -> DataFrame:
     """Net PnL per exit date with running total and drawdown from the peak.
 

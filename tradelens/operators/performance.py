@@ -18,7 +18,12 @@ from tradelens.functions.measures import (
     win_loss_aggs,
     win_rate,
 )
-from tradelens.operators.ordered import account_max_drawdown, equity_curve, max_drawdown
+from tradelens.operators.ordered import (
+    account_max_drawdown,
+    equity_curve,
+    group_max_drawdown,
+    max_drawdown,
+)
 from tradelens.operators.histogram import collect_bounds, histogram
 from tradelens.operators.joins import with_scalars
 from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
@@ -101,6 +106,19 @@ def account_performance(norm: DataFrame, buckets: int | None = None
         F.coalesce(F.col("MaxDrawdown_USD"), F.lit(0.0)).alias("MaxDrawdown_USD"))
 
 
+def pair_drawdown(norm: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Per pair: trades, net PnL and the deepest fall of the pair's own equity
+    curve below its running peak, trades taken in exit order."""
+    totals = norm.groupBy("PairName").agg(F.count(F.lit(1)).alias("TotalTrades"),
+                                          F.sum("NetPnL_USD").alias("NetPnL_USD"))
+    return totals.join(group_max_drawdown(norm, "PairName", buckets), "PairName")
+
+
+def session_pair_performance(tagged: DataFrame) -> DataFrame:
+    """Group measures per (Session, PairName), to compare pairs within a session."""
+    return group_performance(tagged, ["Session", "PairName"])
+
+
 def account_drawdown_ranking(account_perf: DataFrame, k: int = 20) -> DataFrame:
     """The k accounts with the deepest maximum drawdown (top-k report).
 

@@ -86,6 +86,14 @@ def account_performance(spark: SparkSession, root: str) -> DataFrame:
     return performance.account_performance(normalized_trades(spark, root))
 
 
+def pair_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    return performance.pair_drawdown(normalized_trades(spark, root))
+
+
+def strategy_equity_curves(spark: SparkSession, root: str) -> DataFrame:
+    return ordered.group_equity_curves(normalized_trades(spark, root), "StrategyName")
+
+
 def account_drawdown_ranking(spark: SparkSession, root: str) -> DataFrame:
     return performance.account_drawdown_ranking(account_performance(spark, root))
 
@@ -256,6 +264,10 @@ def session_performance(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_performance(tagged_trades(spark, root))
 
 
+def session_pair_performance(spark: SparkSession, root: str) -> DataFrame:
+    return performance.session_pair_performance(tagged_trades(spark, root))
+
+
 def session_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_heatmap(tagged_trades(spark, root))
 

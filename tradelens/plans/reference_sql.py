@@ -271,6 +271,36 @@ FROM ({ACCOUNT_PERFORMANCE_SQL})
 ORDER BY MaxDrawdown_USD DESC, AccountID LIMIT 20
 """
 
+def _group_curves_sql(key: str) -> str:
+    return f"""
+WITH v AS (SELECT * FROM ({VALID_TRADES_SQL}) WHERE {key} IS NOT NULL),
+s AS (
+  SELECT {key}, NetPnL_USD,
+    row_number() OVER (PARTITION BY {key} ORDER BY date_trunc('second', ExitDateTime)
+                       NULLS LAST, TradeID, RecordedAt) AS TradeNumber
+  FROM v),
+c AS (SELECT {key}, TradeNumber,
+             sum(NetPnL_USD) OVER (PARTITION BY {key} ORDER BY TradeNumber) AS cum FROM s),
+k AS (SELECT *, greatest(0, max(cum) OVER (PARTITION BY {key} ORDER BY TradeNumber))
+               AS peak FROM c)
+SELECT {key}, 0::BIGINT AS TradeNumber, 0.0::DOUBLE AS CumulativeNetPnL_USD,
+       0.0::DOUBLE AS RunningPeak_USD, 0.0::DOUBLE AS Drawdown_USD
+FROM (SELECT DISTINCT {key} FROM v)
+UNION ALL
+SELECT {key}, TradeNumber::BIGINT, cum, peak, cum - peak FROM k
+"""
+
+
+STRATEGY_EQUITY_CURVES_SQL = _group_curves_sql("StrategyName")
+
+PAIR_DRAWDOWN_SQL = f"""
+WITH t AS (SELECT PairName, count(*)::BIGINT AS TotalTrades, sum(NetPnL_USD) AS NetPnL_USD
+           FROM ({VALID_TRADES_SQL}) GROUP BY PairName),
+d AS (SELECT PairName, coalesce(abs(min(Drawdown_USD)), 0.0) AS MaxDrawdown_USD
+      FROM ({_group_curves_sql('PairName')}) GROUP BY PairName)
+SELECT t.*, d.MaxDrawdown_USD FROM t JOIN d USING (PairName)
+"""
+
 TAGGED_TRADES_SQL = f"""
 SELECT v.*, hour(v.ExitDateTime)::INTEGER AS ExitHour, h.Session, h.IsOverlap
 FROM ({VALID_TRADES_SQL}) v LEFT JOIN session_hours h ON hour(v.ExitDateTime) = h.Hour
@@ -282,6 +312,8 @@ FROM ({TAGGED_TRADES_SQL})
 """
 
 SESSION_PERFORMANCE_SQL = group_measures_sql("Session", TAGGED_TRADES_SQL, "Session IS NOT NULL")
+SESSION_PAIR_PERFORMANCE_SQL = group_measures_sql("Session, PairName", TAGGED_TRADES_SQL,
+                                                  "Session IS NOT NULL")
 
 SESSION_HEATMAP_SQL = f"""
 SELECT isodow(ExitDateTime)::INTEGER AS Weekday, dayname(ExitDateTime) AS WeekdayName,
@@ -630,6 +662,9 @@ REFERENCE_SQL = {
     "account_drawdown_ranking": ACCOUNT_DRAWDOWN_RANKING_SQL,
     "session_tagging": SESSION_TAGGING_SQL,
     "session_performance": SESSION_PERFORMANCE_SQL,
+    "session_pair_performance": SESSION_PAIR_PERFORMANCE_SQL,
+    "pair_drawdown": PAIR_DRAWDOWN_SQL,
+    "strategy_equity_curves": STRATEGY_EQUITY_CURVES_SQL,
     "session_heatmap": SESSION_HEATMAP_SQL,
     "overlap_premium": OVERLAP_PREMIUM_SQL,
     "trade_upsert": TRADE_UPSERT_SQL,
