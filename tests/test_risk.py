@@ -131,3 +131,15 @@ def test_invalid_value_counts(spark):
     df = spark.createDataFrame(rows, SCENARIO_SCHEMA)
     got = {r[0]: r[1] for r in risk.invalid_value_counts(df, SCENARIO_SCHEMA.names[1:]).collect()}
     assert got == {"ParallelShift": 1, "VolShock": 1}
+
+
+def test_narrowing_brackets_stay_exact(spark):
+    rnd = random.Random(4)
+    # Made-up values: many distinct values plus a hot value, ranked in small brackets.
+    values = [rnd.uniform(-1e4, 1e4) for _ in range(6000)] + [3.0] * 3000
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    probs = [0.01, 0.05, 0.4, 0.5, 0.99]
+    got = quantiles.exact_percentiles(df, "v", probs, exact_buffer_splits=0, accuracy=1000,
+                                      max_bracket_rows=50)
+    for r in got.collect():
+        assert r["q"] == pytest.approx(np.percentile(values, r["p"] * 100))
