@@ -140,3 +140,9 @@ def test_repeated_trade_ids_are_counted_and_kept(spark):
     rows = [trade(1), trade(1), trade(2)]
     totals = normalize.normalization_totals(normalize.valid_trades(_one(spark, rows))).first()
     assert totals["Rows"] == 3 and totals["DuplicateTradeIDs"] == 1
+
+
+def test_output_columns(spark):
+    df = normalize.valid_trades(_one(spark, [trade(1)]))
+    assert df.columns == TRADE_LOG_SCHEMA.names + normalize.DERIVED_COLUMNS
+    assert dict(df.dtypes)["ExitDateTime"] == "timestamp_ntz"

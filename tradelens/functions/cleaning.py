@@ -70,3 +70,14 @@ def is_bad_time_text(col: Column) -> Column:
 def nan_to_null(col: Column) -> Column:
     """Map NaN to null, keeping other values."""
     return F.when(~F.isnan(col), col)
+
+
+def whole_second(col: Column) -> Column:
+    """A naive timestamp cut to the whole second, without any time zone.
+
+    ``date_trunc`` would read a naive time in the session's zone, which
+    shifts times that fall in a daylight-saving gap; rebuilding from the
+    fields keeps the wall-clock value whatever the session zone.
+    """
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col),
+                                F.minute(col), F.second(col))

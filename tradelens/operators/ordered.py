@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.cleaning import whole_second
 from tradelens.operators.joins import join_small
 from tradelens.session import materialize
 
@@ -39,7 +40,7 @@ MAX_BUCKETS = 20_000
 
 def exit_second(col: Column) -> Column:
     """Exit time cut to the whole second (sub-second digits dropped)."""
-    return F.date_trunc("second", col).cast("timestamp_ntz")
+    return whole_second(col)
 
 
 def exit_order(df: DataFrame) -> list[Column]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tradelens.functions.measures import (
     GROUP_MEASURES,
     group_measure_columns,
-    profit_factor,
     win_loss_aggs,
     win_rate,
 )
@@ -211,6 +210,6 @@ def approx_pair_pnl_quantiles(norm: DataFrame, probs=(0.05, 0.5, 0.95),
 __all__ = [
     "account_drawdown_ranking", "account_performance", "approx_pair_pnl_quantiles",
     "group_performance", "pair_performance", "pair_strategy_rollup",
-    "performance_summary", "pnl_histogram", "pnl_ranking", "profit_factor",
+    "performance_summary", "pnl_histogram", "pnl_ranking",
     "signal_performance", "strategy_performance", "trade_mix",
 ]

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.functions.cleaning import whole_second
+
 FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)
 
 
@@ -27,9 +29,10 @@ def format_for_text(df: DataFrame, decimals: int | None = None,
         col = F.col(field.name)
         if decimals is not None and isinstance(field.dataType, FRACTIONAL):
             col = F.round(col, decimals)
-        if whole_seconds and isinstance(field.dataType,
-                                        (T.TimestampType, T.TimestampNTZType)):
-            col = F.date_trunc("second", col).cast(field.dataType)
+        if whole_seconds and isinstance(field.dataType, T.TimestampNTZType):
+            col = whole_second(col)
+        elif whole_seconds and isinstance(field.dataType, T.TimestampType):
+            col = F.date_trunc("second", col)
         cols.append(col.alias(field.name))
     return df.select(cols)
 
