@@ -53,7 +53,7 @@ def price_series(bars: DataFrame, buckets: int | None = None) -> DataFrame:
     """
     cur = current_bars(bars).filter(~is_missing_number(F.col("Close")))
     cur = cur.select("PairName", "DateTime", "Close")
-    seq = prefix_scan(cur, "Close", [F.col("DateTime").asc()], ("PairName",), buckets)
+    seq = prefix_scan(cur, "Close", ["DateTime"], ("PairName",), buckets)
     return seq.select("PairName", "DateTime", "Close", F.col("_seq").alias("SeriesIndex"))
 
 

@@ -4,18 +4,18 @@ A running sum over all trades in exit order is a prefix scan. Spark runs an
 unpartitioned window in a single task, which does not survive a large trade
 log, so the scan is split:
 
-1. the rows are range-partitioned on (group keys, order keys) into buckets
-   of bounded size; a hot account or a busy second is split like any other
-   stretch of the order, since the range covers the full composite key;
+1. bucket boundaries on the full composite key (group keys, then order keys)
+   are chosen from a bounded sample, collected once; each row's bucket is a
+   binary search over those literal boundaries, so the bucket is a fixed
+   function of the row and every branch of the plan (and every retried task)
+   computes the same one. A hot account or a busy second is split like any
+   other stretch of the order, since the boundaries cover the whole key;
 2. within each (bucket, group) a window gives the row number, the running
-   sum ``s`` and the running maximum ``m`` of ``s``;
-3. the result is written to the shared checkpoint folder, so that both
-   branches below see the same bucket boundaries even if an executor is
-   lost and a stage is retried;
-4. each (bucket, group) is reduced to its row count, total and highest
+   sum ``s`` and the running maximum ``m`` of ``s`` (one shuffle);
+3. each (bucket, group) is reduced to its row count, total and highest
    ``s``; a window over that small table, per group in bucket order, gives
    the rows, money and peak carried in from earlier buckets;
-5. the carried values are joined back: equity = offset + s, peak =
+4. the carried values are joined back: equity = offset + s, peak =
    max(0, carried peak, offset + m), drawdown = equity - peak.
 
 An input of a single split skips the split and uses one window per group
@@ -24,18 +24,26 @@ directly.
 
 from __future__ import annotations
 
+import datetime
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import whole_second
 from tradelens.operators.joins import join_small
-from tradelens.session import materialize
 
 # Input splits (file splits of up to 128 MB) per range bucket. The scan
 # keeps only the order keys and the value, so a bucket of four splits sorts
 # a few hundred megabytes in one task.
 SPLITS_PER_BUCKET = 4
 MAX_BUCKETS = 20_000
+# Sample rows per bucket when choosing bucket boundaries, and a hard cap on
+# the sample collected to the driver.
+SAMPLE_PER_BUCKET = 64
+MAX_SAMPLE = 1_000_000
+SAMPLE_SEED = 20240101
 
 
 def exit_second(col: Column) -> Column:
@@ -43,12 +51,9 @@ def exit_second(col: Column) -> Column:
     return whole_second(col)
 
 
-def exit_order(df: DataFrame) -> list[Column]:
+def exit_order(df: DataFrame) -> list[str]:
     """Exit order: whole-second exit time (nulls last), TradeID, RecordedAt."""
-    order = [F.col("ExitSecond").asc_nulls_last(), F.col("TradeID").asc_nulls_last()]
-    if "RecordedAt" in df.columns:
-        order.append(F.col("RecordedAt").asc_nulls_last())
-    return order
+    return [c for c in ("ExitSecond", "TradeID", "RecordedAt") if c in df.columns]
 
 
 def with_exit_second(df: DataFrame) -> DataFrame:
@@ -66,35 +71,132 @@ def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
     return min(MAX_BUCKETS, max(1, buckets))
 
 
-def prefix_scan(df: DataFrame, value: str, order: list[Column],
+def _sort_components(df: DataFrame, keys: list[str]) -> tuple[list[Column], list]:
+    """Per key: a null flag (nulls last) and the value with nulls replaced."""
+    cols, kinds = [], []
+    for k in keys:
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, T.StringType):
+            default, kind = F.lit(""), "string"
+        elif isinstance(dtype, T.TimestampNTZType):
+            default, kind = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "timestamp_ntz"
+        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+            default, kind = F.lit(0.0), "double"
+        else:
+            default, kind = F.lit(0).cast("long"), "bigint"
+        cols += [F.col(k).isNull().cast("int"), F.coalesce(F.col(k).cast(kind), default)]
+        kinds += ["int", kind]
+    return cols, kinds
+
+
+def _python_key(row, keys):
+    out = []
+    for k in keys:
+        v = row[k]
+        out += [1 if v is None else 0, v]
+    return out
+
+
+def _fill_defaults(key: list, kinds: list) -> list:
+    defaults = {"string": "", "timestamp_ntz": datetime.datetime(1970, 1, 1),
+                "double": 0.0, "bigint": 0, "int": 0}
+    return [defaults[kind] if v is None else v for v, kind in zip(key, kinds)]
+
+
+def _literal_array(values: list, kind: str) -> Column:
+    """One literal array, parsed once from text (folded before execution)."""
+    if kind == "timestamp_ntz":
+        text = json.dumps([v.strftime("%Y-%m-%d %H:%M:%S.%f") for v in values])
+        return F.from_json(F.lit(text), "array<timestamp_ntz>",
+                           {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def bucket_boundaries(df: DataFrame, keys: list[str], buckets: int,
+                      sample_per_bucket: int = SAMPLE_PER_BUCKET) -> list:
+    """Sorted, distinct composite keys splitting ``df`` into about ``buckets`` parts.
+
+    A Bernoulli sample of about ``sample_per_bucket`` rows per bucket (at
+    most ``MAX_SAMPLE`` rows) is collected once; boundaries are read at
+    evenly spaced positions of the sorted sample.
+    """
+    n = df.count()
+    if n == 0 or buckets <= 1:
+        return []
+    fraction = min(1.0, sample_per_bucket * buckets / n)
+    sample = (df.select(*keys).sample(fraction=fraction, seed=SAMPLE_SEED)
+              .orderBy(F.xxhash64(*keys)).limit(MAX_SAMPLE).collect())
+    ordered = sorted(_python_key(r, keys) for r in sample)
+    bounds = []
+    for i in range(1, buckets):
+        candidate = ordered[min(len(ordered) - 1, i * len(ordered) // buckets)] \
+            if ordered else None
+        if candidate is not None and (not bounds or candidate > bounds[-1]):
+            bounds.append(candidate)
+    return bounds
+
+
+def assign_buckets(df: DataFrame, keys: list[str], bounds: list, name: str = "_b"
+                   ) -> DataFrame:
+    """Add the number of boundaries at or below each row's composite key.
+
+    A binary search unrolled into one projection per halving step, over
+    literal arrays of the boundary components: O(log buckets) per row, all
+    built-in expressions.
+    """
+    comps, kinds = _sort_components(df, keys)
+    m = len(bounds)
+    if m == 0:
+        return df.withColumn(name, F.lit(0))
+    step = 1 << (m.bit_length() - 1)
+    width = 2 * step
+    padded = [_fill_defaults(b, kinds) for b in bounds]
+    padded += [padded[-1]] * (width - m)
+    arrays = [_literal_array([b[j] for b in padded], kinds[j]) for j in range(len(kinds))]
+    tmp = [f"_bc{j}" for j in range(len(comps))]
+    out = df.withColumns({t: c for t, c in zip(tmp, comps)}).withColumn(name, F.lit(0))
+    while step >= 1:
+        probe = F.col(name) + F.lit(step)
+        bound = [F.element_at(a, probe) for a in arrays]
+        row = [F.col(t) for t in tmp]
+        at_or_below = bound[-1] <= row[-1]
+        for b, r in zip(reversed(bound[:-1]), reversed(row[:-1])):
+            at_or_below = (b < r) | ((b == r) & at_or_below)
+        out = out.withColumn(name, F.when((probe <= F.lit(m)) & at_or_below, probe)
+                             .otherwise(F.col(name)))
+        step //= 2
+    return out.drop(*tmp)
+
+
+def prefix_scan(df: DataFrame, value: str, order: list[str],
                 partition_by: tuple = (), buckets: int | None = None) -> DataFrame:
-    """Running row number, sum and peak of ``value`` in ``order`` per group.
+    """Running row number, sum and peak of ``value`` per group.
 
-    Adds ``_seq`` (1-based position within the group), ``_cum`` (running
-    sum) and ``_peak`` (largest of 0 and every running sum so far).
-    ``buckets`` fixes the number of range buckets (see ``bucket_count``).
+    ``order`` names the order columns, ascending with nulls last. Adds
+    ``_seq`` (1-based position within the group), ``_cum`` (running sum) and
+    ``_peak`` (largest of 0 and every running sum so far). ``buckets`` fixes
+    the number of buckets (see ``bucket_count``).
     """
     pb = list(partition_by)
     v = F.col(value)
+    sort = [F.col(c).asc_nulls_last() for c in order]
     buckets = bucket_count(df, buckets)
-    frame = (Window.partitionBy(*pb).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if buckets == 1:
-        numbering = Window.partitionBy(*pb).orderBy(*order)
+    bounds = bucket_boundaries(df, pb + list(order), buckets) if buckets > 1 else []
+    if not bounds:
+        frame = (Window.partitionBy(*pb).orderBy(*sort)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        numbering = Window.partitionBy(*pb).orderBy(*sort)
         out = df.withColumns({"_seq": F.row_number().over(numbering).cast("long"),
                               "_cum": F.sum(v).over(frame)})
         return out.withColumn("_peak", F.greatest(F.lit(0.0), F.max("_cum").over(frame)))
 
-    range_keys = [F.col(c).asc_nulls_last() for c in pb] + order
-    ranged = df.repartitionByRange(buckets, *range_keys).withColumn(
-        "_b", F.spark_partition_id())
-    local_frame = (Window.partitionBy("_b", *pb).orderBy(*order)
+    bucketed = assign_buckets(df, pb + list(order), bounds)
+    local_frame = (Window.partitionBy("_b", *pb).orderBy(*sort)
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumns({
-        "_rn": F.row_number().over(Window.partitionBy("_b", *pb).orderBy(*order)).cast("long"),
+    local = bucketed.withColumns({
+        "_rn": F.row_number().over(Window.partitionBy("_b", *pb).orderBy(*sort)).cast("long"),
         "_s": F.sum(v).over(local_frame),
     }).withColumn("_m", F.max("_s").over(local_frame))
-    local = materialize(local)
 
     totals = local.groupBy("_b", *pb).agg(
         F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_t"), F.max("_s").alias("_M"))
@@ -107,7 +209,8 @@ def prefix_scan(df: DataFrame, value: str, order: list[Column],
         F.lit(0.0), F.coalesce(F.max(F.col("_off") + F.col("_M")).over(before), F.lit(0.0))))
     carried = carried.select("_b", *pb, "_rowoff", "_off", "_pin")
 
-    joined = join_small(local, carried, ["_b", *pb], max_rows=buckets if not pb else None)
+    joined = join_small(local, carried, ["_b", *pb],
+                        max_rows=len(bounds) + 1 if not pb else None)
     return joined.withColumns({
         "_seq": F.col("_rowoff") + F.col("_rn"),
         "_cum": F.col("_off") + F.col("_s"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for naive timestamps, ANSI
 # arithmetic (errors instead of silent nulls), and adaptive execution so
@@ -33,11 +33,12 @@ def build_session(master: str | None = None, app_name: str = "tradelens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session.
+    """Return the shared folder of the session for run state and outputs.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    SparkContext). Only a local-mode session without any setting gets a
-    fresh folder of its own, since there driver and executors share a disk.
+    SparkContext); stream checkpoints and run folders are made under it. Only
+    a local-mode session without any setting gets a fresh folder of its own,
+    since there driver and executors share a disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,14 +55,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used where two branches of a plan must see exactly the same rows (for
-    example a range partitioning whose boundaries come from sampling), and
-    where a lost executor must not force recomputing a long lineage.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
