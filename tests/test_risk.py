@@ -143,3 +143,17 @@ def test_narrowing_brackets_stay_exact(spark):
                                       max_bracket_rows=50)
     for r in got.collect():
         assert r["q"] == pytest.approx(np.percentile(values, r["p"] * 100))
+
+
+def test_approx_tail_risk_threshold_is_near_rank_and_tail_exact(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/mc_scenarios.parquet")
+    values = sorted(r[0] for r in risk.usable(df, "PortfolioPnL").select("PortfolioPnL")
+                    .collect())
+    n = len(values)
+    for r in risk.approx_tail_risk(df).collect():
+        p, q = r["TailProbability"], r["Threshold"]
+        ranks = [i for i, v in enumerate(values) if v == q]
+        assert ranks and min(abs(i - (n - 1) * p) for i in ranks) <= 0.001 * n
+        tail = [v for v in values if v <= q]
+        assert r["VaR"] == pytest.approx(max(0.0, -q), rel=1e-9)
+        assert r["CVaR"] == pytest.approx(max(0.0, -sum(tail) / len(tail)), rel=1e-9)

@@ -44,3 +44,11 @@ def test_bar_merge_is_order_free(spark):
                           spark.createDataFrame([early, other], BAR_SCHEMA))
     rows = {r["PairName"]: r["Close"] for r in a.collect()}
     assert rows == {"EUR/USD": 1.1, "eur/usd": 1.0}
+
+
+def test_bucketed_price_series_equals_single_window(spark, odd_dir):
+    bars = spark.read.parquet(f"{odd_dir}/price_bars.parquet")
+    a = {(r[0], r[1]): r[3] for r in market.price_series(bars, buckets=1).collect()}
+    b = {(r[0], r[1]): r[3] for r in market.price_series(bars, buckets=7).collect()}
+    assert a == b
+    assert min(a.values()) == 1
