@@ -58,3 +58,15 @@ def test_price_coverage_keeps_case(spark, odd_dir):
     r = market.price_coverage(bars).first()
     pairs = r["CurrencyPairs"].split(", ")
     assert pairs == sorted(pairs) and r["PriceRows"] == bars.count()
+
+
+def test_generic_checks(spark):
+    # Made-up lines with a repeated id, a zero size and a lower-case signal.
+    rows = [trade(1, signal="buy"), trade(1, size=0.0), trade(2)]
+    df = spark.createDataFrame(rows, TRADE_LOG_SCHEMA)
+    assert quality.duplicate_keys(df).first()[0] == 1
+    got = {r[0]: r[1] for r in quality.range_violations(
+        df, ["EntryPrice", "PositionSize"]).collect()}
+    assert got == {"PositionSize": 1}
+    v = quality.domain_violations(df, {"SignalType": ["BUY"]}, clean=None).collect()
+    assert [(r["Value"], r["Lines"]) for r in v] == [("buy", 1)]

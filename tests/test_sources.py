@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import TRADE_LOG_SCHEMA, trade
 from tradelens.operators.normalize import valid_trades
-from tradelens.sources import csv_scan, csv_sink
+from tradelens.errors import ValidationError
+from tradelens.sources import SCENARIO_TYPES, TRADE_TYPES, coerce_types, csv_scan, csv_sink
 
 
 def test_csv_round_trip_binds_columns_by_name(spark, scratch):
@@ -18,8 +20,7 @@ def test_csv_round_trip_binds_columns_by_name(spark, scratch):
     reordered = df.select(*reversed(df.columns))
     csv_sink(reordered, path)
     back = csv_scan(spark, path, TRADE_LOG_SCHEMA.names)
-    typed = back.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                          for f in TRADE_LOG_SCHEMA.fields])
+    typed = coerce_types(back, TRADE_TYPES, strict=True).select(*TRADE_LOG_SCHEMA.names)
     a = {r["TradeID"]: r["NetPnL_USD"] for r in valid_trades(df).collect()}
     b = {r["TradeID"]: r["NetPnL_USD"] for r in valid_trades(typed).collect()}
     assert a == b
@@ -34,3 +35,15 @@ def test_whole_second_and_decimal_sinks(spark, scratch):
     back = spark.read.option("header", True).csv(path).first()
     assert back["ExitDateTime"] == "2024-03-05 10:00:00"
     assert back["NetPnL_USD"] == "-7.0"
+
+
+def test_coerce_types_lenient_and_strict(spark):
+    # Made-up scenario texts, one not a number.
+    df = spark.createDataFrame([("1", "0.5", "NaN"), ("2", "abc", " 3.5 ")],
+                               "ScenarioID string, VolShock string, PortfolioPnL string")
+    lenient = coerce_types(df, SCENARIO_TYPES).orderBy("ScenarioID").collect()
+    assert lenient[0]["PortfolioPnL"] is None and lenient[1]["VolShock"] is None
+    assert lenient[1]["PortfolioPnL"] == 3.5
+    with pytest.raises(ValidationError) as err:
+        coerce_types(df, SCENARIO_TYPES, strict=True)
+    assert err.value.details == {"VolShock": 1}

@@ -3,9 +3,13 @@
 from tradelens.sources.sinks import csv_sink, format_for_text, parquet_sink
 from tradelens.sources.tables import (
     PRICE_COLUMNS,
+    PRICE_TYPES,
     REQUIRED_COLUMNS,
     SCENARIO_COLUMNS,
+    SCENARIO_TYPES,
     TRADE_COLUMNS,
+    TRADE_TYPES,
+    coerce_types,
     column_presence,
     csv_scan,
     missing_columns,
@@ -16,8 +20,8 @@ from tradelens.sources.tables import (
 )
 
 __all__ = [
-    "PRICE_COLUMNS", "REQUIRED_COLUMNS", "SCENARIO_COLUMNS", "TRADE_COLUMNS",
-    "column_presence", "csv_scan", "csv_sink", "format_for_text",
-    "missing_columns", "parquet_sink", "read_table", "require_columns",
-    "strip_column_names", "table_path",
+    "PRICE_COLUMNS", "PRICE_TYPES", "REQUIRED_COLUMNS", "SCENARIO_COLUMNS",
+    "SCENARIO_TYPES", "TRADE_COLUMNS", "TRADE_TYPES", "coerce_types", "column_presence",
+    "csv_scan", "csv_sink", "format_for_text", "missing_columns", "parquet_sink",
+    "read_table", "require_columns", "strip_column_names", "table_path",
 ]

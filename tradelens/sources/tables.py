@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.errors import ValidationError
@@ -89,3 +90,42 @@ def csv_scan(spark: SparkSession, path: str, required=()) -> DataFrame:
     """
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return require_columns(df, required, os.path.basename(path.rstrip("/")))
+
+
+# Column types of the source tables when they arrive as text (CSV).
+TRADE_TYPES = {"TradeID": "bigint", "AccountID": "bigint", "EntryPrice": "double",
+               "ExitPrice": "double", "PositionSize": "double", "PnL": "double",
+               "PnL_Pips": "double", "HoldingDays": "double", "Commission": "double",
+               "IsOpen": "boolean", "RecordedAt": "timestamp_ntz"}
+PRICE_TYPES = {"DateTime": "timestamp_ntz", "Open": "double", "High": "double",
+               "Low": "double", "Close": "double", "Volume": "double", "Spread": "double",
+               "ReceivedAt": "timestamp_ntz"}
+SCENARIO_TYPES = {"ScenarioID": "bigint", "ParallelShift": "double", "VolShock": "double",
+                  "CorrShock": "double", "EURUSD_PnL": "double", "USDJPY_PnL": "double",
+                  "GBPUSD_PnL": "double", "PortfolioPnL": "double"}
+
+# Texts read as missing values before casting.
+MISSING_TEXTS = ["", "NaN", "nan", "NA", "N/A", "null", "NULL", "None"]
+
+
+def coerce_types(df: DataFrame, types: dict, strict: bool = False) -> DataFrame:
+    """Cast text columns to their types, binding by column name.
+
+    Missing-value texts become null. Lenient mode turns any other text that
+    does not cast into null; strict mode fails, with the count of such
+    values per column (one aggregate over all columns). Columns not named
+    in ``types`` and columns already of another type pass through.
+    """
+    targets = {c: t for c, t in types.items()
+               if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)}
+    text = {c: F.when(~F.trim(F.col(c)).isin(MISSING_TEXTS), F.trim(F.col(c)))
+            for c in targets}
+    casts = {c: text[c].try_cast(t) for c, t in targets.items()}
+    if strict and targets:
+        bad = df.agg(*[F.count_if(text[c].isNotNull() & casts[c].isNull()).alias(c)
+                       for c in targets]).first().asDict()
+        bad = {c: n for c, n in bad.items() if n}
+        if bad:
+            raise ValidationError("uncastable_values",
+                                  f"values that are not of their column's type: {bad}", bad)
+    return df.withColumns(casts)
