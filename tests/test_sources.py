@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import TRADE_LOG_SCHEMA, trade
 from tradelens.operators.normalize import valid_trades
