@@ -24,14 +24,3 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
-
-def with_scalars(df: DataFrame, one_row: DataFrame, how: str = "left") -> DataFrame:
-    """Append the columns of a one-row table (a global aggregate) to each row.
-
-    The one-row side is broadcast; the join key is a constant, so no row of
-    ``df`` is repeated.
-    """
-    key = "_scalar_key"
-    return (df.withColumn(key, F.lit(0))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key, how)
-            .drop(key))

@@ -19,12 +19,12 @@ from tradelens.functions.measures import (
 )
 from tradelens.operators.ordered import (
     account_max_drawdown,
-    equity_curve,
+    exit_order,
     group_max_drawdown,
-    max_drawdown,
+    prefix_scan,
+    with_exit_second,
 )
 from tradelens.operators.histogram import collect_bounds, histogram
-from tradelens.operators.joins import with_scalars
 from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
 
 # Signal types kept by the signal table unless the caller passes others.
@@ -60,9 +60,27 @@ def signal_performance(norm: DataFrame, signals=DEFAULT_SIGNALS) -> DataFrame:
 
 def performance_summary(norm: DataFrame, buckets: int | None = None
                         ) -> DataFrame:
-    """One-row summary of all trades, with exact median and maximum drawdown."""
+    """One-row summary of all trades, with exact median and maximum drawdown.
+
+    The totals, the median and the drawdown come from one pipeline: the
+    exit-order scan carries the money columns, and a single aggregate over
+    its rows gives every measure.
+    """
+    df = with_exit_second(norm)
+    keep = [c for c in ("TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD", "GrossPnL_USD",
+                        "Commission_USD") if c in df.columns]
+    df = df.select(*keep)
     n = F.col("NetPnL_USD")
-    base = norm.agg(
+    median = []
+    if fits_one_buffer(norm):
+        median = [F.percentile(n, 0.5).alias("MedianNetPnL_USD")]
+    else:
+        found = exact_percentiles(norm.filter(n.isNotNull() & ~F.isnan(n)), "NetPnL_USD",
+                                  [0.5]).collect()
+        median = [F.lit(found[0]["q"] if found else None).cast("double")
+                  .alias("MedianNetPnL_USD")]
+    scan = prefix_scan(df, "NetPnL_USD", exit_order(df), (), buckets)
+    row = scan.agg(
         F.count(F.lit(1)).alias("TotalTrades"),
         F.count_if(n > 0).alias("WinningTrades"),
         F.count_if(n < 0).alias("LosingTrades"),
@@ -75,14 +93,9 @@ def performance_summary(norm: DataFrame, buckets: int | None = None
         F.min(n).alias("WorstTrade_USD"),
         F.coalesce(F.sum(F.when(n > 0, n)), F.lit(0.0)).alias("WinningPnL_USD"),
         F.coalesce(F.abs(F.sum(F.when(n < 0, n))), F.lit(0.0)).alias("LosingPnL_USD"),
-        *([F.percentile(n, 0.5).alias("MedianNetPnL_USD")] if fits_one_buffer(norm) else []),
-    )
-    if "MedianNetPnL_USD" not in base.columns:
-        median = exact_percentiles(norm.filter(n.isNotNull() & ~F.isnan(n)), "NetPnL_USD",
-                                   [0.5]).select(F.col("q").alias("MedianNetPnL_USD"))
-        base = with_scalars(base, median)
-    dd = max_drawdown(equity_curve(norm, buckets))
-    row = with_scalars(base, dd)
+        *median,
+        F.greatest(F.lit(0.0), F.coalesce(F.max(F.col("_peak") - F.col("_cum")),
+                                          F.lit(0.0))).alias("MaxDrawdown_USD"))
     return row.select(
         "TotalTrades", "WinningTrades", "LosingTrades", "BreakevenTrades",
         win_rate(F.col("WinningTrades"), F.col("TotalTrades")).alias("WinRate_Pct"),

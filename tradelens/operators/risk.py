@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import is_missing_number
 from tradelens.operators.histogram import bin_of, collect_bounds, histogram
-from tradelens.operators.joins import join_small, with_scalars
+from tradelens.operators.joins import join_small
 from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
 
 # Tail probabilities reported by default: the 95 % and 99 % levels.
@@ -49,13 +49,32 @@ def usable(df: DataFrame, *columns: str) -> DataFrame:
 def _tail_measures(values: DataFrame, thresholds: DataFrame, by: list[str]) -> DataFrame:
     """Per group and tail: Scenarios, Threshold, TailRows, VaR and CVaR.
 
-    ``values`` holds ``*by, _v``; ``thresholds`` holds ``*by, p, q``. The
-    thresholds (a few rows per group) are folded into arrays and joined to
-    the values, so every row is read once for all tails.
+    ``values`` holds ``*by, _v``; ``thresholds`` holds ``*by, p, q``. Without
+    groups the few thresholds are collected and every tail is measured in one
+    aggregate against literals. With groups the thresholds (a few rows per
+    group) are folded into arrays and joined to the values on the group key.
     """
+    if not by:
+        found = sorted((r["p"], r["q"]) for r in thresholds.collect())
+        v = F.col("_v")
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for j, (_, q) in enumerate(found):
+            inside = v <= F.lit(q)
+            aggs += [F.count_if(inside).alias(f"_r{j}"), F.avg(F.when(inside, v)).alias(f"_m{j}")]
+        if not found:
+            return values.sparkSession.createDataFrame(
+                [], "TailProbability double, Scenarios bigint, Threshold double, "
+                    "VaR double, CVaR double, TailRows bigint")
+        entries = F.array(*[F.struct(
+            F.lit(float(p)).alias("TailProbability"), F.col("_n").alias("Scenarios"),
+            F.lit(q).cast("double").alias("Threshold"),
+            F.greatest(F.lit(0.0), -F.lit(q).cast("double")).alias("VaR"),
+            F.greatest(F.lit(0.0), -F.col(f"_m{j}")).alias("CVaR"),
+            F.col(f"_r{j}").alias("TailRows")) for j, (p, q) in enumerate(found)])
+        return values.agg(*aggs).select(F.inline(entries))
     arrays = thresholds.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("p", "q"))).alias("_t"))
-    joined = join_small(values, arrays, by) if by else with_scalars(values, arrays, "inner")
+    joined = join_small(values, arrays, by)
     tails = joined.select(*by, F.col("_v"), F.posexplode("_t").alias("_i", "_pq"))
     agg = tails.groupBy(*by, "_i").agg(
         F.first(F.col("_pq.p")).alias("TailProbability"),
@@ -130,38 +149,34 @@ def scenario_stats(scenarios: DataFrame, pnl: str = "PortfolioPnL", probs=()) ->
         *extra)
 
 
-def _percentile_rows(stats: DataFrame, values: DataFrame, probs) -> DataFrame:
-    """(p, q) rows, from the stats row when it carries them, else computed."""
-    if "_q" in stats.columns:
-        return stats.select(F.posexplode("_q").alias("_i", "q")).select(
-            F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)
-            .alias("p"), "q")
-    return exact_percentiles(values, "_v", probs)
-
-
 def risk_metric_row(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFrame:
-    """The twelve risk metrics as one wide row (columns m1..m12)."""
+    """The twelve risk metrics as one wide row (columns m1..m12).
+
+    One pass collects the distribution statistics and the three exact
+    percentiles (a single row); a second pass measures both tails against
+    the collected thresholds.
+    """
     probs = [0.5, 0.05, 0.01]
     values = usable(scenarios, pnl).select(F.col(pnl).alias("_v"))
-    stats = scenario_stats(scenarios, pnl, probs)
-    qs = _percentile_rows(stats, values, probs)
-    tails = _tail_measures(values, qs.filter(F.col("p").isin(0.05, 0.01)), [])
-    wide = tails.agg(
-        F.max(F.when(F.col("TailProbability") == 0.05, F.col("VaR"))).alias("var95"),
-        F.max(F.when(F.col("TailProbability") == 0.05, F.col("CVaR"))).alias("cvar95"),
-        F.max(F.when(F.col("TailProbability") == 0.01, F.col("VaR"))).alias("var99"),
-        F.max(F.when(F.col("TailProbability") == 0.01, F.col("CVaR"))).alias("cvar99"))
-    median = qs.agg(F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"))
-    row = with_scalars(with_scalars(stats.drop("_q") if "_q" in stats.columns else stats,
-                                    median), wide)
-    share = F.when(F.col("n") > 0, F.lit(100.0) / F.col("n"))
-    return row.select(
-        F.col("n").cast("double").alias("m1"), F.col("mean").alias("m2"),
-        F.col("median").alias("m3"), F.col("stddev").alias("m4"),
-        (F.col("losses") * share).alias("m5"), (F.col("profits") * share).alias("m6"),
-        F.col("worst").alias("m7"), F.col("best").alias("m8"),
-        F.col("var95").alias("m9"), F.col("cvar95").alias("m10"),
-        F.col("var99").alias("m11"), F.col("cvar99").alias("m12"))
+    stats = scenario_stats(scenarios, pnl, probs).first().asDict()
+    if "_q" in stats:
+        q = dict(zip(probs, stats.pop("_q") or [None] * len(probs)))
+    else:
+        q = {r["p"]: r["q"] for r in exact_percentiles(values, "_v", probs).collect()}
+    thresholds = values.sparkSession.createDataFrame(
+        [(p, q[p]) for p in (0.05, 0.01) if q.get(p) is not None], "p double, q double")
+    measured = _tail_measures(values, thresholds, [])
+    wide = measured.agg(
+        F.max(F.when(F.col("TailProbability") == 0.05, F.col("VaR"))).alias("m9"),
+        F.max(F.when(F.col("TailProbability") == 0.05, F.col("CVaR"))).alias("m10"),
+        F.max(F.when(F.col("TailProbability") == 0.01, F.col("VaR"))).alias("m11"),
+        F.max(F.when(F.col("TailProbability") == 0.01, F.col("CVaR"))).alias("m12"))
+    n = stats["n"]
+    share = (lambda k: 100.0 * k / n) if n else (lambda k: None)
+    known = [float(n), stats["mean"], q.get(0.5), stats["stddev"], share(stats["losses"]),
+             share(stats["profits"]), stats["worst"], stats["best"]]
+    return wide.select(*[F.lit(v).cast("double").alias(f"m{i + 1}") for i, v in enumerate(known)],
+                       "m9", "m10", "m11", "m12")
 
 
 def risk_metrics(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFrame:
