@@ -111,3 +111,27 @@ def test_windowed_stream_drops_only_late_lines(spark, scratch):
     got = {r["WindowStart"].hour: r["Trades"] for r in spark.read.parquet(out).collect()}
     assert got.get(10) == 1
     assert sum(got.values()) <= len(first) + len(late) - 1
+
+
+def test_batch_replayed_after_a_stop_inside_it_is_not_doubled(spark, odd_dir, scratch):
+    staging, source = os.path.join(scratch, "staging"), os.path.join(scratch, "source")
+    raw = _split_log(spark, odd_dir, staging, 2)
+    valid, quarantine, ckpt = (os.path.join(scratch, x) for x in ("valid", "q", "ckpt"))
+    _feed(spark, staging, source, 1)
+    q = trade_stream.normalize_stream(trade_stream.read_stream(spark, source, raw.schema),
+                                      valid, quarantine, ckpt)
+    q.awaitTermination()
+    # A stop after the batch wrote its output but before it was committed:
+    # the commit record of the last batch is missing on restart.
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    _feed(spark, staging, source, 2)
+    q = trade_stream.normalize_stream(trade_stream.read_stream(spark, source, raw.schema),
+                                      valid, quarantine, ckpt)
+    q.awaitTermination()
+    want = normalize.valid_trades(raw)
+    got = trade_stream.read_batches(spark, valid, want.columns)
+    assert diff_frames(got.toPandas(), want.toPandas()) is None
