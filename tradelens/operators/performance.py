@@ -172,7 +172,11 @@ def pnl_ranking(pair_perf: DataFrame, strategy_perf: DataFrame) -> DataFrame:
 
 
 def trade_mix(norm: DataFrame, dimensions=("SignalType", "StrategyName")) -> DataFrame:
-    """Trade count and percent share per value of each dimension."""
+    """Trade count and percent share per value of each dimension.
+
+    The per-dimension totals are a second tiny aggregate (one row per
+    dimension), broadcast back to the per-value counts.
+    """
     parts = []
     for d in dimensions:
         counts = (norm.filter(F.col(d).isNotNull()).groupBy(F.col(d).alias("Value"))
@@ -182,10 +186,10 @@ def trade_mix(norm: DataFrame, dimensions=("SignalType", "StrategyName")) -> Dat
     mix = parts[0]
     for p in parts[1:]:
         mix = mix.unionByName(p)
-    total = Window.partitionBy("Dimension")
-    return mix.select("Dimension", "Value", "Trades",
-                      (F.lit(100.0) * F.col("Trades") / F.sum("Trades").over(total))
-                      .alias("Share_Pct"))
+    totals = mix.groupBy("Dimension").agg(F.sum("Trades").alias("_total"))
+    return mix.join(F.broadcast(totals), "Dimension").select(
+        "Dimension", "Value", "Trades",
+        (F.lit(100.0) * F.col("Trades") / F.col("_total")).alias("Share_Pct"))
 
 
 def pair_strategy_rollup(norm: DataFrame) -> DataFrame:
