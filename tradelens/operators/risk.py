@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import is_missing_number
+from tradelens.functions.binning import bin_end, bin_start
 from tradelens.operators.histogram import bin_of, collect_bounds, histogram
 from tradelens.operators.joins import join_small
 from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
@@ -279,3 +280,48 @@ def component_reconciliation(scenarios: DataFrame, total: str = "PortfolioPnL",
     return agg.withColumn("Status", F.when(F.coalesce(F.col("MaxGap_USD"), F.lit(0.0))
                                            <= tolerance, F.lit("PASSED"))
                           .otherwise(F.lit("WARNING")))
+
+
+def factor_bucket_risk(scenarios: DataFrame, factors=("ParallelShift", "VolShock", "CorrShock"),
+                       pnl: str = "PortfolioPnL", bins: int = 10, tail: float = 0.05
+                       ) -> DataFrame:
+    """VaR and CVaR of PnL inside equal-width buckets of each stress factor.
+
+    Shows where along each factor the tail losses concentrate. Each factor
+    is cut like a histogram (its own bounds, widened when flat); one row per
+    non-empty (RiskFactor, Bin) with the bucket edges, scenario count, mean
+    PnL and the tail measures of the PnL inside the bucket.
+    """
+    long = scenarios.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("RiskFactor"), F.col(f).cast("double").alias("_x"),
+                 F.col(pnl).cast("double").alias("_v")) for f in factors])).alias("_e")
+    ).select("_e.RiskFactor", "_e._x", "_e._v")
+    long = long.filter(~is_missing_number(F.col("_x")) & ~is_missing_number(F.col("_v")))
+    found = long.groupBy("RiskFactor").agg(F.min("_x").alias("lo"),
+                                           F.max("_x").alias("hi")).collect()
+    if not found:
+        return scenarios.sparkSession.createDataFrame(
+            [], "RiskFactor string, Bin int, BinStart double, BinEnd double, "
+                "Scenarios bigint, MeanPnL double, VaR95 double, CVaR95 double")
+    edges = {}
+    for r in found:
+        lo, hi = r["lo"], r["hi"]
+        edges[r["RiskFactor"]] = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+    bin_col = None
+    for f, (lo, hi) in edges.items():
+        b = bin_of(F.col("_x"), lo, hi, bins)
+        bin_col = F.when(F.col("RiskFactor") == f, b) if bin_col is None else \
+            bin_col.when(F.col("RiskFactor") == f, b)
+    binned = long.withColumn("Bin", bin_col).select("RiskFactor", "Bin", "_v")
+    keys = ("RiskFactor", "Bin")
+    thresholds = exact_percentiles(binned, "_v", [tail], by=keys)
+    measured = _tail_measures(binned, thresholds, list(keys))
+    means = binned.groupBy(*keys).agg(F.avg("_v").alias("MeanPnL"))
+    lo_of = F.create_map(*[x for f, (lo, _) in edges.items() for x in (F.lit(f), F.lit(lo))])
+    hi_of = F.create_map(*[x for f, (_, hi) in edges.items() for x in (F.lit(f), F.lit(hi))])
+    lo_c, hi_c = lo_of[F.col("RiskFactor")], hi_of[F.col("RiskFactor")]
+    # Both sides hold one row per (factor, bucket): at most factors x bins rows.
+    return measured.join(F.broadcast(means), list(keys)).select(
+        "RiskFactor", "Bin", bin_start(F.col("Bin"), lo_c, hi_c, bins).alias("BinStart"),
+        bin_end(F.col("Bin"), lo_c, hi_c, bins).alias("BinEnd"), "Scenarios", "MeanPnL",
+        F.col("VaR").alias("VaR95"), F.col("CVaR").alias("CVaR95"))

@@ -206,6 +206,10 @@ def tail_histogram(spark: SparkSession, root: str) -> DataFrame:
     return risk.tail_histogram(scenarios(spark, root))
 
 
+def factor_bucket_risk(spark: SparkSession, root: str) -> DataFrame:
+    return risk.factor_bucket_risk(scenarios(spark, root))
+
+
 def scenario_range_kpis(spark: SparkSession, root: str) -> DataFrame:
     return risk.scenario_range_kpis(scenarios(spark, root))
 

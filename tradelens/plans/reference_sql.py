@@ -628,6 +628,33 @@ FROM c GROUP BY 1, 2
 
 
 
+def _factor_bucket_sql(factors=("ParallelShift", "VolShock", "CorrShock"), bins=10) -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT '{f}' AS RiskFactor, {f} AS x, PortfolioPnL AS v FROM mc_scenarios "
+        f"WHERE NOT isnan({f}) AND NOT isnan(PortfolioPnL)" for f in factors)
+    return f"""
+WITH l AS ({longs}),
+b0 AS (SELECT RiskFactor, min(x) AS lo0, max(x) AS hi0 FROM l GROUP BY RiskFactor),
+b AS (SELECT RiskFactor, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0),
+e AS (SELECT RiskFactor, i AS Bin, lo + i * ((hi - lo) / {bins}) AS s,
+             CASE WHEN i = {bins - 1} THEN hi ELSE lo + (i + 1) * ((hi - lo) / {bins}) END AS t
+      FROM b, range({bins}) r(i)),
+c AS (SELECT e.RiskFactor, e.Bin, e.s, e.t, l.v FROM l JOIN e ON l.RiskFactor = e.RiskFactor
+      AND l.x >= e.s AND (l.x < e.t OR (e.Bin = {bins - 1} AND l.x <= e.t))),
+q AS (SELECT RiskFactor, Bin, min(s) AS BinStart, min(t) AS BinEnd, count(*) AS n,
+             avg(v) AS MeanPnL, quantile_cont(v, 0.05) AS q5 FROM c GROUP BY RiskFactor, Bin)
+SELECT q.RiskFactor, q.Bin::INTEGER AS Bin, BinStart, BinEnd, n::BIGINT AS Scenarios, MeanPnL,
+  greatest(0, -q5) AS VaR95,
+  greatest(0, -(SELECT avg(c.v) FROM c WHERE c.RiskFactor = q.RiskFactor AND c.Bin = q.Bin
+                AND c.v <= q.q5)) AS CVaR95
+FROM q
+"""
+
+
+FACTOR_BUCKET_RISK_SQL = _factor_bucket_sql()
+
+
 def _any_nan(sql: str) -> str:
     """Make every NaN test also catch NaN payloads DuckDB's isnan misses."""
     return re.sub(r"isnan\((\w+)\)",
@@ -684,6 +711,7 @@ REFERENCE_SQL = {
     "risk_metrics": RISK_METRICS_SQL,
     "tail_histogram": TAIL_HISTOGRAM_SQL,
     "scenario_range_kpis": SCENARIO_RANGE_KPIS_SQL,
+    "factor_bucket_risk": FACTOR_BUCKET_RISK_SQL,
     "stress_sensitivity": STRESS_SENSITIVITY_SQL,
     "dominant_factor": DOMINANT_FACTOR_SQL,
     "regression_line": REGRESSION_LINE_SQL,
