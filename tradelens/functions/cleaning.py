@@ -39,7 +39,7 @@ def is_positive(col: Column) -> Column:
 
     Spark orders NaN above every number, so the NaN test is explicit.
     """
-    return F.coalesce((col > 0) & ~F.isnan(col), F.lit(False))
+    return col.isNotNull() & (col > 0) & ~F.isnan(col)
 
 
 def is_blank_text(col: Column) -> Column:
