@@ -131,6 +131,30 @@ def session_pair_performance(tagged: DataFrame) -> DataFrame:
     return group_performance(tagged, ["Session", "PairName"])
 
 
+# Holding-time bands in days, lower edge inclusive: (order, label, lower, upper).
+HOLDING_BANDS = [(1, "<1d", 0.0, 1.0), (2, "1-3d", 1.0, 3.0), (3, "3-7d", 3.0, 7.0),
+                 (4, "7-14d", 7.0, 14.0), (5, "14-30d", 14.0, 30.0),
+                 (6, "30d+", 30.0, float("inf"))]
+
+
+def holding_time_performance(norm: DataFrame) -> DataFrame:
+    """Group measures per band of reported holding days.
+
+    Shows whether longer trades pay after commission. Lines with a missing,
+    NaN or negative holding time are left out.
+    """
+    days = F.col("HoldingDays")
+    order = None
+    for rank, _, lo, hi in HOLDING_BANDS:
+        inside = (days >= lo) & (days < hi)
+        order = F.when(inside, F.lit(rank)) if order is None else order.when(inside, F.lit(rank))
+    labels = F.element_at(F.array(*[F.lit(label) for _, label, _, _ in HOLDING_BANDS]),
+                          F.col("BandOrder"))
+    banded = norm.filter(days.isNotNull() & ~F.isnan(days)).withColumn("BandOrder", order)
+    measures = group_performance(banded, "BandOrder")
+    return measures.select(labels.alias("HoldingBand"), "BandOrder", *GROUP_MEASURES)
+
+
 def account_drawdown_ranking(account_perf: DataFrame, k: int = 20) -> DataFrame:
     """The k accounts with the deepest maximum drawdown (top-k report).
 

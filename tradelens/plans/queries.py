@@ -86,6 +86,10 @@ def account_performance(spark: SparkSession, root: str) -> DataFrame:
     return performance.account_performance(normalized_trades(spark, root))
 
 
+def holding_time_performance(spark: SparkSession, root: str) -> DataFrame:
+    return performance.holding_time_performance(normalized_trades(spark, root))
+
+
 def pair_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return performance.pair_drawdown(normalized_trades(spark, root))
 

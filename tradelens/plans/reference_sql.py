@@ -293,6 +293,23 @@ SELECT {key}, TradeNumber::BIGINT, cum, peak, cum - peak FROM k
 
 STRATEGY_EQUITY_CURVES_SQL = _group_curves_sql("StrategyName")
 
+_BANDED_SQL = f"""
+SELECT *, CASE WHEN HoldingDays >= 0 AND HoldingDays < 1 THEN 1
+               WHEN HoldingDays >= 1 AND HoldingDays < 3 THEN 2
+               WHEN HoldingDays >= 3 AND HoldingDays < 7 THEN 3
+               WHEN HoldingDays >= 7 AND HoldingDays < 14 THEN 4
+               WHEN HoldingDays >= 14 AND HoldingDays < 30 THEN 5
+               WHEN HoldingDays >= 30 THEN 6 END AS BandOrder
+FROM ({VALID_TRADES_SQL}) WHERE NOT isnan(HoldingDays)
+"""
+
+HOLDING_TIME_PERFORMANCE_SQL = f"""
+SELECT CASE BandOrder WHEN 1 THEN '<1d' WHEN 2 THEN '1-3d' WHEN 3 THEN '3-7d'
+                      WHEN 4 THEN '7-14d' WHEN 5 THEN '14-30d' ELSE '30d+' END AS HoldingBand,
+       g.*
+FROM ({group_measures_sql('BandOrder', _BANDED_SQL, 'BandOrder IS NOT NULL')}) g
+"""
+
 PAIR_DRAWDOWN_SQL = f"""
 WITH t AS (SELECT PairName, count(*)::BIGINT AS TotalTrades, sum(NetPnL_USD) AS NetPnL_USD
            FROM ({VALID_TRADES_SQL}) GROUP BY PairName),
@@ -691,6 +708,7 @@ REFERENCE_SQL = {
     "session_performance": SESSION_PERFORMANCE_SQL,
     "session_pair_performance": SESSION_PAIR_PERFORMANCE_SQL,
     "pair_drawdown": PAIR_DRAWDOWN_SQL,
+    "holding_time_performance": HOLDING_TIME_PERFORMANCE_SQL,
     "strategy_equity_curves": STRATEGY_EQUITY_CURVES_SQL,
     "session_heatmap": SESSION_HEATMAP_SQL,
     "overlap_premium": OVERLAP_PREMIUM_SQL,
