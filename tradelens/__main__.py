@@ -4,8 +4,8 @@
     python -m tradelens analysis_run /data/fx --output /out/run-2024-12-31
     python -m tradelens --list
 
-Use ``spark-submit -m``-style launchers or plain ``python`` with PySpark on the
-path; the session picks up the cluster settings it is started with.
+Run it with ``python`` where PySpark is installed, or pass this file to
+``spark-submit``; the session picks up the cluster settings it is started with.
 """
 
 from __future__ import annotations
