@@ -155,6 +155,24 @@ def holding_time_performance(norm: DataFrame) -> DataFrame:
     return measures.select(labels.alias("HoldingBand"), "BandOrder", *GROUP_MEASURES)
 
 
+def strategy_drawdown_ranking(norm: DataFrame, k: int = 20,
+                              buckets: int | None = None) -> DataFrame:
+    """The k strategy labels with the deepest maximum drawdown (top-k report).
+
+    Each strategy's drawdown comes from its own equity curve in exit order;
+    ties are broken by the label. ``limit`` after the sort is a distributed
+    top-k.
+    """
+    rows = norm.filter(F.col("StrategyName").isNotNull())
+    totals = rows.groupBy("StrategyName").agg(F.count(F.lit(1)).alias("TotalTrades"),
+                                              F.sum("NetPnL_USD").alias("NetPnL_USD"))
+    perf = totals.join(group_max_drawdown(rows, "StrategyName", buckets), "StrategyName")
+    order = [F.col("MaxDrawdown_USD").desc(), F.col("StrategyName").asc()]
+    top = perf.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("Rank"),
+                      "StrategyName", "MaxDrawdown_USD", "NetPnL_USD", "TotalTrades")
+
+
 def account_drawdown_ranking(account_perf: DataFrame, k: int = 20) -> DataFrame:
     """The k accounts with the deepest maximum drawdown (top-k report).
 

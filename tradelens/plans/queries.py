@@ -98,6 +98,10 @@ def strategy_equity_curves(spark: SparkSession, root: str) -> DataFrame:
     return ordered.group_equity_curves(normalized_trades(spark, root), "StrategyName")
 
 
+def strategy_drawdown_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return performance.strategy_drawdown_ranking(normalized_trades(spark, root))
+
+
 def account_drawdown_ranking(spark: SparkSession, root: str) -> DataFrame:
     return performance.account_drawdown_ranking(account_performance(spark, root))
 

@@ -293,6 +293,18 @@ SELECT {key}, TradeNumber::BIGINT, cum, peak, cum - peak FROM k
 
 STRATEGY_EQUITY_CURVES_SQL = _group_curves_sql("StrategyName")
 
+STRATEGY_DRAWDOWN_RANKING_SQL = f"""
+WITH t AS (SELECT StrategyName, count(*)::BIGINT AS TotalTrades, sum(NetPnL_USD) AS NetPnL_USD
+           FROM ({VALID_TRADES_SQL}) WHERE StrategyName IS NOT NULL GROUP BY StrategyName),
+d AS (SELECT StrategyName, coalesce(abs(min(Drawdown_USD)), 0.0) AS MaxDrawdown_USD
+      FROM ({_group_curves_sql('StrategyName')}) GROUP BY StrategyName),
+p AS (SELECT t.*, d.MaxDrawdown_USD FROM t JOIN d USING (StrategyName))
+SELECT row_number() OVER (ORDER BY MaxDrawdown_USD DESC, StrategyName COLLATE "C")::INTEGER
+         AS Rank,
+       StrategyName, MaxDrawdown_USD, NetPnL_USD, TotalTrades
+FROM p ORDER BY MaxDrawdown_USD DESC, StrategyName COLLATE "C" LIMIT 20
+"""
+
 _BANDED_SQL = f"""
 SELECT *, CASE WHEN HoldingDays >= 0 AND HoldingDays < 1 THEN 1
                WHEN HoldingDays >= 1 AND HoldingDays < 3 THEN 2
@@ -709,6 +721,7 @@ REFERENCE_SQL = {
     "session_pair_performance": SESSION_PAIR_PERFORMANCE_SQL,
     "pair_drawdown": PAIR_DRAWDOWN_SQL,
     "holding_time_performance": HOLDING_TIME_PERFORMANCE_SQL,
+    "strategy_drawdown_ranking": STRATEGY_DRAWDOWN_RANKING_SQL,
     "strategy_equity_curves": STRATEGY_EQUITY_CURVES_SQL,
     "session_heatmap": SESSION_HEATMAP_SQL,
     "overlap_premium": OVERLAP_PREMIUM_SQL,
