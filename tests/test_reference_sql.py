@@ -1,7 +1,8 @@
-"""Every query with a reference statement returns the same rows as it.
+"""Every query with a SQL statement of its result returns the same rows.
 
-The reference SQL runs in DuckDB over the same Parquet tables; the odd
-tables hold nulls, NaN, repeated rows and repeated keys.
+The statements in ``tradelens.plans.reference_sql`` run in DuckDB over the
+same Parquet tables; the odd tables hold nulls, NaN, repeated rows and
+repeated keys.
 """
 
 from __future__ import annotations
