@@ -157,3 +157,13 @@ def test_approx_tail_risk_threshold_is_near_rank_and_tail_exact(spark, odd_dir):
         tail = [v for v in values if v <= q]
         assert r["VaR"] == pytest.approx(max(0.0, -q), rel=1e-9)
         assert r["CVaR"] == pytest.approx(max(0.0, -sum(tail) / len(tail)), rel=1e-9)
+
+
+def test_factor_buckets_cover_every_usable_scenario(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/mc_scenarios.parquet")
+    got = risk.factor_bucket_risk(df).collect()
+    for factor in ("ParallelShift", "VolShock", "CorrShock"):
+        rows = [r for r in got if r["RiskFactor"] == factor]
+        assert sum(r["Scenarios"] for r in rows) == risk.usable(df, factor, "PortfolioPnL").count()
+        assert all(r["CVaR95"] >= r["VaR95"] - 1e-9 for r in rows)
+        assert all(0 <= r["Bin"] < 10 for r in rows)
