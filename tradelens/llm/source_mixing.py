@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Hash seeds tried for each source; the one that meets the target best is used.
-SEEDS = 64
+SEEDS = 16
 
 
 def word_count(text: Column) -> Column:
