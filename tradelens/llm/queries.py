@@ -6,10 +6,12 @@ table and returns one row for each record, with hashes in place of long outputs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import chat_format, quality_rules, sharding, source_mixing
+from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing
 from tradelens.sources.tables import read_table
 
 #: Weights that the sources take in turn, and the mix's size against all documents.
@@ -19,6 +21,21 @@ MAX_REPEAT = 2.0
 N_SHARDS = 24
 
 
+def tokenizer_path() -> str:
+    """The word-ending BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Number and hash of each document's tokens, and the hash of the text they decode to."""
+    texts = read_table(spark, root, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(texts, tokenizer_path()).drop("text")
+    decoded = bpe.decode_tokens(encoded, tokenizer_path())
+    return decoded.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of each document, with those of good label as the trusted ones."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
