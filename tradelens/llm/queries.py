@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing
+from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing, topk_search
 from tradelens.sources.tables import read_table
 
 #: Weights that the sources take in turn, and the mix's size against all documents.
@@ -19,6 +19,8 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_REPEAT = 2.0
 N_SHARDS = 24
+#: One vector in so many is a query.
+QUERY_STEP = 50
 
 
 def tokenizer_path() -> str:
@@ -36,6 +38,12 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return topk_search.top_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), 5)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of each document, with those of good label as the trusted ones."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
