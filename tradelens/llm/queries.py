@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing, topk_search
+from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing, topk_search, toxicity
 from tradelens.sources.tables import read_table
 
 #: Weights that the sources take in turn, and the mix's size against all documents.
@@ -19,6 +19,8 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_REPEAT = 2.0
 N_SHARDS = 24
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
 #: One vector in so many is a query.
 QUERY_STEP = 50
 
@@ -44,6 +46,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk_search.top_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), 5)
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learnt from two thirds of the labels."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, root, "labels").where(~held_out)
+    scored = toxicity.score_texts(documents, toxicity.learn_toxicity(documents, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of each document, with those of good label as the trusted ones."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")

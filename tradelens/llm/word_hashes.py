@@ -91,12 +91,12 @@ class TextSlice:
         self.starts = np.flatnonzero(first)
         self.ends = np.flatnonzero(last) + 1
         self.offsets = np.searchsorted(self.starts, bounds)
-        self.words = self._hash_spans(self.starts, self.ends)
+        self.words = self.byte_spans(self.starts, self.ends)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def _hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def byte_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of ascending byte spans, some megabytes at a time."""
         out = np.empty(len(starts), dtype=np.uint64)
         lo = 0
@@ -135,7 +135,7 @@ class TextSlice:
         ends = ends - ((self.data[ends - 1] == 10) & (ends > starts))
         full = np.searchsorted(self.starts, starts) < np.searchsorted(self.starts, ends)
         text = np.searchsorted(self.bounds, starts, "right") - 1
-        return text[full], self._hash_spans(starts[full], ends[full])
+        return text[full], self.byte_spans(starts[full], ends[full])
 
     def sums(self, flags: np.ndarray) -> np.ndarray:
         """Number of flagged bytes of each text."""
