@@ -46,7 +46,9 @@ def ngram_counts(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKET
     ``trusted`` holds the doc_id of each trusted document. Each task adds up its own
     documents before anything is shuffled.
     """
-    marks = trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
+    # Always a merge join: the list of trusted documents grows with the corpus.
+    marks = (trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null")
+             .distinct().hint("merge"))
     marked = (documents.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_trusted"), "left")
               .select("text", F.col("_trusted").isNotNull().alias("good")))
     schema = pa.schema([("bucket", pa.int32()), ("trusted", pa.int64()), ("total", pa.int64())])
