@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing, topk_search, toxicity
+from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing, substring_dedup, topk_search, toxicity
 from tradelens.sources.tables import read_table
 
 #: Weights that the sources take in turn, and the mix's size against all documents.
@@ -40,6 +40,13 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones hold."""
+    texts = read_table(spark, root, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(texts).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, root, "embeddings")

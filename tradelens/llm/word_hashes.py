@@ -126,6 +126,18 @@ class TextSlice:
         """Hash of the word sequence from word ``first`` up to word ``end``."""
         return _span_hashes(self.words, first, end, _OVER_WORDS)
 
+    def joined(self, keep: np.ndarray) -> pa.Array:
+        """Each text's kept words, joined by one space."""
+        starts, sizes = self.starts[keep], (self.ends - self.starts)[keep] + 1
+        places = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])
+        out = np.append(self.data, np.uint8(32))[at]
+        out[places[1:] - 1] = 32
+        bounds = places[np.concatenate([[0], np.cumsum(keep)])[self.offsets]]
+        # Each text but an empty one ends in a space too many.
+        texts = [out[a:max(a, b - 1)].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return pa.array(texts, pa.binary()).cast(pa.string())
+
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Text number and hash of every line that holds a word."""
         after = np.flatnonzero(self.data == 10) + 1
