@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, chat_format, quality_rules, sharding, source_mixing, substring_dedup, topk_search, toxicity
+from tradelens.llm import (
+    bpe,
+    chat_format,
+    jaccard_join,
+    quality_rules,
+    sharding,
+    source_mixing,
+    substring_dedup,
+    topk_search,
+    toxicity,
+)
 from tradelens.sources.tables import read_table
 
 #: Weights that the sources take in turn, and the mix's size against all documents.
@@ -47,6 +57,11 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that links of near-equal texts connect."""
+    return jaccard_join.similar_groups(read_table(spark, root, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, root, "embeddings")
