@@ -12,8 +12,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradelens.llm import queries, quality_rules, source_mixing
+from tradelens.llm import bpe, jaccard_join, quality_rules, queries, source_mixing, substring_dedup
 from tradelens.session import checkpoint_dir
 from tradelens.sources.tables import read_table
 
@@ -24,15 +25,44 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return quality_rules.judge_documents(docs, good).where("kept").select(*docs.columns)
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group of near-equal texts.
+
+    Documents without a doc_id have no links and stay.
+    """
+    later = (jaccard_join.similar_groups(docs).where("component_id <> doc_id")
+             .select(F.col("doc_id").alias("_later")).distinct())
+    return docs.join(later, F.col("doc_id") == F.col("_later"), "left_anti")
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones hold; those with no word left go.
+
+    ``n_chars`` follows the text.
+    """
+    cut = substring_dedup.remove_repeats(docs).where("n_words > n_removed")
+    return (cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+            .select(*docs.columns))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
     return source_mixing.mix_documents(docs, queries.SOURCE_WEIGHTS, queries.MIX_SHARE,
                                        queries.MAX_REPEAT)
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of each document, and the text that they decode to."""
+    encoded = bpe.encode_texts(docs, queries.tokenizer_path())
+    return bpe.decode_tokens(encoded.drop("text"), queries.tokenizer_path())
+
+
 STAGES = [
     ("quality rules", keep_good_texts),
+    ("near-duplicate documents", keep_one_of_similar),
+    ("repeated passages", cut_repeats),
     ("source mixing", mix_sources),
+    ("token encoding", encode),
 ]
 
 

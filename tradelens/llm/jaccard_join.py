@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.word_hashes import TextSlice, mixed, text_slices
+from tradelens.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 #: Texts are linked when 100 * shared >= SIMILAR * all of their shingles.
@@ -169,6 +170,7 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFram
                 [rows.column("doc_id").take(pa.array(of)), pa.array(signature),
                  pa.array(name, pa.int32())], names=["doc_id", "signature", "dealing"])
 
+    checkpoint_dir(documents.sparkSession)
     measured = _map_sets(texts, f"doc_id {key}, n_shingles long, set_a long, set_b long", words,
                          measure).checkpoint()
     usable = measured.where("n_shingles > 0 and doc_id is not null")

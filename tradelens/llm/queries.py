@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tradelens.llm import (
     bpe,
     chat_format,
+    html_extraction,
     jaccard_join,
     quality_rules,
     sharding,
@@ -50,6 +51,13 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages that earlier ones hold."""
     texts = read_table(spark, root, "documents").select("doc_id", "text")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.session import checkpoint_dir
+
 #: Hash seeds tried for each source; the one that meets the target best is used.
 SEEDS = 16
 
@@ -74,6 +76,7 @@ def mix_counts(documents: DataFrame, weights: Sequence[float], total_share: floa
     empty table gives an empty result.
     """
     sized = documents.select(F.col(key), F.col("source"), word_count(F.col("text")).alias("size"))
+    checkpoint_dir(documents.sparkSession)
     sized = sized.checkpoint()  # three narrow columns; the texts are read once
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total_share, max_repeat)
