@@ -21,6 +21,8 @@ from tradelens.llm.word_hashes import TextSlice, record_batches, repeated_in_tex
 BUCKETS = 1 << 16
 #: Mean log ratio per n-gram from which a document is kept.
 THRESHOLD = -0.1
+#: N-grams added to the counts of each bucket.
+DOUBT = 10.0
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -70,18 +72,18 @@ def ngram_counts(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKET
 
 
 def log_ratios(counts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """Log of trusted over overall probability of each bucket, smoothed by one n-gram.
+    """Log of trusted over overall probability of each bucket.
 
-    The collected table has at most ``buckets`` rows. Without a trusted text every ratio is 0.
+    Trusted texts' count of a bucket is held against what they would have if they read like all
+    texts. ``DOUBT`` n-grams are added to both, so that rare words, which trusted texts may lack by
+    chance, say little. The collected table has at most ``buckets`` rows. Without a trusted text
+    every ratio is 0.
     """
     good, total = np.zeros(buckets), np.zeros(buckets)
     for row in counts.collect():
         good[row.bucket], total[row.bucket] = row.trusted, row.total
-    if not good.any():
-        return np.zeros(buckets)
-    # Where trusted texts hold no n-gram of a bucket, one n-gram spread as all texts are counts.
-    overall = (total + 1) / (total.sum() + buckets)
-    return np.log((good + buckets * overall) / (good.sum() + buckets) / overall)
+    expected = total / max(total.sum(), 1) * good.sum()
+    return np.log((good + DOUBT) / (expected + DOUBT))
 
 
 def score_documents(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
