@@ -4,9 +4,9 @@ Vectors are dealt into blocks, and each block becomes an M-tree: pages of entrie
 hold a centre, a covering radius and the distance to the centre of the page above. For a
 query ``q`` and a vector ``x`` within ``r`` of a centre ``c``, the triangle inequality gives
 ``q.x <= q.c + |q| r``. The search opens the page with the highest bound first and stops when
-no page can beat the results at hand; distances to the page above rule out entries before
-their own products are computed. Each block of queries visits each tree, and Spark merges
-the best of every tree, so the result is exact.
+no page can beat the results at hand; distances to the page above rule out pages before their own
+products are computed. Each block of queries visits each tree, and Spark merges the best
+of every tree, so the result is exact.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ QUERY_BLOCK = 512
 #: Allowance for rounding in bounds, relative to the lengths involved.
 _SLACK = 1e-9
 _LONG = (1 << 63) - 1
+_NONE = -(1 << 63)
 
 
 def _build(vectors: np.ndarray, rows: np.ndarray, above: np.ndarray | None) -> dict:
@@ -37,7 +38,7 @@ def _build(vectors: np.ndarray, rows: np.ndarray, above: np.ndarray | None) -> d
     page = {"centre": centre, "radius": float(away.max()),
             "up": 0.0 if above is None else float(np.linalg.norm(centre - above))}
     if len(rows) <= PAGE_VECTORS:
-        return page | {"rows": rows, "away": away}
+        return page | {"rows": rows}
     # Evenly spaced rows by distance from the centre seed the pages below.
     seeds = points[np.argsort(away, kind="stable")[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
     near = (((seeds ** 2).sum(axis=1)) - 2 * points @ seeds.T).argmin(axis=1)
@@ -47,53 +48,55 @@ def _build(vectors: np.ndarray, rows: np.ndarray, above: np.ndarray | None) -> d
                              for k in range(FANOUT) if (near == k).any()]}
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Inner products of integers held as doubles; beyond 64 bits they stay at the limit."""
-    if not len(vectors) or float(np.abs(vectors).max()) * float(np.abs(query).sum()) < 2 ** 53:
-        return (vectors @ query).astype(np.int64)
-    q = [int(x) for x in query]
-    return np.array([max(-_LONG, min(_LONG, sum(int(a) * b for a, b in zip(v, q, strict=True))))
-                     for v in vectors], dtype=np.int64)
+    if float(np.abs(vectors).max()) * float(np.abs(queries).sum(axis=1).max()) < 2 ** 53:
+        return (queries @ vectors.T).astype(np.int64)
+    left, right = ([[int(x) for x in row] for row in side] for side in (queries, vectors))
+    return np.array([[max(-_LONG, min(_LONG, sum(x * y for x, y in zip(a, b, strict=True))))
+                      for b in right] for a in left], dtype=np.int64)
 
 
-def search_tree(tree: dict, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best (score, vec_id) of one tree, leaving out rows with the query's id."""
-    vectors, ids = tree["vectors"], tree["ids"]
-    length = float(np.linalg.norm(query))
-    best: list[tuple[int, int]] = []  # the worst first; ids negated, as smaller ones win ties
-    slack = _SLACK * length * (tree["longest"] + 1) + _SLACK
-
-    def bound(page: dict, product: float) -> float:
-        return product + length * page["radius"] + slack
+def search_tree(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of the ``k`` best vectors of one tree for each query, best first.
 
+    Rows with a query's own id are left out; places that stay free have the score _NONE. Queries
+    share a page's visit, but each takes part only while the page can still improve its results.
+    """
+    scores = np.full((len(queries), k), _NONE)
+    ids = np.full((len(queries), k), _LONG)
+    lengths = np.linalg.norm(queries, axis=1)
+    slack = _SLACK * lengths * (tree["longest"] + 1) + _SLACK
+    everyone = np.arange(len(queries))
     top = tree["root"]
-    product = float(top["centre"] @ query)
-    queue, number = [(-bound(top, product), 0, product, top)], 0
+    products = queries @ top["centre"]
+    queue, number = [(0.0, 0, everyone, products, products + lengths * top["radius"] + slack, top)], 0
     while queue:
-        most, _, product, page = heapq.heappop(queue)
-        if len(best) == k and -most < best[0][0]:
-            break
+        _, _, who, products, bound, page = heapq.heappop(queue)
+        able = bound >= scores[who, -1]
+        who, products = who[able], products[able]
+        if not len(who):
+            continue
         if "rows" in page:
-            rows = page["rows"]
-            if len(best) == k:
-                rows = rows[product + length * page["away"] + slack >= best[0][0]]
-            scores = _products(vectors[rows], query)
-            if len(best) == k:
-                rows, scores = rows[scores >= best[0][0]], scores[scores >= best[0][0]]
-            for score, row in zip(scores.tolist(), ids[rows].tolist(), strict=True):
-                if row != query_id:
-                    if len(best) < k:
-                        heapq.heappush(best, (score, -row))
-                    elif (score, -row) > best[0]:
-                        heapq.heapreplace(best, (score, -row))
+            found = _products(queries[who], tree["vectors"][page["rows"]])
+            names = np.broadcast_to(tree["ids"][page["rows"]], found.shape)
+            own = names == query_ids[who, None]
+            all_scores = np.concatenate([scores[who], np.where(own, _NONE, found)], axis=1)
+            all_ids = np.concatenate([ids[who], np.where(own, _LONG, names)], axis=1)
+            best = np.lexsort((all_ids, ~all_scores), axis=1)[:, :k]
+            scores[who] = np.take_along_axis(all_scores, best, axis=1)
+            ids[who] = np.take_along_axis(all_ids, best, axis=1)
             continue
         for below in page["pages"]:
-            if len(best) == k and product + length * (below["up"] + below["radius"]) + slack < best[0][0]:
-                continue
-            number += 1
-            inner = float(below["centre"] @ query)
-            heapq.heappush(queue, (-bound(below, inner), number, inner, below))
-    return [(score, -row) for score, row in sorted(best, reverse=True)]
+            # Known distances first: many products with a page's centre needn't be computed.
+            near = products + lengths[who] * (below["up"] + below["radius"]) + slack[who] >= scores[who, -1]
+            if near.any():
+                some, number = who[near], number + 1
+                inner = queries[some] @ below["centre"]
+                most = inner + lengths[some] * below["radius"] + slack[some]
+                heapq.heappush(queue, (-float(most.max()), number, some, inner, most, below))
+    return scores, ids
 
 
 def _packed(frame: DataFrame, size: int, tree: bool) -> DataFrame:
@@ -160,11 +163,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, scale: float =
         for batch in batches:
             for packed_tree, packed_queries in zip(batch.column(0), batch.column(1), strict=True):
                 tree, asked = (pickle.loads(x.as_py()) for x in (packed_tree, packed_queries))
-                found = [(int(i), vec, score) for i, q in zip(asked["ids"], asked["vectors"], strict=True)
-                         for score, vec in search_tree(tree, int(i), q, k)]
+                scores, ids = search_tree(tree, asked["ids"], asked["vectors"], k)
+                full = scores != _NONE
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[n] for f in found], pa.int64()) for n in range(3)],
-                    names=["query_id", "vec_id", "score"])
+                    [pa.array(np.repeat(asked["ids"], full.sum(axis=1)), pa.int64()),
+                     pa.array(ids[full]), pa.array(scores[full])], names=["query_id", "vec_id", "score"])
 
     found = (trees.join(blocks, ["part", "dims"]).select("tree", "queries")
              .mapInArrow(search, "query_id long, vec_id long, score long"))
