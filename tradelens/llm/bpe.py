@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 #: Distinct words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Bytes of text after which a worker hands on what it has encoded.
 OUTPUT_BYTES = 2_000_000
 _NEVER = 1 << 30
@@ -49,11 +49,11 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.longest = max(map(len, self.ids))
         split = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(split).findall
         self.specials = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")" if self.special else "(?!)").split
+        self.special_pieces = {" " + t: array("I", [i]).tobytes() for t, i in self.special.items()}
         self.symbols = dict(enumerate(_byte_symbols()))
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -62,8 +62,19 @@ class Vocabulary:
             both = self.ids[left], self.ids[right]
             self.rank[both] = rank
             self.parts.setdefault(self.ids[left + right], (*both, rank))
+        # Symbols of each token without the suffix, and the most of any token with the same ending.
+        self.sizes = {i: len(t.removesuffix(self.suffix)) for t, i in self.ids.items()}
         self._fit: dict[tuple[int, int], bool] = {}
-        self._whole: dict[int, bool] = {}
+        # Tokens that merging their own symbols doesn't give never stand in a text.
+        whole = {i for i in self.ids.values() if i not in self.parts}
+        for token, (a, b, _) in sorted(self.parts.items(), key=lambda part: part[1][2]):
+            if a in whole and b in whole and self._meeting(a, b) == (a, b):
+                whole.add(token)
+        self.ids = {t: i for t, i in self.ids.items() if i in whole}
+        self.reach: dict[str, int] = {}
+        for token, i in self.ids.items():
+            ending = token[max(self.sizes[i] - 2, 0):]
+            self.reach[ending] = max(self.reach.get(ending, 0), self.sizes[i])
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at a token's left (0) or right (1) edge while it is being merged.
@@ -104,50 +115,49 @@ class Vocabulary:
             known = self._fit[a, b] = self._meeting(a, b) is None
         return known
 
-    def is_whole(self, token: int) -> bool:
-        """Whether merging a token's own symbols gives that token."""
-        known = self._whole.get(token)
-        if known is None:
-            known = True
-            if token in self.parts:
-                a, b, _ = self.parts[token]
-                known = self.is_whole(a) and self.is_whole(b) and self._meeting(a, b) == (a, b)
-            self._whole[token] = known
-        return known
-
-    def _last_token(self, text: str, suffix: str, last: list[int]) -> int:
-        """The last token of a prefix, given the last tokens of all shorter ones; -1 if none."""
-        end, ids = len(text), self.ids
-        for start in range(max(0, end - self.longest), end):
-            token = ids.get(text[start:] + suffix)
-            if (token is not None and self.is_whole(token)
-                    and (start == 0 or last[start] >= 0 and self.fits(last[start], token))):
-                return token
-        return -1
-
-    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[int]]:
-        """Tokens of each distinct piece, given in byte symbols."""
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of each distinct piece, given in byte symbols, as 32-bit integers."""
+        ids, fits, fit = self.ids.get, self.fits, self._fit.get
+        sizes, reach, suffix = self.sizes, self.reach.get, self.suffix
         found, last, before = {}, [-1], ""
         for piece in sorted(set(pieces)):
-            shared = len(os.path.commonprefix((before, piece)))
-            del last[min(shared, len(last) - 1) + 1:]
-            for end in range(len(last), len(piece)):
-                last.append(self._last_token(piece[:end], "", last))
-            tokens, end = [self._last_token(piece, self.suffix, last)], len(piece)
-            end -= len(self.tokens[tokens[0]]) - len(self.suffix)
+            size = len(piece)
+            shared = 0
+            for x, y in zip(before, piece, strict=False):
+                if x != y:
+                    break
+                shared += 1
+            del last[shared + 1:]
+            for end in range(len(last), size + 1):
+                # The word's last step is its own: there the suffix belongs to the last symbol.
+                text = piece[:end] if end < size else piece + suffix
+                for start in range(max(0, end - reach(text[max(end - 2, 0):], 1)), end):
+                    token = ids(text[start:])
+                    if token is not None:
+                        if start == 0:
+                            break
+                        pair = last[start], token
+                        fine = fit(pair)
+                        if fits(*pair) if fine is None else fine:
+                            break
+                else:
+                    raise ValueError(f"the vocabulary has no token for the end of {text!r}")
+                last.append(token)
+            tokens, end = [], size
             while end:
                 tokens.append(last[end])
-                end -= len(self.tokens[last[end]])
-            found[piece] = tokens[::-1]
+                end -= sizes[last[end]]
+            last.pop()
+            found[piece] = array("I", tokens[::-1]).tobytes()
             before = piece[:-1]
         return found
 
-    def split_word(self, word: str) -> list[str | int]:
-        """Pieces in byte symbols and special tokens of one white-space-free stretch."""
-        out: list[str | int] = []
+    def split_word(self, word: str) -> list[str]:
+        """Pieces of one white-space-free stretch, in byte symbols; special tokens begin with a space."""
+        out: list[str] = []
         for part in self.specials(word) if "<" in word else (word,):
             if part in self.special:
-                out.append(self.special[part])
+                out.append(" " + part)
                 continue
             # Lower case of single characters: a sigma at a word's end is one like any other.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
@@ -162,6 +172,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[bytes, bytes] = {}
+        self.pieces = dict(vocabulary.special_pieces)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -169,13 +180,16 @@ class Encoder:
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
+            self.pieces = dict(self.vocabulary.special_pieces)
             new = set().union(*words)
-        split = {word: self.vocabulary.split_word(word.decode()) for word in new}
-        tokens = self.vocabulary.encode_pieces(
-            p for pieces in split.values() for p in pieces if isinstance(p, str))
+        # Words of the letters A to Z, in either case, are a piece each.
+        split = {word: [word.lower().decode()] if word.isalpha()
+                 else self.vocabulary.split_word(word.decode()) for word in new}
+        self.pieces |= self.vocabulary.encode_pieces(
+            {p for pieces in split.values() for p in pieces}.difference(self.pieces))
+        tokens = self.pieces.__getitem__
         for word, pieces in split.items():
-            ids = [i for p in pieces for i in (tokens[p] if isinstance(p, str) else (p,))]
-            self.known[word] = np.array(ids, "<u4").tobytes()
+            self.known[word] = tokens(pieces[0]) if len(pieces) == 1 else b"".join(map(tokens, pieces))
         known = self.known.__getitem__
         return [b"".join(map(known, text)) for text in words]
 
