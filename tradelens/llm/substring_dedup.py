@@ -57,10 +57,15 @@ def _runs(texts: TextSlice, window: int) -> dict[str, np.ndarray]:
             "run": texts.spans(first, first + counts + window - 1).view(np.int64), "windows": counts}
 
 
-def _map_texts(table: DataFrame, schema: str, make) -> DataFrame:
-    """Rows that ``make`` gets from a run of rows and their hashed texts."""
+def _map_texts(table: DataFrame, schema: str | T.StructType, make, having: str | None = None) -> DataFrame:
+    """Rows that ``make`` gets from a run of rows and their hashed texts.
+
+    ``having`` names a column that must not be null.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if having:
+                batch = batch.filter(batch.column(having).is_valid())
             for rows, texts in text_slices(batch):
                 yield make(rows, texts)
 
@@ -114,8 +119,9 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
              pa.array(first - words.offsets[text], pa.int32())],
             names=["doc_id", "anchor", "window", "first"])
 
-    edges = _map_texts(texts.join(open_runs, F.col("doc_id") == F.col("_of")).drop("_of"),
-                       f"doc_id {key}, anchor long, window long, first int", find_windows)
+    # An outer join of whole rows: whoever joins the documents by doc_id next reuses its shuffle.
+    edges = _map_texts(documents.join(open_runs, F.col("doc_id") == F.col("_of"), "left"),
+                       f"doc_id {key}, anchor long, window long, first int", find_windows, having="anchors")
     earliest = edges.groupBy("anchor", "window").agg(F.min("doc_id").alias("earliest"))
     single = (edges.join(earliest, ["anchor", "window"]).where(F.col("earliest") < F.col("doc_id"))
               .select("doc_id", "first", F.lit(1).alias("windows")))
@@ -135,7 +141,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     columns of the added names are replaced.
     """
     kept = documents.drop("n_words", "n_removed", "_spans")
-    spans = repeated_windows(documents, window).select(
+    spans = repeated_windows(kept, window).select(
         F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
     joined = kept.join(spans, F.col("doc_id") == F.col("_of"), "left").drop("_of")
     names = kept.columns

@@ -64,29 +64,6 @@ def _texts_with(parts: list, kind: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([v for v, _ in found]), np.concatenate([n for _, n in found])
 
 
-def _first_copies(texts: pa.RecordBatch) -> np.ndarray:
-    """Whether each text shares none of eight sampled phrases with a text before it.
-
-    Copies would make the words of one text look like evidence.
-    """
-    samples = []
-    for rows, words in text_slices(texts, lower=True):
-        at, phrases = words.windows(5)
-        text, least = words.text_of_word[at], np.zeros((len(rows), 8), np.uint64)
-        begins = np.flatnonzero(np.diff(text, prepend=-1))
-        for seed in range(8 if len(at) else 0):
-            least[text[begins], seed] = np.minimum.reduceat(mixed(phrases + np.uint64(seed)), begins)
-        samples.append(least)
-    least = np.concatenate(samples)
-    fresh = np.ones(len(least), bool)
-    for column in least.T:
-        _, first = np.unique(column, return_index=True)
-        copied = column != 0
-        copied[first] = False
-        fresh &= ~copied
-    return fresh
-
-
 class Evidence:
     """How strongly each known feature speaks for a toxic text; 0 for all others.
 
@@ -99,7 +76,7 @@ class Evidence:
         scale = (toxic.sum() + 1.0) / (other.sum() + 1.0)
         strength = np.log((toxic + DOUBT) / (other * scale + DOUBT))
         order = np.argsort(np.abs(strength), kind="stable")
-        bucket = (features[order] % np.uint64(BUCKETS)).astype(np.int64)
+        bucket = (features[order].astype(np.uint64) % np.uint64(BUCKETS)).astype(np.int64)
         self.known, self.strength = np.zeros(BUCKETS, np.uint64), np.zeros(BUCKETS, np.float32)
         self.known[bucket], self.strength[bucket] = features[order], strength[order]
 
@@ -239,6 +216,10 @@ def train_model(texts: pa.RecordBatch, toxic: np.ndarray, steps: int = 250) -> t
     which nothing looks suspicious is left out, as all its windows may be clean.
     """
     toxic = toxic.astype(bool)
+    network = Network.fresh(len(PREFIXES) + 2)
+    if toxic.all() or not toxic.any():
+        network.weights["out_bias"] -= 3
+        return Evidence(*np.zeros((3, 0), np.int64)), network
     parts, lo = [], 0
     for rows, words in text_slices(texts, lower=True):
         parts.append((words, toxic[lo:lo + len(rows)], _features(words)))
@@ -251,11 +232,6 @@ def train_model(texts: pa.RecordBatch, toxic: np.ndarray, steps: int = 250) -> t
     evidence = Evidence(known, held[1], held[0])
     unseen = {1: Evidence(known, held[1] - 1, held[0]), 0: Evidence(known, held[1], held[0] - 1)}
 
-    network = Network.fresh(len(PREFIXES) + 2)
-    if toxic.all() or not toxic.any():
-        network.weights["out_bias"] -= 3
-        return evidence, network
-
     # Each word enters with the evidence that its own text's label has no part in.
     shown = []
     for words, label, features in parts:

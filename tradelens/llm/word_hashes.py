@@ -143,7 +143,7 @@ class TextSlice:
         after = np.flatnonzero(self.data == 10) + 1
         starts = np.union1d(self.bounds[:-1], after)
         starts = starts[starts < len(self.data)]
-        ends = np.append(starts[1:], len(self.data))
+        ends = np.append(starts, len(self.data))[1:]
         ends = ends - ((self.data[ends - 1] == 10) & (ends > starts))
         full = np.searchsorted(self.starts, starts) < np.searchsorted(self.starts, ends)
         text = np.searchsorted(self.bounds, starts, "right") - 1
