@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 #: Distinct words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Bytes of text after which a worker hands on what it has encoded.
 OUTPUT_BYTES = 2_000_000
 _NEVER = 1 << 30
@@ -174,13 +174,17 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
         self.pieces = dict(vocabulary.special_pieces)
 
+    def forget(self) -> None:
+        """Free what is remembered of words."""
+        self.known.clear()
+        self.pieces = dict(self.vocabulary.special_pieces)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         words = [text.split() for text in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.pieces = dict(self.vocabulary.special_pieces)
+            self.forget()
             new = set().union(*words)
         # Words of the letters A to Z, in either case, are a piece each.
         split = {word: [word.lower().decode()] if word.isalpha()
@@ -230,6 +234,9 @@ def _replace_column(table: DataFrame, source: str, target: str, kind: T.DataType
                 yield pa.RecordBatch.from_arrays([*part.columns, make([v or b"" for v in values])],
                                                  names=[*part.schema.names, target])
                 lo = hi
+        # Idle workers stay alive beside those of the next job.
+        for encoder in _LOADED.values():
+            encoder.forget()
 
     return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(target, kind)]))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed together; a longer text is hashed alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
