@@ -29,24 +29,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
         assert unused not in read_schema
 
 
-def test_bucketed_scan_partitions_its_windows(spark, small_dir):
+def test_ordered_scan_has_no_window_over_everything(spark, small_dir):
     norm = normalize.valid_trades(spark.read.parquet(f"{small_dir}/trade_log.parquet"))
-    plan = _plan(ordered.equity_curve(norm, buckets=4))
-    assert "hashpartitioning(_b" in plan
-    assert "rangepartitioning" not in plan.lower()
-
-
-def test_bucket_search_matches_boundaries(spark):
-    # Made-up keys with ties and nulls; the bucket of a key is the number of
-    # boundaries at or below it.
-    rows = [(i % 7, None if i % 11 == 0 else i % 13) for i in range(300)]
-    df = spark.createDataFrame(rows, "g long, k long")
-    bounds = ordered.bucket_boundaries(df, ["g", "k"], 9)
-    got = ordered.assign_buckets(df, ["g", "k"], bounds).collect()
-    for r in got:
-        key = [0, r["g"], 1 if r["k"] is None else 0, r["k"] if r["k"] is not None else 0]
-        assert r["_b"] == sum(1 for b in bounds if _filled(b) <= key)
-
-
-def _filled(b):
-    return [0 if v is None else v for v in b]
+    plan = _plan(ordered.equity_curve(norm))
+    assert "_slot" in plan.split("hashpartitioning(")[1].split(")")[0]
+    # Only the table of days, a row each, is carried in a single task.
+    assert plan.count("SinglePartition") <= 1

@@ -49,16 +49,11 @@ def test_bracketed_percentiles_equal_exact(spark, seed):
     df = spark.createDataFrame([(v, "a" if i % 2 else "b") for i, v in enumerate(values)],
                                "v double, g string").repartition(5)
     probs = [0.0, 0.01, 0.05, 0.5, 0.95, 1.0]
-    exact = quantiles.exact_percentiles(df, "v", probs, exact_buffer_splits=10 ** 9)
-    bracket = quantiles.exact_percentiles(df, "v", probs, exact_buffer_splits=0,
-                                          accuracy=200)
-    a = {r["p"]: r["q"] for r in exact.collect()}
+    bracket = quantiles.exact_percentiles(df, "v", probs, accuracy=200)
     b = {r["p"]: r["q"] for r in bracket.collect()}
     for p in probs:
         assert b[p] == pytest.approx(np.percentile(values, p * 100))
-        assert a[p] == pytest.approx(b[p])
-    grouped = quantiles.exact_percentiles(df, "v", [0.05, 0.5], by=("g",),
-                                          exact_buffer_splits=0, accuracy=100)
+    grouped = quantiles.exact_percentiles(df, "v", [0.05, 0.5], by=("g",), accuracy=100)
     for r in grouped.collect():
         vals = [v for i, v in enumerate(values) if ("a" if i % 2 else "b") == r["g"]]
         assert r["q"] == pytest.approx(np.percentile(vals, r["p"] * 100))
@@ -139,7 +134,7 @@ def test_narrowing_brackets_stay_exact(spark):
     values = [rnd.uniform(-1e4, 1e4) for _ in range(6000)] + [3.0] * 3000
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
     probs = [0.01, 0.05, 0.4, 0.5, 0.99]
-    got = quantiles.exact_percentiles(df, "v", probs, exact_buffer_splits=0, accuracy=1000,
+    got = quantiles.exact_percentiles(df, "v", probs, accuracy=1000,
                                       max_bracket_rows=50)
     for r in got.collect():
         assert r["q"] == pytest.approx(np.percentile(values, r["p"] * 100))

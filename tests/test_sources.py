@@ -33,7 +33,7 @@ def test_whole_second_and_decimal_sinks(spark, scratch):
              whole_seconds=True)
     back = spark.read.option("header", True).csv(path).first()
     assert back["ExitDateTime"] == "2024-03-05 10:00:00"
-    assert back["NetPnL_USD"] == "-7.0"
+    assert back["NetPnL_USD"] == "-7.00"
 
 
 def test_coerce_types_lenient_and_strict(spark):

@@ -46,9 +46,12 @@ def test_bar_merge_is_order_free(spark):
     assert rows == {"EUR/USD": 1.1, "eur/usd": 1.0}
 
 
-def test_bucketed_price_series_equals_single_window(spark, odd_dir):
+def test_price_series_equals_sorted_bars(spark, odd_dir):
     bars = spark.read.parquet(f"{odd_dir}/price_bars.parquet")
-    a = {(r[0], r[1]): r[3] for r in market.price_series(bars, buckets=1).collect()}
-    b = {(r[0], r[1]): r[3] for r in market.price_series(bars, buckets=7).collect()}
-    assert a == b
-    assert min(a.values()) == 1
+    series = market.price_series(bars).collect()
+    times = {}
+    for r in series:
+        times.setdefault(r["PairName"], []).append((r["DateTime"], r["SeriesIndex"]))
+    assert len(series) > 100
+    for found in times.values():
+        assert [i for _, i in sorted(found)] == list(range(1, len(found) + 1))

@@ -2,9 +2,7 @@
 
 The feed delivers bars more than once (resends and later corrections), so
 the current view keeps, per (PairName, DateTime), the delivery with the
-latest ReceivedAt. That is one hash aggregate with ``max_by``: each key holds
-a handful of deliveries, and map-side partial aggregation combines them
-before the shuffle.
+latest ReceivedAt: one shuffle by key and one sort.
 """
 
 from __future__ import annotations
@@ -27,7 +25,8 @@ def latest_by_key(df: DataFrame, key, order_col: str) -> DataFrame:
     key = list(key)
     rest = [c for c in df.columns if c not in key]
     winner = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order_col))
-    return df.groupBy(*key).agg(winner.alias("_w")).select(
+    # Dealt out by key first, the rows are sorted once, not before and after a shuffle.
+    return df.repartition(*key).groupBy(*key).agg(winner.alias("_w")).select(
         *key, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
@@ -45,15 +44,15 @@ def merge_bars(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current_bars(current.unionByName(batch.select(*current.columns)))
 
 
-def price_series(bars: DataFrame, buckets: int | None = None) -> DataFrame:
+def price_series(bars: DataFrame) -> DataFrame:
     """Close series of each pair in time order, with a 1-based SeriesIndex.
 
-    Numbering per pair uses the bucketed prefix scan, so one busy pair does
+    Numbering per pair uses the prefix scan over slots, so one busy pair does
     not become a single-task window.
     """
     cur = current_bars(bars).filter(~is_missing_number(F.col("Close")))
     cur = cur.select("PairName", "DateTime", "Close")
-    seq = prefix_scan(cur, "Close", ["DateTime"], ("PairName",), buckets)
+    seq = prefix_scan(cur, "Close", ["DateTime"], ("PairName",))
     return seq.select("PairName", "DateTime", "Close", F.col("_seq").alias("SeriesIndex"))
 
 

@@ -1,49 +1,27 @@
 """Order-dependent scans: trade numbering, equity curves and drawdowns.
 
-A running sum over all trades in exit order is a prefix scan. Spark runs an
-unpartitioned window in a single task, which does not survive a large trade
-log, so the scan is split:
-
-1. bucket boundaries on the full composite key (group keys, then order keys)
-   are chosen from a bounded sample, collected once; each row's bucket is a
-   binary search over those literal boundaries, so the bucket is a fixed
-   function of the row and every branch of the plan (and every retried task)
-   computes the same one. A hot account or a busy second is split like any
-   other stretch of the order, since the boundaries cover the whole key;
-2. within each (bucket, group) a window gives the row number, the running
-   sum ``s`` and the running maximum ``m`` of ``s`` (one shuffle);
-3. each (bucket, group) is reduced to its row count, total and highest
-   ``s``; a window over that small table, per group in bucket order, gives
-   the rows, money and peak carried in from earlier buckets;
-4. the carried values are joined back: equity = offset + s, peak =
-   max(0, carried peak, offset + m), drawdown = equity - peak.
-
-An input of a single split skips the split and uses one window per group
-directly.
+A running sum over all trades in exit order is a prefix scan. One window over
+everything would run in a single task, so the order is cut into fixed slots:
+the minute of the exit, or a block of trade ids where there is no exit. A
+trade's slot depends only on the trade, whatever the size of the table.
+
+1. within each (group, slot) a window gives the row number, the running sum
+   and the running maximum of that sum (one shuffle);
+2. each slot is reduced to its row count, total and extremes; windows carry
+   these over the slots of a day and then over the days;
+3. the carried values are joined back to the trades. Drawdowns alone don't
+   need that: they follow from the slots' extremes.
 """
 
 from __future__ import annotations
 
-import datetime
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradelens.functions.cleaning import whole_second
-from tradelens.operators.joins import join_small
-
-# Input splits (file splits of up to 128 MB) per range bucket. The scan
-# keeps only the order keys and the value, so a bucket of four splits sorts
-# a few hundred megabytes in one task.
-SPLITS_PER_BUCKET = 4
-MAX_BUCKETS = 20_000
-# Sample rows per bucket when choosing bucket boundaries, and a hard cap on
-# the sample collected to the driver.
-SAMPLE_PER_BUCKET = 64
-MAX_SAMPLE = 1_000_000
-SAMPLE_SEED = 20240101
+# Trade ids of a slot, and of a "day", for trades without an exit time.
+IDS_PER_SLOT = 1 << 10
+IDS_PER_DAY = 1 << 22
 
 
 def exit_second(col: Column) -> Column:
@@ -60,166 +38,93 @@ def with_exit_second(df: DataFrame) -> DataFrame:
     return df.withColumn("ExitSecond", exit_second(F.col("ExitDateTime")))
 
 
-def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
-    """Number of range buckets for a scan over ``df``.
+SLOT = ["_late", "_day", "_slot"]
 
-    Without an explicit count, the number follows the input partitions
-    (file splits), so it grows with the data without a job to count rows.
-    """
-    if buckets is None:
-        buckets = -(-df.rdd.getNumPartitions() // SPLITS_PER_BUCKET)
-    return min(MAX_BUCKETS, max(1, buckets))
-
-
-def _sort_components(df: DataFrame, keys: list[str]) -> tuple[list[Column], list]:
-    """Per key: a null flag (nulls last) and the value with nulls replaced."""
-    cols, kinds = [], []
-    for k in keys:
-        dtype = df.schema[k].dataType
-        if isinstance(dtype, T.StringType):
-            default, kind = F.lit(""), "string"
-        elif isinstance(dtype, T.TimestampNTZType):
-            default, kind = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "timestamp_ntz"
-        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-            default, kind = F.lit(0.0), "double"
-        else:
-            default, kind = F.lit(0).cast("long"), "bigint"
-        cols += [F.col(k).isNull().cast("int"), F.coalesce(F.col(k).cast(kind), default)]
-        kinds += ["int", kind]
-    return cols, kinds
-
-
-def _python_key(row, keys):
-    out = []
-    for k in keys:
-        v = row[k]
-        out += [1 if v is None else 0, v]
-    return out
-
-
-def _fill_defaults(key: list, kinds: list) -> list:
-    defaults = {"string": "", "timestamp_ntz": datetime.datetime(1970, 1, 1),
-                "double": 0.0, "bigint": 0, "int": 0}
-    return [defaults[kind] if v is None else v for v, kind in zip(key, kinds)]
-
-
-def _literal_array(values: list, kind: str) -> Column:
-    """One literal array, parsed once from text (folded before execution)."""
-    if kind == "timestamp_ntz":
-        text = json.dumps([v.strftime("%Y-%m-%d %H:%M:%S.%f") for v in values])
-        return F.from_json(F.lit(text), "array<timestamp_ntz>",
-                           {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
-
-def bucket_boundaries(df: DataFrame, keys: list[str], buckets: int,
-                      sample_per_bucket: int = SAMPLE_PER_BUCKET) -> list:
-    """Sorted, distinct composite keys splitting ``df`` into about ``buckets`` parts.
-
-    A Bernoulli sample of about ``sample_per_bucket`` rows per bucket (at
-    most ``MAX_SAMPLE`` rows) is collected once; boundaries are read at
-    evenly spaced positions of the sorted sample.
-    """
-    n = df.count()
-    if n == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, sample_per_bucket * buckets / n)
-    sample = (df.select(*keys).sample(fraction=fraction, seed=SAMPLE_SEED)
-              .orderBy(F.xxhash64(*keys)).limit(MAX_SAMPLE).collect())
-    ordered = sorted(_python_key(r, keys) for r in sample)
-    bounds = []
-    for i in range(1, buckets):
-        candidate = ordered[min(len(ordered) - 1, i * len(ordered) // buckets)] \
-            if ordered else None
-        if candidate is not None and (not bounds or candidate > bounds[-1]):
-            bounds.append(candidate)
-    return bounds
-
-
-def assign_buckets(df: DataFrame, keys: list[str], bounds: list, name: str = "_b"
-                   ) -> DataFrame:
-    """Add the number of boundaries at or below each row's composite key.
-
-    A binary search unrolled into one projection per halving step, over
-    literal arrays of the boundary components: O(log buckets) per row, all
-    built-in expressions.
+
+def _with_slots(df: DataFrame, order: list[str]) -> DataFrame:
+    """Add the slot of each row: a fixed function of its first order columns."""
+    time = F.col(order[0])
+    rank = F.coalesce(F.col(order[1]).cast("long"), F.lit((1 << 63) - 1)) if len(order) > 1 else F.lit(0)
+    return df.withColumns({
+        "_late": time.isNull(),
+        "_day": F.coalesce(F.datediff(time, F.lit("1970-01-01").cast("date")).cast("long"),
+                           F.floor(rank / IDS_PER_DAY)),
+        "_slot": F.coalesce((F.hour(time) * 60 + F.minute(time)).cast("long"),
+                            F.floor(rank / IDS_PER_SLOT))})
+
+
+def _scan_slots(df: DataFrame, value: str, order: list[str], pb: list[str]) -> DataFrame:
+    """Row number ``_rn``, running sum ``_s`` and its maximum ``_m`` within each slot."""
+    sort = [F.col(c).asc_nulls_last() for c in order]
+    slots = Window.partitionBy(*pb, *SLOT).orderBy(*sort)
+    frame = slots.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_with_slots(df, order)
+            .withColumns({"_rn": F.row_number().over(slots).cast("long"),
+                          "_s": F.sum(value).over(frame)})
+            .withColumn("_m", F.max("_s").over(frame)))
+
+
+def _carried(local: DataFrame, pb: list[str]) -> DataFrame:
+    """Per slot: rows ``_rows``, money ``_off`` and peak ``_pin`` of everything before it.
+
+    Also the slot's lowest running sum ``_low`` and largest fall ``_fall``.
     """
-    comps, kinds = _sort_components(df, keys)
-    m = len(bounds)
-    if m == 0:
-        return df.withColumn(name, F.lit(0))
-    step = 1 << (m.bit_length() - 1)
-    width = 2 * step
-    padded = [_fill_defaults(b, kinds) for b in bounds]
-    padded += [padded[-1]] * (width - m)
-    arrays = [_literal_array([b[j] for b in padded], kinds[j]) for j in range(len(kinds))]
-    tmp = [f"_bc{j}" for j in range(len(comps))]
-    out = df.withColumns({t: c for t, c in zip(tmp, comps)}).withColumn(name, F.lit(0))
-    while step >= 1:
-        probe = F.col(name) + F.lit(step)
-        bound = [F.element_at(a, probe) for a in arrays]
-        row = [F.col(t) for t in tmp]
-        at_or_below = bound[-1] <= row[-1]
-        for b, r in zip(reversed(bound[:-1]), reversed(row[:-1])):
-            at_or_below = (b < r) | ((b == r) & at_or_below)
-        out = out.withColumn(name, F.when((probe <= F.lit(m)) & at_or_below, probe)
-                             .otherwise(F.col(name)))
-        step //= 2
-    return out.drop(*tmp)
+    slots = local.groupBy(*pb, *SLOT).agg(
+        F.count(F.lit(1)).alias("_c"), F.coalesce(F.max_by("_s", "_rn"), F.lit(0.0)).alias("_t"),
+        F.max("_s").alias("_high"), F.min("_s").alias("_low"), F.max(F.col("_m") - F.col("_s")).alias("_fall"))
+
+    def before(keys: list[str], by: list[str]):
+        return (Window.partitionBy(*keys).orderBy(*by)
+                .rowsBetween(Window.unboundedPreceding, -1))
+
+    def carry(table: DataFrame, window, prefix: str) -> DataFrame:
+        return table.withColumns({
+            f"{prefix}rows": F.coalesce(F.sum("_c").over(window), F.lit(0)).cast("long"),
+            f"{prefix}off": F.coalesce(F.sum("_t").over(window), F.lit(0.0)),
+        }).withColumn(f"{prefix}pin", F.max(F.col(f"{prefix}off") + F.col("_high")).over(window))
+
+    within = carry(slots, before([*pb, "_late", "_day"], ["_slot"]), "_s_")
+    days = within.groupBy(*pb, "_late", "_day").agg(
+        F.sum("_c").alias("_c"), F.sum("_t").alias("_t"),
+        F.max(F.col("_s_off") + F.col("_high")).alias("_high"))
+    days = carry(days, before(pb, ["_late", "_day"]), "_d_").drop("_c", "_t", "_high")
+    return within.join(days, [*pb, "_late", "_day"]).select(
+        *pb, *SLOT, "_low", "_fall", (F.col("_d_rows") + F.col("_s_rows")).alias("_rows"),
+        (F.col("_d_off") + F.col("_s_off")).alias("_off"),
+        F.greatest(F.lit(0.0), F.col("_d_pin"), F.col("_d_off") + F.col("_s_pin")).alias("_pin"))
 
 
 def prefix_scan(df: DataFrame, value: str, order: list[str],
-                partition_by: tuple = (), buckets: int | None = None) -> DataFrame:
+                partition_by: tuple = ()) -> DataFrame:
     """Running row number, sum and peak of ``value`` per group.
 
-    ``order`` names the order columns, ascending with nulls last. Adds
-    ``_seq`` (1-based position within the group), ``_cum`` (running sum) and
-    ``_peak`` (largest of 0 and every running sum so far). ``buckets`` fixes
-    the number of buckets (see ``bucket_count``).
+    ``order`` names the order columns, ascending with nulls last: a naive
+    time first, then a number. Adds ``_seq`` (1-based position within the
+    group), ``_cum`` (running sum) and ``_peak`` (largest of 0 and every
+    running sum so far).
     """
     pb = list(partition_by)
-    v = F.col(value)
-    sort = [F.col(c).asc_nulls_last() for c in order]
-    buckets = bucket_count(df, buckets)
-    bounds = bucket_boundaries(df, pb + list(order), buckets) if buckets > 1 else []
-    if not bounds:
-        frame = (Window.partitionBy(*pb).orderBy(*sort)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        numbering = Window.partitionBy(*pb).orderBy(*sort)
-        out = df.withColumns({"_seq": F.row_number().over(numbering).cast("long"),
-                              "_cum": F.sum(v).over(frame)})
-        return out.withColumn("_peak", F.greatest(F.lit(0.0), F.max("_cum").over(frame)))
-
-    bucketed = assign_buckets(df, pb + list(order), bounds)
-    local_frame = (Window.partitionBy("_b", *pb).orderBy(*sort)
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = bucketed.withColumns({
-        "_rn": F.row_number().over(Window.partitionBy("_b", *pb).orderBy(*sort)).cast("long"),
-        "_s": F.sum(v).over(local_frame),
-    }).withColumn("_m", F.max("_s").over(local_frame))
-
-    totals = local.groupBy("_b", *pb).agg(
-        F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_t"), F.max("_s").alias("_M"))
-    before = (Window.partitionBy(*pb).orderBy("_b")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = totals.withColumns({
-        "_rowoff": F.coalesce(F.sum("_c").over(before), F.lit(0)).cast("long"),
-        "_off": F.coalesce(F.sum("_t").over(before), F.lit(0.0)),
-    }).withColumn("_pin", F.greatest(
-        F.lit(0.0), F.coalesce(F.max(F.col("_off") + F.col("_M")).over(before), F.lit(0.0))))
-    carried = carried.select("_b", *pb, "_rowoff", "_off", "_pin")
-
-    joined = join_small(local, carried, ["_b", *pb],
-                        max_rows=len(bounds) + 1 if not pb else None)
+    local = _scan_slots(df, value, order, pb)
+    joined = local.join(_carried(local, pb).drop("_low", "_fall"), [*pb, *SLOT])
     return joined.withColumns({
-        "_seq": F.col("_rowoff") + F.col("_rn"),
+        "_seq": F.col("_rows") + F.col("_rn"),
         "_cum": F.col("_off") + F.col("_s"),
         "_peak": F.greatest(F.col("_pin"), F.col("_off") + F.col("_m"), F.lit(0.0)),
-    }).drop("_b", "_rn", "_s", "_m", "_rowoff", "_off", "_pin")
+    }).drop(*SLOT, "_rn", "_s", "_m", "_rows", "_off", "_pin")
+
+
+def deepest_fall(df: DataFrame, value: str, order: list[str], partition_by: tuple = ()) -> DataFrame:
+    """Per group, the largest fall of the running sum below its peak (0 if none).
+
+    Columns: the group's and MaxDrawdown_USD. No row is joined back.
+    """
+    pb = list(partition_by)
+    fall = F.greatest(F.col("_fall"), F.col("_pin") - (F.col("_off") + F.col("_low")))
+    return _carried(_scan_slots(df, value, order, pb), pb).groupBy(*pb).agg(
+        F.greatest(F.lit(0.0), F.coalesce(F.max(fall), F.lit(0.0))).alias("MaxDrawdown_USD"))
 
 
-def trade_sequence(norm: DataFrame, buckets: int | None = None
-                   ) -> DataFrame:
+def trade_sequence(norm: DataFrame) -> DataFrame:
     """Number the trades 1..n in exit order.
 
     Columns: TradeNumber, TradeID, ExitSecond, NetPnL_USD.
@@ -227,7 +132,7 @@ def trade_sequence(norm: DataFrame, buckets: int | None = None
     df = with_exit_second(norm)
     keep = [c for c in ("TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD") if c in df.columns]
     df = df.select(*keep)
-    seq = prefix_scan(df, "NetPnL_USD", exit_order(df), (), buckets)
+    seq = prefix_scan(df, "NetPnL_USD", exit_order(df), ())
     return seq.select(F.col("_seq").alias("TradeNumber"), "TradeID", "ExitSecond",
                       "NetPnL_USD")
 
@@ -239,8 +144,7 @@ def _curve_columns(seq: DataFrame, keys: list[str]) -> DataFrame:
                       (F.col("_cum") - F.col("_peak")).alias("Drawdown_USD"))
 
 
-def equity_curve(norm: DataFrame, buckets: int | None = None
-                 ) -> DataFrame:
+def equity_curve(norm: DataFrame) -> DataFrame:
     """Cumulative net PnL, running peak and drawdown after each trade.
 
     Trades are in exit order; the peak starts at 0, so a first losing trade
@@ -249,8 +153,7 @@ def equity_curve(norm: DataFrame, buckets: int | None = None
     df = with_exit_second(norm)
     keep = [c for c in ("TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD") if c in df.columns]
     df = df.select(*keep)
-    curve = _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), (),
-                                       buckets), [])
+    curve = _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), ()), [])
     origin = curve.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("TradeNumber"),
         F.lit(0.0).alias("CumulativeNetPnL_USD"),
@@ -267,23 +170,22 @@ def max_drawdown(curve: DataFrame, by: tuple = ()) -> DataFrame:
     return curve.agg(agg.alias("MaxDrawdown_USD"))
 
 
-def _group_scan(norm: DataFrame, key: str, buckets: int | None) -> DataFrame:
+def _group_columns(norm: DataFrame, key: str) -> DataFrame:
     df = with_exit_second(norm.filter(F.col(key).isNotNull()))
     keep = [c for c in (key, "TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD")
             if c in df.columns]
-    df = df.select(*dict.fromkeys(keep))
-    return _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), (key,), buckets),
-                          [key])
+    return df.select(*dict.fromkeys(keep))
 
 
-def group_equity_curves(norm: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+def group_equity_curves(norm: DataFrame, key: str) -> DataFrame:
     """Equity curve of every group (account, pair, strategy), with a zero row 0.
 
-    Groups of any size are handled: a busy group is split across range
-    buckets and stitched back with carried offsets. The zero row is emitted
+    Groups of any size are handled: a busy group is cut into slots and
+    stitched back with carried offsets. The zero row is emitted
     next to each group's first trade, so no extra pass is needed.
     """
-    curve = _group_scan(norm, key, buckets)
+    df = _group_columns(norm, key)
+    curve = _curve_columns(prefix_scan(df, "NetPnL_USD", exit_order(df), (key,)), [key])
     cols = [key, "TradeNumber", "CumulativeNetPnL_USD", "RunningPeak_USD", "Drawdown_USD"]
     row = F.struct(*[F.col(c) for c in cols])
     origin = F.struct(F.col(key), F.lit(0).cast("long").alias("TradeNumber"),
@@ -293,19 +195,19 @@ def group_equity_curves(norm: DataFrame, key: str, buckets: int | None = None) -
     return curve.select(F.inline(rows))
 
 
-def group_max_drawdown(norm: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+def group_max_drawdown(norm: DataFrame, key: str) -> DataFrame:
     """Per group, the largest fall below the running peak (0 if none)."""
-    return _group_scan(norm, key, buckets).groupBy(key).agg(
-        F.greatest(F.lit(0.0), F.max(-F.col("Drawdown_USD"))).alias("MaxDrawdown_USD"))
+    df = _group_columns(norm, key)
+    return deepest_fall(df, "NetPnL_USD", exit_order(df), (key,))
 
 
-def account_equity_curves(norm: DataFrame, buckets: int | None = None) -> DataFrame:
+def account_equity_curves(norm: DataFrame) -> DataFrame:
     """Equity curve of every trading account."""
-    return group_equity_curves(norm, "AccountID", buckets)
+    return group_equity_curves(norm, "AccountID")
 
 
-def account_max_drawdown(norm: DataFrame, buckets: int | None = None) -> DataFrame:
-    return group_max_drawdown(norm, "AccountID", buckets)
+def account_max_drawdown(norm: DataFrame) -> DataFrame:
+    return group_max_drawdown(norm, "AccountID")
 
 
 def daily_net_pnl(norm: DataFrame) -> DataFrame:

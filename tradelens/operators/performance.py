@@ -19,13 +19,13 @@ from tradelens.functions.measures import (
 )
 from tradelens.operators.ordered import (
     account_max_drawdown,
+    deepest_fall,
     exit_order,
     group_max_drawdown,
-    prefix_scan,
     with_exit_second,
 )
 from tradelens.operators.histogram import collect_bounds, histogram
-from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
+from tradelens.operators.quantiles import exact_percentiles
 
 # Signal types kept by the signal table unless the caller passes others.
 DEFAULT_SIGNALS = ["BUY", "SELL", "STRONG_BUY", "STRONG_SELL"]
@@ -58,29 +58,17 @@ def signal_performance(norm: DataFrame, signals=DEFAULT_SIGNALS) -> DataFrame:
                              ["StrategyName", "SignalType"])
 
 
-def performance_summary(norm: DataFrame, buckets: int | None = None
-                        ) -> DataFrame:
+def performance_summary(norm: DataFrame) -> DataFrame:
     """One-row summary of all trades, with exact median and maximum drawdown.
 
-    The totals, the median and the drawdown come from one pipeline: the
-    exit-order scan carries the money columns, and a single aggregate over
-    its rows gives every measure.
+    The median and the drawdown are single numbers found first; one aggregate
+    gives all other measures.
     """
-    df = with_exit_second(norm)
-    keep = [c for c in ("TradeID", "ExitSecond", "RecordedAt", "NetPnL_USD", "GrossPnL_USD",
-                        "Commission_USD") if c in df.columns]
-    df = df.select(*keep)
     n = F.col("NetPnL_USD")
-    median = []
-    if fits_one_buffer(norm):
-        median = [F.percentile(n, 0.5).alias("MedianNetPnL_USD")]
-    else:
-        found = exact_percentiles(norm.filter(n.isNotNull() & ~F.isnan(n)), "NetPnL_USD",
-                                  [0.5]).collect()
-        median = [F.lit(found[0]["q"] if found else None).cast("double")
-                  .alias("MedianNetPnL_USD")]
-    scan = prefix_scan(df, "NetPnL_USD", exit_order(df), (), buckets)
-    row = scan.agg(
+    found = exact_percentiles(norm.filter(n.isNotNull() & ~F.isnan(n)), "NetPnL_USD", [0.5]).collect()
+    timed = with_exit_second(norm)
+    fall = deepest_fall(timed, "NetPnL_USD", exit_order(timed)).first()["MaxDrawdown_USD"]
+    row = norm.agg(
         F.count(F.lit(1)).alias("TotalTrades"),
         F.count_if(n > 0).alias("WinningTrades"),
         F.count_if(n < 0).alias("LosingTrades"),
@@ -93,9 +81,8 @@ def performance_summary(norm: DataFrame, buckets: int | None = None
         F.min(n).alias("WorstTrade_USD"),
         F.coalesce(F.sum(F.when(n > 0, n)), F.lit(0.0)).alias("WinningPnL_USD"),
         F.coalesce(F.abs(F.sum(F.when(n < 0, n))), F.lit(0.0)).alias("LosingPnL_USD"),
-        *median,
-        F.greatest(F.lit(0.0), F.coalesce(F.max(F.col("_peak") - F.col("_cum")),
-                                          F.lit(0.0))).alias("MaxDrawdown_USD"))
+        F.lit(found[0]["q"] if found else None).cast("double").alias("MedianNetPnL_USD"),
+        F.lit(fall).alias("MaxDrawdown_USD"))
     return row.select(
         "TotalTrades", "WinningTrades", "LosingTrades", "BreakevenTrades",
         win_rate(F.col("WinningTrades"), F.col("TotalTrades")).alias("WinRate_Pct"),
@@ -107,23 +94,22 @@ def performance_summary(norm: DataFrame, buckets: int | None = None
         "MaxDrawdown_USD")
 
 
-def account_performance(norm: DataFrame, buckets: int | None = None
-                        ) -> DataFrame:
+def account_performance(norm: DataFrame) -> DataFrame:
     """Group measures and maximum drawdown per account."""
     accounts = norm.filter(F.col("AccountID").isNotNull())
     measures = group_performance(accounts, "AccountID")
-    dd = account_max_drawdown(accounts, buckets)
+    dd = account_max_drawdown(accounts)
     return measures.join(dd, "AccountID", "left").select(
         "AccountID", *GROUP_MEASURES,
         F.coalesce(F.col("MaxDrawdown_USD"), F.lit(0.0)).alias("MaxDrawdown_USD"))
 
 
-def pair_drawdown(norm: DataFrame, buckets: int | None = None) -> DataFrame:
+def pair_drawdown(norm: DataFrame) -> DataFrame:
     """Per pair: trades, net PnL and the deepest fall of the pair's own equity
     curve below its running peak, trades taken in exit order."""
     totals = norm.groupBy("PairName").agg(F.count(F.lit(1)).alias("TotalTrades"),
                                           F.sum("NetPnL_USD").alias("NetPnL_USD"))
-    return totals.join(group_max_drawdown(norm, "PairName", buckets), "PairName")
+    return totals.join(group_max_drawdown(norm, "PairName"), "PairName")
 
 
 def session_pair_performance(tagged: DataFrame) -> DataFrame:
@@ -155,8 +141,7 @@ def holding_time_performance(norm: DataFrame) -> DataFrame:
     return measures.select(labels.alias("HoldingBand"), "BandOrder", *GROUP_MEASURES)
 
 
-def strategy_drawdown_ranking(norm: DataFrame, k: int = 20,
-                              buckets: int | None = None) -> DataFrame:
+def strategy_drawdown_ranking(norm: DataFrame, k: int = 20) -> DataFrame:
     """The k strategy labels with the deepest maximum drawdown (top-k report).
 
     Each strategy's drawdown comes from its own equity curve in exit order;
@@ -166,7 +151,7 @@ def strategy_drawdown_ranking(norm: DataFrame, k: int = 20,
     rows = norm.filter(F.col("StrategyName").isNotNull())
     totals = rows.groupBy("StrategyName").agg(F.count(F.lit(1)).alias("TotalTrades"),
                                               F.sum("NetPnL_USD").alias("NetPnL_USD"))
-    perf = totals.join(group_max_drawdown(rows, "StrategyName", buckets), "StrategyName")
+    perf = totals.join(group_max_drawdown(rows, "StrategyName"), "StrategyName")
     order = [F.col("MaxDrawdown_USD").desc(), F.col("StrategyName").asc()]
     top = perf.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("Rank"),

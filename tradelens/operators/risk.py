@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 from tradelens.functions.cleaning import is_missing_number
 from tradelens.functions.binning import bin_end, bin_start
 from tradelens.operators.histogram import bin_of, collect_bounds, histogram
-from tradelens.operators.joins import join_small
-from tradelens.operators.quantiles import exact_percentiles, fits_one_buffer
+from tradelens.operators.quantiles import exact_percentiles
 
 # Tail probabilities reported by default: the 95 % and 99 % levels.
 DEFAULT_TAILS = (0.05, 0.01)
@@ -75,7 +74,7 @@ def _tail_measures(values: DataFrame, thresholds: DataFrame, by: list[str]) -> D
         return values.agg(*aggs).select(F.inline(entries))
     arrays = thresholds.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("p", "q"))).alias("_t"))
-    joined = join_small(values, arrays, by)
+    joined = values.join(arrays, by)
     tails = joined.select(*by, F.col("_v"), F.posexplode("_t").alias("_i", "_pq"))
     agg = tails.groupBy(*by, "_i").agg(
         F.first(F.col("_pq.p")).alias("TailProbability"),
@@ -129,41 +128,29 @@ def approx_tail_risk(scenarios: DataFrame, pnl: str = "PortfolioPnL",
         "TailProbability", "Threshold", "VaR", "CVaR")
 
 
-def scenario_stats(scenarios: DataFrame, pnl: str = "PortfolioPnL", probs=()) -> DataFrame:
-    """One row: count, mean, sample stddev, loss and profit shares, extremes.
-
-    With ``probs`` and an input small enough for one percentile buffer, the
-    exact percentiles ride along in the same pass as column ``_q``.
-    """
+def scenario_stats(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFrame:
+    """One row: count, mean, sample stddev, loss and profit shares, extremes."""
     v = F.col(pnl)
-    rows = usable(scenarios, pnl)
-    extra = [F.percentile(v, [float(p) for p in probs]).alias("_q")] \
-        if probs and fits_one_buffer(rows) else []
-    return rows.agg(
+    return usable(scenarios, pnl).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.count_if(v < 0).alias("losses"),
         F.count_if(v > 0).alias("profits"),
         F.min(v).alias("worst"),
-        F.max(v).alias("best"),
-        *extra)
+        F.max(v).alias("best"))
 
 
 def risk_metric_row(scenarios: DataFrame, pnl: str = "PortfolioPnL") -> DataFrame:
     """The twelve risk metrics as one wide row (columns m1..m12).
 
-    One pass collects the distribution statistics and the three exact
-    percentiles (a single row); a second pass measures both tails against
-    the collected thresholds.
+    The distribution statistics and the three exact percentiles are collected
+    first; one more pass measures both tails against the thresholds.
     """
     probs = [0.5, 0.05, 0.01]
     values = usable(scenarios, pnl).select(F.col(pnl).alias("_v"))
-    stats = scenario_stats(scenarios, pnl, probs).first().asDict()
-    if "_q" in stats:
-        q = dict(zip(probs, stats.pop("_q") or [None] * len(probs)))
-    else:
-        q = {r["p"]: r["q"] for r in exact_percentiles(values, "_v", probs).collect()}
+    stats = scenario_stats(scenarios, pnl).first().asDict()
+    q = {r["p"]: r["q"] for r in exact_percentiles(values, "_v", probs).collect()}
     thresholds = values.sparkSession.createDataFrame(
         [(p, q[p]) for p in (0.05, 0.01) if q.get(p) is not None], "p double, q double")
     measured = _tail_measures(values, thresholds, [])
@@ -200,13 +187,9 @@ def tail_histogram(scenarios: DataFrame, pnl: str = "PortfolioPnL", bins: int =
     """
     values = usable(scenarios, pnl).select(F.col(pnl).alias("_v"))
     extras = {"mean": F.avg("_v"), "n": F.count(F.lit(1)), "losses": F.count_if(F.col("_v") < 0)}
-    if fits_one_buffer(values):
-        extras["q"] = F.percentile("_v", float(tail))
     bounds = collect_bounds(values, "_v", extras)
-    if "q" not in bounds:
-        found = exact_percentiles(values, "_v", [tail]).collect()
-        bounds["q"] = found[0]["q"] if found else None
-    q = bounds["q"]
+    found = exact_percentiles(values, "_v", [tail]).collect()
+    q = found[0]["q"] if found else None
     in_tail = F.col("_v") <= F.lit(q) if q is not None else F.lit(False)
     hist = histogram(values, "_v", bins, bounds, "ScenarioCount", {
         "_tail_n": F.count_if(in_tail), "_tail_sum": F.sum(F.when(in_tail, F.col("_v")))})

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.operators.joins import join_small
 from tradelens.operators.performance import group_performance
 
 # Sessions of the pivoted heatmap, as (value in the dimension, column name).
@@ -40,7 +39,7 @@ def tag_sessions(norm: DataFrame, hours: DataFrame) -> DataFrame:
     """Trades with ExitHour, Session and IsOverlap of their exit hour (UTC)."""
     dim = hours.select(F.col("Hour").cast("int").alias("ExitHour"), "Session", "IsOverlap")
     tagged = norm.withColumn("ExitHour", F.hour("ExitDateTime"))
-    return join_small(tagged, dim, "ExitHour", "left")
+    return tagged.join(F.broadcast(dim), "ExitHour", "left")  # 24 rows
 
 
 def session_tagging(norm: DataFrame, hours: DataFrame) -> DataFrame:

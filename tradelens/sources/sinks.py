@@ -17,10 +17,11 @@ FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)
 
 
 def format_for_text(df: DataFrame, decimals: int | None = None,
-                    whole_seconds: bool = False) -> DataFrame:
-    """Prepare a table for a text sink.
+                    whole_seconds: bool = False, as_text: bool = True) -> DataFrame:
+    """Prepare a table for a sink, of text unless ``as_text`` is false.
 
-    ``decimals`` rounds every fractional column half away from zero;
+    ``decimals`` rounds every fractional column half away from zero; as text it
+    has so many decimals and never an exponent;
     ``whole_seconds`` cuts timestamps to the second, as the normalized trade
     table is written.
     """
@@ -29,6 +30,9 @@ def format_for_text(df: DataFrame, decimals: int | None = None,
         col = F.col(field.name)
         if decimals is not None and isinstance(field.dataType, FRACTIONAL):
             col = F.round(col, decimals)
+            if as_text:
+                plain = F.regexp_replace(F.format_number(col, decimals), ",", "")
+                col = F.when(F.abs(col) < float("inf"), plain).otherwise(col.cast("string"))
         if whole_seconds and isinstance(field.dataType, T.TimestampNTZType):
             col = whole_second(col)
         elif whole_seconds and isinstance(field.dataType, T.TimestampType):
@@ -37,11 +41,16 @@ def format_for_text(df: DataFrame, decimals: int | None = None,
     return df.select(cols)
 
 
+# Texts keep their spaces, line breaks and quotes; a reader needs the same options.
+CSV_TEXT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+
+
 def csv_sink(df: DataFrame, path: str, decimals: int | None = None,
              whole_seconds: bool = False) -> None:
     """Overwrite ``path`` with a headed CSV folder."""
     (format_for_text(df, decimals, whole_seconds).write.mode("overwrite")
-     .option("header", True)
+     .options(**CSV_TEXT)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss" if whole_seconds
              else "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(path))
@@ -50,7 +59,7 @@ def csv_sink(df: DataFrame, path: str, decimals: int | None = None,
 def parquet_sink(df: DataFrame, path: str, decimals: int | None = None,
                  whole_seconds: bool = False, partition_by=None) -> None:
     """Overwrite ``path`` with a Parquet folder."""
-    writer = format_for_text(df, decimals, whole_seconds).write.mode("overwrite")
+    writer = format_for_text(df, decimals, whole_seconds, as_text=False).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.errors import ValidationError
+from tradelens.sources.sinks import CSV_TEXT
 
 # Required columns of each source table, in their documented order.
 PRICE_COLUMNS = ["DateTime", "PairName", "Open", "High", "Low", "Close", "Volume"]
@@ -88,7 +89,8 @@ def csv_scan(spark: SparkSession, path: str, required=()) -> DataFrame:
     Columns are bound by header name, never by position, so reordered files
     read correctly; types are set afterwards with ``coerce_types``.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = (spark.read.options(**CSV_TEXT).option("multiLine", True).option("inferSchema", False)
+          .csv(path))
     return require_columns(df, required, os.path.basename(path.rstrip("/")))
 
 
