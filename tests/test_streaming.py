@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import BAR_SCHEMA, TRADE_LOG_SCHEMA, trade
 from compare import diff_frames
 from tradelens.operators import market, normalize, performance
+from tradelens.plans import queries
 from tradelens.streaming import prices as price_stream
 from tradelens.streaming import trades as trade_stream
 
@@ -108,9 +110,9 @@ def test_windowed_stream_drops_only_late_lines(spark, scratch):
             trade_stream.read_stream(spark, source, TRADE_LOG_SCHEMA), out, ckpt,
             watermark="1 hour")
         q.awaitTermination()
-    got = {r["WindowStart"].hour: r["Trades"] for r in spark.read.parquet(out).collect()}
-    assert got.get(10) == 1
-    assert sum(got.values()) <= len(first) + len(late) - 1
+    got = {r["WindowStart"].hour: r["Trades"] for r in trade_stream.latest_windows(spark, out).collect()}
+    # All lines but the late one, those of windows that are still open too.
+    assert got == {10: 1, 11: 1, 12: 1, 13: 1, 14: 1, 15: 1, 20: 1}
 
 
 def test_batch_replayed_after_a_stop_inside_it_is_not_doubled(spark, odd_dir, scratch):
@@ -135,3 +137,17 @@ def test_batch_replayed_after_a_stop_inside_it_is_not_doubled(spark, odd_dir, sc
     want = normalize.valid_trades(raw)
     got = trade_stream.read_batches(spark, valid, want.columns)
     assert diff_frames(got.toPandas(), want.toPandas()) is None
+
+
+@pytest.mark.parametrize("name, batch", [
+    ("trade_log_stream_normalization", "valid_trades"), ("pair_performance_stream", "pair_performance"),
+    ("price_kpis_stream", "price_kpis")])
+def test_streams_of_folder_tables_equal_batch_queries(spark, odd_dir, scratch, name, batch):
+    root = os.path.join(scratch, "tables")
+    for table in ("trade_log", "price_bars"):
+        spark.read.parquet(f"{odd_dir}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    got = getattr(queries, name)(spark, root, os.path.join(scratch, "run"))
+    assert diff_frames(got.toPandas(), getattr(queries, batch)(spark, root).toPandas()) is None
+    # The same run again has nothing new to read and keeps its result.
+    again = getattr(queries, name)(spark, root, os.path.join(scratch, "run"))
+    assert again.count() == got.count()

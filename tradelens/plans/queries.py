@@ -294,42 +294,45 @@ def trade_upsert(spark: SparkSession, root: str) -> DataFrame:
     return upsert.trade_upsert(normalized_trades(spark, root))
 
 
-# --- jobs -------------------------------------------------------------------
+# --- jobs and streams -------------------------------------------------------
+#
+# Each writes its tables under a run folder. A caller who names the folder can
+# stop a run and start it again where it was; without a name it is a new run.
 
-def source_data_audit(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.source_data_audit(spark, root)
+def _run_folder(spark: SparkSession, name: str, run: str | None) -> str:
+    return run or os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def trade_normalization(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.trade_normalization(spark, root)
+def source_data_audit(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return jobs.source_data_audit(spark, root, _run_folder(spark, "source_data_audit", run))
 
 
-def trade_performance_report(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.trade_performance_report(spark, root)
+def trade_normalization(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return jobs.trade_normalization(spark, root, _run_folder(spark, "trade_normalization", run))
 
 
-def scenario_risk_report(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.scenario_risk_report(spark, root)
+def trade_performance_report(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return jobs.trade_performance_report(spark, root,
+                                         _run_folder(spark, "trade_performance_report", run))
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+def scenario_risk_report(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return jobs.scenario_risk_report(spark, root, _run_folder(spark, "scenario_risk_report", run))
 
 
-def analysis_run(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.analysis_run(spark, root, _run_folder(spark, "analysis_run"))
+def analysis_run(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return jobs.analysis_run(spark, root, _run_folder(spark, "analysis_run", run))
 
 
-# --- streaming --------------------------------------------------------------
+def _stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Stream one table, be it a file or a folder of part files."""
+    path = table_path(root, name)
+    # A pattern that only the table's own name matches, as streams take no single file.
+    return trades_stream.read_stream(spark, f"{path[:-1]}[{path[-1]}]", read_table(spark, root, name).schema)
 
-def _stream_source(spark: SparkSession, root: str, name: str):
-    static = read_table(spark, root, name)
-    return trades_stream.read_stream(spark, root, static.schema,
-                                     name_filter=os.path.basename(table_path(root, name)))
 
-
-def trade_log_stream_normalization(spark: SparkSession, root: str) -> DataFrame:
-    run = _run_folder(spark, "trade_log_stream")
+def trade_log_stream_normalization(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    run = _run_folder(spark, "trade_log_stream", run)
     valid_out, quarantine_out = os.path.join(run, "valid"), os.path.join(run, "quarantine")
     q = trades_stream.normalize_stream(_stream_source(spark, root, "trade_log"), valid_out,
                                        quarantine_out, os.path.join(run, "_checkpoint"))
@@ -337,8 +340,8 @@ def trade_log_stream_normalization(spark: SparkSession, root: str) -> DataFrame:
     return trades_stream.read_batches(spark, valid_out, normalized_trades(spark, root).columns)
 
 
-def pair_performance_stream(spark: SparkSession, root: str) -> DataFrame:
-    run = _run_folder(spark, "pair_performance_stream")
+def pair_performance_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    run = _run_folder(spark, "pair_performance_stream", run)
     out = os.path.join(run, "pair_performance")
     q = trades_stream.pair_performance_stream(_stream_source(spark, root, "trade_log"), out,
                                               os.path.join(run, "_checkpoint"))
@@ -346,17 +349,17 @@ def pair_performance_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def windowed_pnl_stream(spark: SparkSession, root: str) -> DataFrame:
-    run = _run_folder(spark, "windowed_pnl_stream")
+def windowed_pnl_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    run = _run_folder(spark, "windowed_pnl_stream", run)
     out = os.path.join(run, "hourly")
     q = trades_stream.windowed_pnl_stream(_stream_source(spark, root, "trade_log"), out,
                                           os.path.join(run, "_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return trades_stream.latest_windows(spark, out)
 
 
-def price_kpis_stream(spark: SparkSession, root: str) -> DataFrame:
-    run = _run_folder(spark, "price_kpis_stream")
+def price_kpis_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    run = _run_folder(spark, "price_kpis_stream", run)
     out = os.path.join(run, "price_kpis")
     q = prices_stream.price_kpis_stream(_stream_source(spark, root, "price_bars"),
                                         os.path.join(run, "current_bars"), out,

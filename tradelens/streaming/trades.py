@@ -24,18 +24,14 @@ from tradelens.operators.normalize import (
 )
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None,
-                name_filter: str | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files in the folder ``source`` with a fixed schema.
 
-    ``name_filter`` is a glob on file names, for a folder that holds other
-    tables too; new matching files are picked up as they land.
+    ``source`` may be a pattern; new matching files are picked up as they land.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
     return reader.parquet(source)
 
 
@@ -93,11 +89,12 @@ def pair_performance_stream(stream: DataFrame, out: str, checkpoint: str,
 def windowed_pnl_stream(stream: DataFrame, out: str, checkpoint: str,
                         window: str = "1 hour", watermark: str = "6 hours",
                         available_now: bool = True):
-    """Hourly net PnL by exit-time window, appended once a window closes.
+    """Hourly net PnL by exit-time window, open windows included.
 
-    The watermark trails the latest exit time seen by ``watermark``; a line
-    whose window has already closed when it arrives is dropped, which is
-    the price of emitting each window once and keeping state bounded.
+    Each micro-batch writes the windows that it changed to a folder of its own;
+    ``latest_windows`` reads the current value of each. The watermark trails the
+    latest exit time seen by ``watermark``; a line whose window has closed when
+    it arrives is dropped, which keeps the state bounded.
     """
     # Watermarks need a zoned timestamp; the session runs in UTC, so the
     # naive exit time converts without shifting.
@@ -109,8 +106,19 @@ def windowed_pnl_stream(stream: DataFrame, out: str, checkpoint: str,
            .select(F.col("w.start").cast("timestamp_ntz").alias("WindowStart"),
                    F.col("w.end").cast("timestamp_ntz").alias("WindowEnd"),
                    "Trades", "NetPnL_USD"))
-    writer = (agg.writeStream.outputMode("append").format("parquet")
-              .option("path", out).option("checkpointLocation", checkpoint))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def latest_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest value of every window that ``windowed_pnl_stream`` has written."""
+    written = spark.read.parquet(folder)
+    value = F.struct("WindowEnd", "Trades", "NetPnL_USD")
+    return (written.groupBy("WindowStart").agg(F.max_by(value, F.col("batch")).alias("w"))
+            .select("WindowStart", "w.*"))
