@@ -112,6 +112,31 @@ def book_tail_risk(scenarios: DataFrame, books=BOOK_COLUMNS, tails=DEFAULT_TAILS
     return _tail_measures(values, thresholds, ["Book"])
 
 
+def tail_loss_contributions(scenarios: DataFrame, pnl: str = "PortfolioPnL", books=BOOK_COLUMNS[:3],
+                            tails=DEFAULT_TAILS) -> DataFrame:
+    """Each book's share of the portfolio's mean loss over its worst scenarios.
+
+    Only scenarios with a number for the portfolio and every book count.
+    """
+    rows = usable(scenarios, pnl, *books)
+    parts = []
+    for found in exact_percentiles(rows, pnl, tails).collect():
+        means = rows.where(F.col(pnl) <= found["q"]).agg(
+            F.count(F.lit(1)).alias("TailRows"), (-F.avg(pnl)).alias("_total"),
+            *[(-F.avg(b)).alias(b) for b in books])
+        parts.append(means.select(F.lit(found["p"]).alias("TailProbability"), F.inline(F.array(*[
+            F.struct(F.lit(b).alias("Book"), F.col("TailRows"), F.col(b).alias("Contribution_USD"),
+                     F.when(F.col("_total") != 0, 100 * F.col(b) / F.col("_total")).alias("Share_Pct"))
+            for b in books]))))
+    if not parts:
+        return scenarios.sparkSession.createDataFrame(
+            [], "TailProbability double, Book string, TailRows bigint, Contribution_USD double, Share_Pct double")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def approx_tail_risk(scenarios: DataFrame, pnl: str = "PortfolioPnL",
                      tails=DEFAULT_TAILS, accuracy: int = 10_000) -> DataFrame:
     """VaR and CVaR from an approximate threshold, for very large scenario sets.

@@ -18,6 +18,7 @@ from tradelens.operators import (
     normalize,
     ordered,
     performance,
+    positions,
     quality,
     risk,
     sensitivity,
@@ -26,6 +27,7 @@ from tradelens.operators import (
 )
 from tradelens.plans import jobs
 from tradelens.session import checkpoint_dir
+from tradelens.sources.sinks import parquet_sink
 from tradelens.sources.tables import (
     PRICE_COLUMNS,
     SCENARIO_COLUMNS,
@@ -48,8 +50,12 @@ def normalized_trades(spark: SparkSession, root: str) -> DataFrame:
 
 # --- normalization -------------------------------------------------------
 
-def valid_trades(spark: SparkSession, root: str) -> DataFrame:
-    return normalized_trades(spark, root)
+def valid_trades(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The normalized trade table; lines that break a rule are written beside it."""
+    run = _run_folder(spark, "valid_trades", run)
+    parquet_sink(normalize.quarantined_lines(trade_log(spark, root)), os.path.join(run, "quarantine"))
+    parquet_sink(normalized_trades(spark, root), os.path.join(run, "trades"))
+    return spark.read.parquet(os.path.join(run, "trades"))
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -288,6 +294,29 @@ def overlap_premium(spark: SparkSession, root: str) -> DataFrame:
     return sessions.overlap_premium(tagged_trades(spark, root))
 
 
+# --- open positions and daily prices ------------------------------------------
+
+def daily_price_bars(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """One clean bar per pair and date; unusable deliveries are written to the run folder."""
+    bars = positions.classify_bars(read_table(spark, root, "price_bars"))
+    parquet_sink(bars.where("Rule is not null").drop("Pair"),
+                 os.path.join(_run_folder(spark, "daily_price_bars", run), "quarantine"))
+    return positions.daily_price_bars(bars)
+
+
+def open_position_valuation(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Open trades at the latest price; those that can't be valued go to the run folder."""
+    trades = positions.open_trades(trade_log(spark, root))
+    parquet_sink(trades.where("Rule is not null"),
+                 os.path.join(_run_folder(spark, "open_position_valuation", run), "quarantine"))
+    bars = positions.classify_bars(read_table(spark, root, "price_bars"))
+    return positions.value_open_trades(trades, positions.daily_price_bars(bars))
+
+
+def tail_loss_contributions(spark: SparkSession, root: str) -> DataFrame:
+    return risk.tail_loss_contributions(scenarios(spark, root))
+
+
 # --- current trades ---------------------------------------------------------
 
 def trade_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -690,9 +690,46 @@ def _any_nan(sql: str) -> str:
                   r"(isnan(\1) OR CAST(\1 AS VARCHAR) ILIKE '%nan')", sql)
 
 
+DAILY_PRICE_BARS_SQL = r"""
+WITH cleaned AS (
+  SELECT *, upper(regexp_replace(PairName, '^\s+|\s+$', '', 'g')) AS Pair FROM price_bars
+), usable AS (
+  SELECT *, row_number() OVER (PARTITION BY Pair, DateTime ORDER BY ReceivedAt DESC, PairName) AS n
+  FROM cleaned
+  WHERE Pair IN ('EUR/USD', 'GBP/USD', 'AUD/USD', 'USD/JPY', 'USD/INR') AND DateTime IS NOT NULL
+    AND Open > 0 AND High > 0 AND Low > 0 AND Close > 0 AND CAST(Open AS VARCHAR) <> 'nan'
+    AND CAST(High AS VARCHAR) <> 'nan' AND CAST(Low AS VARCHAR) <> 'nan' AND CAST(Close AS VARCHAR) <> 'nan'
+)
+SELECT Pair AS PairName, CAST(DateTime AS DATE) AS BarDate, min_by(Open, DateTime) AS Open, max(High) AS High,
+       min(Low) AS Low, max_by(Close, DateTime) AS Close,
+       coalesce(sum(CASE WHEN CAST(Volume AS VARCHAR) <> 'nan' THEN Volume END), 0.0) AS Volume, count(*) AS Bars
+FROM usable WHERE n = 1 GROUP BY ALL
+"""
+
+TAIL_LOSS_CONTRIBUTIONS_SQL = """
+WITH rows AS (
+  SELECT * FROM mc_scenarios
+  WHERE CAST(PortfolioPnL AS VARCHAR) <> 'nan' AND CAST(EURUSD_PnL AS VARCHAR) <> 'nan'
+    AND CAST(USDJPY_PnL AS VARCHAR) <> 'nan' AND CAST(GBPUSD_PnL AS VARCHAR) <> 'nan'
+), tails AS (
+  SELECT 0.05::DOUBLE AS p, rows.* FROM rows WHERE PortfolioPnL <= (SELECT quantile_cont(PortfolioPnL, 0.05) FROM rows)
+  UNION ALL
+  SELECT 0.01::DOUBLE AS p, rows.* FROM rows WHERE PortfolioPnL <= (SELECT quantile_cont(PortfolioPnL, 0.01) FROM rows)
+), long AS (
+  SELECT p, 'EURUSD_PnL' AS Book, EURUSD_PnL AS v, PortfolioPnL AS t FROM tails
+  UNION ALL SELECT p, 'USDJPY_PnL', USDJPY_PnL, PortfolioPnL FROM tails
+  UNION ALL SELECT p, 'GBPUSD_PnL', GBPUSD_PnL, PortfolioPnL FROM tails
+)
+SELECT p AS TailProbability, Book, count(*) AS TailRows, -avg(v) AS Contribution_USD,
+       CASE WHEN avg(t) <> 0 THEN 100 * avg(v) / avg(t) END AS Share_Pct
+FROM long GROUP BY p, Book
+"""
+
 # Reference statement of each query; streams and reports share the rows of
 # the batch query they keep current.
 REFERENCE_SQL = {
+    "daily_price_bars": DAILY_PRICE_BARS_SQL,
+    "tail_loss_contributions": TAIL_LOSS_CONTRIBUTIONS_SQL,
     "valid_trades": VALID_TRADES_SQL,
     "trade_log_stream_normalization": VALID_TRADES_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
