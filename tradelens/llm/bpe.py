@@ -12,7 +12,6 @@ so a shared prefix is worked out once, and a word's tokens are read back from it
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata
@@ -62,7 +61,7 @@ class Vocabulary:
             both = self.ids[left], self.ids[right]
             self.rank[both] = rank
             self.parts.setdefault(self.ids[left + right], (*both, rank))
-        # Symbols of each token without the suffix, and the most of any token with the same ending.
+        # Symbols of each token without the suffix, and the most of any token with the same last three.
         self.sizes = {i: len(t.removesuffix(self.suffix)) for t, i in self.ids.items()}
         self._fit: dict[tuple[int, int], bool] = {}
         # Tokens that merging their own symbols doesn't give never stand in a text.
@@ -73,8 +72,9 @@ class Vocabulary:
         self.ids = {t: i for t, i in self.ids.items() if i in whole}
         self.reach: dict[str, int] = {}
         for token, i in self.ids.items():
-            ending = token[max(self.sizes[i] - 2, 0):]
-            self.reach[ending] = max(self.reach.get(ending, 0), self.sizes[i])
+            if self.sizes[i] > 2:
+                ending = token[self.sizes[i] - 3:]
+                self.reach[ending] = max(self.reach.get(ending, 0), self.sizes[i])
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at a token's left (0) or right (1) edge while it is being merged.
@@ -110,7 +110,7 @@ class Vocabulary:
         """Whether merging leaves token ``a`` followed by token ``b`` as they are."""
         known = self._fit.get((a, b))
         if known is None:
-            if len(self._fit) > 2_000_000:
+            if len(self._fit) > REMEMBERED_WORDS:
                 self._fit.clear()
             known = self._fit[a, b] = self._meeting(a, b) is None
         return known
@@ -131,7 +131,7 @@ class Vocabulary:
             for end in range(len(last), size + 1):
                 # The word's last step is its own: there the suffix belongs to the last symbol.
                 text = piece[:end] if end < size else piece + suffix
-                for start in range(max(0, end - reach(text[max(end - 2, 0):], 1)), end):
+                for start in range(max(0, end - reach(text[end - 3:], 2)), end):
                     token = ids(text[start:])
                     if token is not None:
                         if start == 0:
@@ -198,18 +198,6 @@ class Encoder:
         return [b"".join(map(known, text)) for text in words]
 
 
-_LOADED: dict[str, Encoder] = {}
-
-
-def _encoder(definition: str) -> Encoder:
-    """This worker's encoder; kept, as a worker runs many tasks."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = Encoder(Vocabulary(definition))
-    return _LOADED[key]
-
-
 def read_definition(spark: SparkSession, path: str) -> str:
     """A tokenizer file's text, from this machine or from any path that Spark reads."""
     if os.path.exists(path):
@@ -234,9 +222,6 @@ def _replace_column(table: DataFrame, source: str, target: str, kind: T.DataType
                 yield pa.RecordBatch.from_arrays([*part.columns, make([v or b"" for v in values])],
                                                  names=[*part.schema.names, target])
                 lo = hi
-        # Idle workers stay alive beside those of the next job.
-        for encoder in _LOADED.values():
-            encoder.forget()
 
     return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(target, kind)]))
 
@@ -249,10 +234,10 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
     column is replaced; repeated rows are encoded alike.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer))
-    return _replace_column(
-        documents, "text", "tokens", T.BinaryType(),
-        lambda texts: pa.array(_encoder(definition.value).encode(texts), pa.binary()))
+    # What workers remember of words hangs on the broadcast value and goes with it.
+    encoder = spark.sparkContext.broadcast(Encoder(Vocabulary(read_definition(spark, tokenizer))))
+    return _replace_column(documents, "text", "tokens", T.BinaryType(),
+                           lambda texts: pa.array(encoder.value.encode(texts), pa.binary()))
 
 
 def decode_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -261,10 +246,10 @@ def decode_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     Null tokens give an empty text; an existing ``decoded`` column is replaced.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer))
+    tokens = spark.sparkContext.broadcast(Vocabulary(read_definition(spark, tokenizer)).tokens)
 
     def decode(rows: list[bytes]) -> pa.Array:
-        token = _encoder(definition.value).vocabulary.tokens.__getitem__
+        token = tokens.value.__getitem__
         return pa.array([" ".join(map(token, array("I", row))) for row in rows], pa.string())
 
     return _replace_column(documents, "tokens", "decoded", T.StringType(), decode)
