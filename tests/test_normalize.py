@@ -146,3 +146,18 @@ def test_output_columns(spark):
     df = normalize.valid_trades(_one(spark, [trade(1)]))
     assert df.columns == TRADE_LOG_SCHEMA.names + normalize.DERIVED_COLUMNS
     assert dict(df.dtypes)["ExitDateTime"] == "timestamp_ntz"
+
+
+def test_date_texts_ending_in_a_line_break_are_set_aside(spark):
+    # Made up: texts whose last character is a line break.
+    rows = [trade(1, exit_text="2024-03-05\n"), trade(2, exit_text="2024-03-05 10:00:00\r\n"), trade(3)]
+    df = spark.createDataFrame(rows, TRADE_LOG_SCHEMA)
+    assert [r["TradeID"] for r in normalize.valid_trades(df).collect()] == [3]
+    assert {r["Rule"] for r in normalize.quarantined_lines(df).collect()} == {"exit_time"}
+
+
+def test_every_unsupported_pair_is_listed(spark):
+    rows = [trade(i, pair=f"P{i:03d}") for i in range(150)]
+    with pytest.raises(ValueError) as error:
+        normalize.normalize_trades_strict(spark.createDataFrame(rows, TRADE_LOG_SCHEMA))
+    assert "P000" in str(error.value) and "P149" in str(error.value)

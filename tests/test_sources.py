@@ -46,3 +46,14 @@ def test_coerce_types_lenient_and_strict(spark):
     with pytest.raises(ValidationError) as err:
         coerce_types(df, SCENARIO_TYPES, strict=True)
     assert err.value.details == {"VolShock": 1}
+
+
+def test_csv_round_trip_keeps_texts(spark, scratch):
+    # Made up: labels with spaces, quotes, line breaks, commas and backslashes, and large numbers.
+    labels = ["A", "A ", " A", 'say "x", y', "two\nlines", "back\\slash", '"', "é\r\nb"]
+    df = spark.createDataFrame([(i, t, 123456789.5 * i) for i, t in enumerate(labels)], "i int, t string, x double")
+    path = os.path.join(scratch, "texts")
+    csv_sink(df, path, decimals=6)
+    back = {int(r["i"]): r for r in csv_scan(spark, path).collect()}
+    assert [back[i]["t"] for i in range(len(labels))] == labels
+    assert back[1]["x"] == "123456789.500000"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import datetime as dt
 
 from builders import BAR_SCHEMA, TRADE_LOG_SCHEMA, trade
@@ -55,3 +56,11 @@ def test_price_series_equals_sorted_bars(spark, odd_dir):
     assert len(series) > 100
     for found in times.values():
         assert [i for _, i in sorted(found)] == list(range(1, len(found) + 1))
+
+
+def test_latest_rows_keep_null_and_nan_apart(spark):
+    rows = [("a", 1, None, 1.0), ("a", 2, float("nan"), None), ("b", 1, float("nan"), 2.0), ("b", 3, None, float("nan"))]
+    table = spark.createDataFrame(rows, "k string, at int, x double, y double")
+    got = {r["k"]: r for r in market.latest_by_key(table, ["k"], "at").collect()}
+    assert math.isnan(got["a"]["x"]) and got["a"]["y"] is None
+    assert got["b"]["x"] is None and math.isnan(got["b"]["y"])
