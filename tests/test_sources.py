@@ -7,8 +7,10 @@ import os
 import pytest
 
 from builders import TRADE_LOG_SCHEMA, trade
+from compare import diff_frames
 from tradelens.operators.normalize import valid_trades
 from tradelens.errors import ValidationError
+from tradelens.plans import queries
 from tradelens.sources import SCENARIO_TYPES, TRADE_TYPES, coerce_types, csv_scan, csv_sink
 
 
@@ -57,3 +59,10 @@ def test_csv_round_trip_keeps_texts(spark, scratch):
     back = {int(r["i"]): r for r in csv_scan(spark, path).collect()}
     assert [back[i]["t"] for i in range(len(labels))] == labels
     assert back[1]["x"] == "123456789.500000"
+
+
+def test_queries_read_csv_tables(spark, odd_dir, scratch):
+    csv_sink(spark.read.parquet(f"{odd_dir}/trade_log.parquet"), os.path.join(scratch, "trade_log.csv"))
+    for query in (queries.strategy_performance, queries.quarantine_summary):
+        difference = diff_frames(query(spark, scratch).toPandas(), query(spark, odd_dir).toPandas())
+        assert difference is None, difference

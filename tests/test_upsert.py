@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import datetime as dt
+import math
 
 from builders import BAR_SCHEMA, TRADE_LOG_SCHEMA, trade
 from compare import diff_frames

@@ -37,8 +37,18 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<root>/<name>.parquet`` as stored."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table as stored: ``<root>/<name>.parquet``, or else ``<root>/<name>.csv``.
+
+    Numbers and times of a CSV table get their types; texts stay as they are.
+    """
+    path = table_path(root, name)
+    if name in TABLE_TYPES:
+        paths = spark._jvm.org.apache.hadoop.fs.Path
+        text = os.path.join(root, f"{name}.csv")
+        files = paths(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(paths(path)) and files.exists(paths(text)):
+            return coerce_types(csv_scan(spark, text, REQUIRED_COLUMNS[name]), TABLE_TYPES[name])
+    return spark.read.parquet(path)
 
 
 def strip_column_names(df: DataFrame) -> DataFrame:
@@ -106,6 +116,8 @@ SCENARIO_TYPES = {"ScenarioID": "bigint", "ParallelShift": "double", "VolShock":
                   "CorrShock": "double", "EURUSD_PnL": "double", "USDJPY_PnL": "double",
                   "GBPUSD_PnL": "double", "PortfolioPnL": "double"}
 
+TABLE_TYPES = {"trade_log": TRADE_TYPES, "price_bars": PRICE_TYPES, "mc_scenarios": SCENARIO_TYPES}
+
 # Texts read as missing values before casting.
 MISSING_TEXTS = ["", "NaN", "nan", "NA", "N/A", "null", "NULL", "None"]
 
