@@ -119,6 +119,18 @@ def test_page_texts(spark):
     assert html_extraction.extract_text(pages.where("false")).count() == 0
 
 
+def test_notice_on_few_of_many_pages_goes(spark):
+    # Made up: a site of 1,000 pages with an offer on 30 of them and a passage on 6.
+    def body(i):
+        return (f"<div><p>Text {i}</p></div>" + "<div>Offer of the week</div>" * (i < 30)
+                + "<div>A quoted passage</div>" * (i % 150 == 149))
+
+    pages = spark.createDataFrame([(i, "https://large.example/", body(i)) for i in range(1000)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_extraction.extract_text(pages).collect()}
+    assert found == {i: f"Text {i}" + " A quoted passage" * (i % 150 == 149) for i in range(1000)}
+
+
 def test_empty_batch_trains_nothing():
     empty = pa.RecordBatch.from_arrays([pa.array([], pa.string())], names=["text"])
     assert toxicity.train_model(empty, np.zeros(0, np.int64))

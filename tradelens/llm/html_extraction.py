@@ -14,15 +14,20 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is a site's template if it stands on so many of a host's different pages,
+from tradelens.session import checkpoint_dir
+
+#: A subtree is a site's template if it stands on so many of a host's different pages
 MIN_PAGES = 5
-#: and on such a share of them. The share also bounds the number of templates of a host.
+#: and on such a share of them,
 MIN_SHARE = 0.05
+#: or on so many pages, however many the host has. A few near copies of a page make no template.
+MANY_PAGES = 20
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
@@ -64,18 +69,26 @@ class Page:
     #: First piece, end and hash of every subtree that may be a template.
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
+    def kept(self) -> list[bool]:
+        """Which pieces are main text if no subtree is a template."""
+        texts = [not d and bool(p) and not p.isspace() for p, d in zip(self.pieces, self.dropped, strict=True)]
+        marked = any(t and m for t, m in zip(texts, self.main, strict=True))
+        return [not d and (m or not marked) for d, m in zip(self.dropped, self.main, strict=True)]
+
+    def removable(self) -> set[int]:
+        """Subtrees that hold main text."""
+        held = [0, *accumulate(k and bool(p) and not p.isspace()
+                               for p, k in zip(self.pieces, self.kept(), strict=True))]
+        return {value for begin, end, value in self.subtrees if held[end] > held[begin]}
+
     def texts(self, templates: frozenset[int] = frozenset()) -> str:
         """The main text without the given subtrees."""
-        keep = [not d for d in self.dropped]
+        keep = self.kept()
         for begin, end, value in self.subtrees:
             if value in templates:
                 keep[begin:end] = [False] * (end - begin)
-        marked = any(m and not d and p and not p.isspace()
-                     for p, d, m in zip(self.pieces, self.dropped, self.main, strict=True))
-        return " ".join("".join(
-            " " if piece is None else piece
-            for piece, kept, main in zip(self.pieces, keep, self.main, strict=True)
-            if piece is None or kept and (main or not marked)).split())
+        return " ".join("".join(" " if piece is None else piece for piece, kept in zip(self.pieces, keep, strict=True)
+                                if piece is None or kept).split())
 
 
 def _roles(attributes: str) -> set[str]:
@@ -150,13 +163,16 @@ def parse(source: str) -> Page:
     return page
 
 
-def _host(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_host", F.coalesce(
-        F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit("")))
+def _keyed(pages: DataFrame) -> DataFrame:
+    """Adds each page's host, and a key that pages with the same host and html share."""
+    host = F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)
+    return (pages.withColumn("_host", F.coalesce(F.lower(host), F.lit("")))
+            .withColumn("_page", F.md5(F.concat("_host", F.lit("\n"), "html"))))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Rows of (host, templates): hashes of the subtrees that many pages of a host share.
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE,
+                   many_pages: int = MANY_PAGES) -> DataFrame:
+    """Rows of (host, subtree): hashes of the subtrees that many pages of a host share.
 
     Pages with the same main text count once, so a page's copies don't make it a template.
     """
@@ -175,15 +191,32 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
                 [pa.array(hosts, pa.string()), pa.array(values, pa.int64()), pa.array(texts, pa.int64())],
                 names=["host", "subtree", "page"])
 
-    seen = (_host(pages).where("html is not null").select("_host", "html")
+    checkpoint_dir(pages.sparkSession)
+    # Kept, as it is read twice and small: most subtrees stand on one page.
+    seen = (_keyed(pages).where("html is not null").select("_host", "html")
             .mapInArrow(hashes, "host string, subtree long, page long").distinct()
-            .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
-    # Counts for each host are few: those of subtrees on one page or two are gone by now.
-    return (seen.groupBy("host").agg(
-        F.max(F.when(F.col("subtree").isNull(), F.col("n"))).alias("pages"),
-        F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "n"))).alias("found"))
-        .select("host", F.transform(F.filter("found", lambda s: s.n >= min_share * F.col("pages")),
-                                    lambda s: s.subtree).alias("templates")))
+            .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).checkpoint())
+    sizes = seen.where("subtree is null").select("host", F.col("n").alias("pages"))
+    return (seen.where("subtree is not null").join(sizes, "host")
+            .where(F.col("n") >= F.least(F.lit(many_pages), min_share * F.col("pages")))
+            .select("host", "subtree"))
+
+
+def _page_templates(pages: DataFrame) -> DataFrame:
+    """Rows of (_of, _templates): the templates in the main text of the pages with a key."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [parse(source).removable() for source in batch.column("html").to_pylist()]
+            rows = pa.array([i for i, values in enumerate(found) for _ in values], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_page").take(rows), batch.column("_host").take(rows),
+                 pa.array([value for values in found for value in values], pa.int64())],
+                names=["_of", "host", "subtree"])
+
+    return (_keyed(pages).where("html is not null").select("_page", "_host", "html")
+            .mapInArrow(hashes, "_of string, host string, subtree long")
+            .join(site_templates(pages), ["host", "subtree"])
+            .groupBy("_of").agg(F.collect_set("subtree").alias("_templates")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -193,9 +226,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     empty text; pages with a null or odd url form a host of their own; repeated rows give the
     same text; existing ``text`` columns are replaced.
     """
-    kept = _host(pages.drop("text", "_host", "_templates"))
-    templates = site_templates(pages).select(F.col("host").alias("_of"), F.col("templates").alias("_templates"))
-    joined = kept.join(templates, F.col("_host") == F.col("_of"), "left").drop("_of", "_host")
+    kept = _keyed(pages.drop("text", "_host", "_page", "_of", "_templates"))
+    joined = kept.join(_page_templates(pages), F.col("_page") == F.col("_of"), "left").drop("_of", "_host", "_page")
     names = [c for c in joined.columns if c not in ("_templates",)]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
