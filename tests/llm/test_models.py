@@ -131,6 +131,19 @@ def test_notice_on_few_of_many_pages_goes(spark):
     assert found == {i: f"Text {i}" + " A quoted passage" * (i % 150 == 149) for i in range(1000)}
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<div class='layout has-sidebar'><article>Long text</article></div><p>More</p>", "Long text"),
+    ("<div class='widget-text'><p>Long text</p></div>", "Long text"),
+    ("<div class='widget'><article>Long text<div class='share'>Share</div></article></div><p>More</p>", "Long text"),
+    ("<div class='sidebar'><article>Teaser</article></div><p>The long text</p>", "The long text"),
+    ("<div class='sidebar'><article>A long teaser</article></div><article>Text</article>", "Text"),
+    ("<p>Text</p><div class='comments-area'><article>A long comment</article></div>", "Text"),
+    ("<p>Text</p><div class='widget'>A long list of links</div>", "Text"),
+])
+def test_side_names_spare_the_article(source, text):
+    assert html_extraction.parse(source).texts() == text
+
+
 def test_empty_batch_trains_nothing():
     empty = pa.RecordBatch.from_arrays([pa.array([], pa.string())], names=["text"])
     assert toxicity.train_model(empty, np.zeros(0, np.int64))

@@ -41,13 +41,18 @@ _BLOCKS = _TEXT_BLOCKS | frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header hr "
     "html main menu nav ol section summary table tbody tfoot thead ul head".split())
 _NEVER_TEXT = frozenset("head nav aside footer form menu dialog button select label".split())
-#: Words in a class, id or role that mark an element as no main text.
-_SIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies consent disqus footer header masthead menu nav navbar navigation "
-    "newsletter notice notices pager pagination popup promo related respond search share sharing "
-    "sidebar signup social sponsored subscribe toolbar widget".split())
-_MAIN_WORDS = frozenset({"main", "article", "articlebody"})
+#: Whole names in a class, id or role of elements with no main text, unless they hold the article.
+_SIDE_NAMES = frozenset(
+    "ad ad-banner ad-container ad-slot ad-unit ads adsbygoogle advert advertisement adverts banner breadcrumb "
+    "breadcrumbs complementary contentinfo cookie cookie-banner cookie-consent cookie-notice cookies consent "
+    "footer header main-menu main-navigation masthead menu nav nav-links nav-menu navbar navigation newsletter "
+    "notice notices pager pagination popup post-navigation search share share-buttons sharing sidebar signup "
+    "site-footer site-header site-navigation social social-links social-share subscribe toolbar widget".split())
+#: Names of elements whose articles are not the page's own, such as readers' comments.
+_OTHERS_NAMES = frozenset(
+    "comment comment-list comment-respond comments comments-area disqus disqus_thread promo related "
+    "related-posts respond sponsored".split())
+_MAIN_NAMES = frozenset("main main-content article article-body article-content articlebody".split())
 
 
 @dataclass
@@ -55,6 +60,7 @@ class _Element:
     tag: str
     begins: int
     dropped: bool
+    aside: int
     main: bool
 
 
@@ -63,17 +69,24 @@ class Page:
     """Texts of a page in order, None between blocks, and what is known of its subtrees."""
 
     pieces: list[str | None] = field(default_factory=list)
-    #: Of each piece: dropped in any case; part of a marked article.
+    #: Of each piece: dropped in any case; how many elements named as no main text are around it;
+    #: part of an article marked inside all of these.
     dropped: list[bool] = field(default_factory=list)
+    aside: list[int] = field(default_factory=list)
     main: list[bool] = field(default_factory=list)
     #: First piece, end and hash of every subtree that may be a template.
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
     def kept(self) -> list[bool]:
         """Which pieces are main text if no subtree is a template."""
-        texts = [not d and bool(p) and not p.isspace() for p, d in zip(self.pieces, self.dropped, strict=True)]
-        marked = any(t and m for t, m in zip(texts, self.main, strict=True))
-        return [not d and (m or not marked) for d, m in zip(self.dropped, self.main, strict=True)]
+        places = list(zip(self.aside, self.main, strict=True))
+        lengths = {(0, False): 0}
+        for piece, dropped, place in zip(self.pieces, self.dropped, places, strict=True):
+            if piece and not dropped and not piece.isspace() and (place[1] or not place[0]):
+                lengths[place] = lengths.get(place, 0) + len(piece)
+        # An article inside a side element is the page's own if it is longer than the text outside.
+        chosen = (0, True) if (0, True) in lengths else max(lengths, key=lengths.__getitem__)
+        return [not d and place == chosen for d, place in zip(self.dropped, places, strict=True)]
 
     def removable(self) -> set[int]:
         """Subtrees that hold main text."""
@@ -91,19 +104,19 @@ class Page:
                                 if piece is None or kept).split())
 
 
-def _roles(attributes: str) -> set[str]:
-    """Words in an element's class, id and role."""
-    return {word for _, value in _ATTRIBUTE.findall(attributes)
-            for word in re.split(r"[^a-z]+", value.lower())}
+def _names(attributes: str) -> set[str]:
+    """Names in an element's class, id and role."""
+    return {name for _, value in _ATTRIBUTE.findall(attributes) for name in value.strip("\"'").lower().split()}
 
 
 def parse(source: str) -> Page:
     """Read a page, however broken its markup."""
-    page, stack, at = Page(), [_Element("", 0, False, False)], 0
+    page, stack, at = Page(), [_Element("", 0, False, 0, False)], 0
 
     def add(piece: str | None) -> None:
         page.pieces.append(piece)
         page.dropped.append(stack[-1].dropped)
+        page.aside.append(stack[-1].aside)
         page.main.append(stack[-1].main)
 
     def close(depth: int) -> None:
@@ -153,12 +166,14 @@ def parse(source: str) -> Page:
             add(None)
         if tag in _VOID or found[3].endswith("/") and tag not in _BLOCKS:
             continue
-        above, roles = stack[-1], _roles(found[3]) if "=" in found[3] else set()
-        main = tag in ("article", "main") or bool(roles & _MAIN_WORDS)
-        side = (tag in _NEVER_TEXT or tag == "header" and not above.main
-                or tag not in ("html", "body", "article", "main") and bool(roles & _SIDE_WORDS)
-                or "hidden" in found[3].split())
-        stack.append(_Element(tag, len(page.pieces), above.dropped or side, above.main or main))
+        above, names = stack[-1], _names(found[3]) if "=" in found[3] else set()
+        main = tag in ("article", "main") or bool(names & _MAIN_NAMES)
+        named = tag not in ("html", "body", "article", "main")
+        dropped = (tag in _NEVER_TEXT or tag == "header" and not above.main
+                   or named and bool(names & _OTHERS_NAMES) or "hidden" in found[3].split())
+        side = named and not main and bool(names & _SIDE_NAMES)
+        stack.append(_Element(tag, len(page.pieces), above.dropped or dropped, above.aside + side,
+                              main or above.main and not side))
     close(1)
     return page
 
