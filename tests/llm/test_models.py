@@ -131,6 +131,15 @@ def test_notice_on_few_of_many_pages_goes(spark):
     assert found == {i: f"Text {i}" + " A quoted passage" * (i % 150 == 149) for i in range(1000)}
 
 
+def test_notice_beside_the_article_goes(spark):
+    # Made up: all pages repeat a notice in their main part and a greeting in their article.
+    source = "<main><p>Site notice</p><article><p>Hello</p><p>Text {}</p></article></main>"
+    pages = spark.createDataFrame([(i, "https://main.example/", source.format(i)) for i in range(8)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_extraction.extract_text(pages).collect()}
+    assert found == {i: f"Hello Text {i}" for i in range(8)}
+
+
 @pytest.mark.parametrize("source, text", [
     ("<div class='layout has-sidebar'><article>Long text</article></div><p>More</p>", "Long text"),
     ("<div class='widget-text'><p>Long text</p></div>", "Long text"),

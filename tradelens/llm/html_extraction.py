@@ -3,8 +3,8 @@
 What a site repeats is not the page's own text: the subtrees of every page are hashed, Spark
 counts for each host on how many different pages each one stands, and those that stand on many
 are cut out. Elements that never hold main text go in any case: scripts, menus, adverts, forms,
-comments and the like. Where a page marks its article, only the article counts, and its
-paragraphs stay even if other pages repeat them.
+comments and the like. Where a page marks its main part or article, only that counts, and an
+article's paragraphs stay even if other pages repeat them.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ _SIDE_NAMES = frozenset(
 _OTHERS_NAMES = frozenset(
     "comment comment-list comment-respond comments comments-area disqus disqus_thread promo related "
     "related-posts respond sponsored".split())
-_MAIN_NAMES = frozenset("main main-content article article-body article-content articlebody".split())
+_ARTICLE_NAMES = frozenset("article article-body article-content articlebody".split())
+_MAIN_NAMES = _ARTICLE_NAMES | {"main", "main-content"}
 
 
 @dataclass
@@ -62,6 +63,7 @@ class _Element:
     dropped: bool
     aside: int
     main: bool
+    article: bool
 
 
 @dataclass
@@ -70,7 +72,7 @@ class Page:
 
     pieces: list[str | None] = field(default_factory=list)
     #: Of each piece: dropped in any case; how many elements named as no main text are around it;
-    #: part of an article marked inside all of these.
+    #: part of a main part or article marked inside all of these.
     dropped: list[bool] = field(default_factory=list)
     aside: list[int] = field(default_factory=list)
     main: list[bool] = field(default_factory=list)
@@ -111,7 +113,7 @@ def _names(attributes: str) -> set[str]:
 
 def parse(source: str) -> Page:
     """Read a page, however broken its markup."""
-    page, stack, at = Page(), [_Element("", 0, False, 0, False)], 0
+    page, stack, at = Page(), [_Element("", 0, False, 0, False, False)], 0
 
     def add(piece: str | None) -> None:
         page.pieces.append(piece)
@@ -122,8 +124,8 @@ def parse(source: str) -> Page:
     def close(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
-            # Paragraphs of a marked article stay, whoever else has them.
-            if element.tag in _BLOCKS and not (element.main and element.tag in _TEXT_BLOCKS) and (
+            # Paragraphs of an article stay, whoever else has them.
+            if element.tag in _BLOCKS and not (element.article and element.tag in _TEXT_BLOCKS) and (
                     element.tag not in ("html", "body", "main", "article")):
                 inside = " ".join(" | " if p is None else p for p in page.pieces[element.begins:]).split()
                 if any(p != "|" for p in inside):
@@ -167,13 +169,14 @@ def parse(source: str) -> Page:
         if tag in _VOID or found[3].endswith("/") and tag not in _BLOCKS:
             continue
         above, names = stack[-1], _names(found[3]) if "=" in found[3] else set()
+        article = tag == "article" or bool(names & _ARTICLE_NAMES)
         main = tag in ("article", "main") or bool(names & _MAIN_NAMES)
         named = tag not in ("html", "body", "article", "main")
         dropped = (tag in _NEVER_TEXT or tag == "header" and not above.main
                    or named and bool(names & _OTHERS_NAMES) or "hidden" in found[3].split())
         side = named and not main and bool(names & _SIDE_NAMES)
         stack.append(_Element(tag, len(page.pieces), above.dropped or dropped, above.aside + side,
-                              main or above.main and not side))
+                              main or above.main and not side, article or above.article and not side))
     close(1)
     return page
 
