@@ -131,6 +131,16 @@ def test_notice_on_few_of_many_pages_goes(spark):
     assert found == {i: f"Text {i}" + " A quoted passage" * (i % 150 == 149) for i in range(1000)}
 
 
+def test_templates_are_rows(spark):
+    """No row grows with the number of blocks that a site repeats."""
+    blocks = "".join(f"<div>Part {k}</div>" for k in range(50))
+    pages = spark.createDataFrame([(i, "https://parts.example/", f"{blocks}<p>Text {i}</p>") for i in range(6)],
+                                  "page_id long, url string, html string")
+    templates = html_extraction.site_templates(pages)
+    assert dict(templates.dtypes) == {"host": "string", "subtree": "bigint"}
+    assert templates.distinct().count() == templates.count() == 50
+
+
 def test_notice_beside_the_article_goes(spark):
     # Made up: all pages repeat a notice in their main part and a greeting in their article.
     source = "<main><p>Site notice</p><article><p>Hello</p><p>Text {}</p></article></main>"
