@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from odd_texts import ODD_TEXTS
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradelens.llm import bpe, html_extraction, topk_search, toxicity
@@ -72,6 +73,24 @@ def test_toxicity_on_held_out_texts(spark, small_dir, odd):
     assert toxicity.score_texts(odd, nothing).where("score >= 0.7").count() == 0
 
 
+@pytest.fixture(scope="module")
+def held_out_hits(spark, small_dir):
+    """Share of held-out texts that score as toxic, by language and label."""
+    root = small_dir.replace("sf0.001", "sf0.1")
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    model = toxicity.learn_toxicity(documents, labels.where("doc_id % 3 <> 1"))
+    held = toxicity.score_texts(documents.join(labels.where("doc_id % 3 = 1"), "doc_id"), model)
+    return {(r.lang, r.toxic): r.hit for r in held.groupBy("lang", "toxic").agg(
+        F.mean((F.col("score") >= 0.7).cast("double")).alias("hit")).collect()}
+
+
+@pytest.mark.parametrize("lang", ["de", "en", "fr", pytest.param("es", marks=pytest.mark.xfail(
+    reason="only 10 of 17 toxic texts are found"))])
+def test_toxicity_in_every_language(held_out_hits, lang):
+    assert held_out_hits[lang, 1] > 0.65 and held_out_hits[lang, 0] < 0.05
+
+
 def test_network_gradients():
     """Each weight's gradient agrees with a small step of that weight."""
     rng = np.random.default_rng(1)

@@ -34,7 +34,7 @@ PLAIN = 0.8
 #: Times that the windows to learn from are chosen.
 ROUNDS = 4
 #: Texts of each class added to every count, so that a few texts prove little.
-DOUBT = 3.0
+DOUBT = 1.0
 #: Windows scored together, few enough for a processor's cache.
 BLOCK = 1024
 
@@ -73,7 +73,8 @@ class Evidence:
 
     def __init__(self, features: np.ndarray, toxic: np.ndarray, other: np.ndarray):
         toxic, other = np.maximum(toxic, 0), np.maximum(other, 0)
-        scale = (toxic.sum() + 1.0) / (other.sum() + 1.0)
+        # Rare toxic texts aren't weighed up: a common syllable in a few of them would look like proof.
+        scale = max((toxic.sum() + 1.0) / (other.sum() + 1.0), 1.0)
         strength = np.log((toxic + DOUBT) / (other * scale + DOUBT))
         order = np.argsort(np.abs(strength), kind="stable")
         bucket = (features[order].astype(np.uint64) % np.uint64(BUCKETS)).astype(np.int64)
