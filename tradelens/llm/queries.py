@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tradelens.llm import (
     bpe,
+    byte_bpe,
     chat_format,
+    conversation_repair,
     html_extraction,
     jaccard_join,
+    lexical_search,
     quality_rules,
     sharding,
     source_mixing,
@@ -51,6 +54,17 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """As ``document_tokens``, with the byte-level vocabulary for many languages."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    texts = read_table(spark, root, "documents").select("doc_id", "text")
+    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(texts, ranks).drop("text"), ranks)
+    return decoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
@@ -76,6 +90,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk_search.top_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0), 5)
 
 
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents of highest score for each benchmark item."""
+    found = lexical_search.top_documents(read_table(spark, root, "documents"),
+                                         read_table(spark, root, "benchmark"), 10)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, learnt from two thirds of the labels."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
@@ -117,6 +138,19 @@ def conversation_texts(turns: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
 
 
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and repair of each conversation in ``conversations``; no turns need no repair."""
+    lines = F.transform("repaired", lambda t: F.concat(t.role, F.lit(":"), t.text))
+    repairs = conversation_repair.repair_conversations(turns).withColumn(
+        "repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).withColumnRenamed("conv_id", "_conv")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    joined = conversations.join(repairs, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
+    return joined.select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of each document, and its shard if there were one more."""
     text = F.coalesce("text", F.lit(""))
