@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tradelens.operators import normalize, ordered
+from tradelens.operators import normalize, ordered, performance
 from tradelens.plans import queries
+from tradelens.session import cut_lineage
 
 
 def _plan(df) -> str:
@@ -29,9 +30,26 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
         assert unused not in read_schema
 
 
-def test_ordered_scan_has_no_window_over_everything(spark, small_dir):
+@pytest.mark.parametrize("name", ["equity_curve", "account_equity_curves", "account_performance", "trade_sequence"])
+def test_ordered_queries_read_the_trade_log_once(spark, small_dir, name, monkeypatch):
+    kept = []
+
+    def keep(df):
+        kept.append(_plan(df))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(ordered, "cut_lineage", keep)
+    monkeypatch.setattr(performance, "cut_lineage", keep)
+    last = _plan(getattr(queries, name)(spark, small_dir))
+    assert sum(plan.split("== Initial Plan ==")[0].count("trade_log.parquet") for plan in [*kept, last]) == 1
+
+
+def test_ordered_scan_has_no_window_over_everything(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordered, "cut_lineage", lambda df: plans.append(_plan(df)) or df)
     norm = normalize.valid_trades(spark.read.parquet(f"{small_dir}/trade_log.parquet"))
-    plan = _plan(ordered.equity_curve(norm))
-    assert "_slot" in plan.split("hashpartitioning(")[1].split(")")[0]
-    # Only the table of days, a row each, is carried in a single task.
-    assert plan.count("SinglePartition") <= 1
+    plans.append(_plan(ordered.equity_curve(norm)))
+    for plan in plans:
+        assert "_slot" in plan.split("hashpartitioning(")[1].split(")")[0]
+        # Only the table of days, a row each, is carried in a single task.
+        assert plan.count("SinglePartition") <= 1

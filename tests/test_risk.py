@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,18 +129,30 @@ def test_invalid_value_counts(spark):
     assert got == {"ParallelShift": 1, "VolShock": 1}
 
 
-def test_narrowing_brackets_stay_exact(spark):
+@pytest.mark.parametrize("accuracy", [100, 1000, quantiles.ACCURACY])
+def test_percentiles_are_exact_with_any_sketch(spark, accuracy):
     rnd = random.Random(4)
-    # Made-up values: many distinct values plus a hot value, ranked in small brackets.
+    # Made-up values: many distinct values plus a hot value.
     values = [rnd.uniform(-1e4, 1e4) for _ in range(6000)] + [3.0] * 3000
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
-    probs = [0.01, 0.05, 0.4, 0.5, 0.99]
-    got = quantiles.exact_percentiles(df, "v", probs, accuracy=1000,
-                                      max_bracket_rows=50)
-    for r in got.collect():
+    got = quantiles.exact_percentiles(df, "v", [0.0, 0.01, 0.05, 0.4, 0.5, 0.99, 1.0], accuracy=accuracy).collect()
+    assert len(got) == 7
+    for r in got:
         assert r["q"] == pytest.approx(np.percentile(values, r["p"] * 100))
 
 
+def test_percentiles_of_many_groups(spark):
+    rnd = random.Random(8)
+    # Made-up values in 10,000 groups of 1 to 12, and one large group.
+    groups = {g: [rnd.gauss(0, 100) for _ in range(1 + g % 12)] for g in range(10_000)}
+    groups[-1] = [rnd.gauss(0, 100) for _ in range(5000)]
+    df = spark.createDataFrame(pd.DataFrame([(g, v) for g, vs in groups.items() for v in vs], columns=["g", "v"]))
+    got = quantiles.exact_percentiles(df, "v", [0.05, 0.5], by=("g",)).collect()
+    assert len(got) == 2 * len(groups)
+    for r in got:
+        assert r["q"] == pytest.approx(np.percentile(groups[r["g"]], r["p"] * 100))
+
+
 def test_approx_tail_risk_threshold_is_near_rank_and_tail_exact(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/mc_scenarios.parquet")
     values = sorted(r[0] for r in risk.usable(df, "PortfolioPnL").select("PortfolioPnL")

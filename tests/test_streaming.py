@@ -13,6 +13,7 @@ from builders import BAR_SCHEMA, TRADE_LOG_SCHEMA, trade
 from compare import diff_frames
 from tradelens.operators import market, normalize, performance
 from tradelens.plans import queries
+from tradelens.streaming import alerts, batches
 from tradelens.streaming import prices as price_stream
 from tradelens.streaming import trades as trade_stream
 
@@ -63,7 +64,7 @@ def test_pair_performance_stream_equals_batch(spark, odd_dir, scratch):
             trade_stream.read_stream(spark, source, raw.schema), out, ckpt)
         q.awaitTermination()
     want = performance.pair_performance(normalize.valid_trades(raw)).toPandas()
-    got = spark.read.parquet(out).toPandas()
+    got = batches.read_latest(spark, out, ["PairName"]).toPandas()
     assert diff_frames(got, want) is None
 
 
@@ -75,22 +76,22 @@ def _bar(minute, close, received_minute, pair="EUR/USD"):
 
 def test_price_kpis_stream_applies_corrections_and_late_bars(spark, scratch):
     # Made-up deliveries: a resend, a later correction and a late bar.
-    batches = [
+    deliveries = [
         [_bar(0, 1.10, 1), _bar(1, 1.11, 2), _bar(2, 1.12, 3)],
         [_bar(1, 1.11, 2), _bar(1, 1.30, 10)],
         [_bar(-5, 0.90, 20), _bar(3, float("nan"), 21)],
     ]
     source = os.path.join(scratch, "bars")
-    out, table, ckpt = (os.path.join(scratch, x) for x in ("kpis", "current", "ckpt"))
+    out, ckpt = os.path.join(scratch, "kpis"), os.path.join(scratch, "ckpt")
     everything = []
-    for rows in batches:
+    for rows in deliveries:
         everything += rows
         spark.createDataFrame(rows, BAR_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         q = price_stream.price_kpis_stream(
-            trade_stream.read_stream(spark, source, BAR_SCHEMA), table, out, ckpt)
+            trade_stream.read_stream(spark, source, BAR_SCHEMA), out, ckpt)
         q.awaitTermination()
     want = market.price_kpis(spark.createDataFrame(everything, BAR_SCHEMA)).toPandas()
-    got = spark.read.parquet(out).toPandas()
+    got = price_stream.streamed_price_kpis(spark, out).toPandas()
     assert diff_frames(got, want) is None
     r = got.iloc[0]
     assert r["HighestPrice"] == 1.31 and r["CurrentPrice"] == 1.12 and r["LowestPrice"] == 0.89
@@ -123,13 +124,7 @@ def test_batch_replayed_after_a_stop_inside_it_is_not_doubled(spark, odd_dir, sc
     q = trade_stream.normalize_stream(trade_stream.read_stream(spark, source, raw.schema),
                                       valid, quarantine, ckpt)
     q.awaitTermination()
-    # A stop after the batch wrote its output but before it was committed:
-    # the commit record of the last batch is missing on restart.
-    commits = os.path.join(ckpt, "commits")
-    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
+    _lose_last_commit(ckpt)
     _feed(spark, staging, source, 2)
     q = trade_stream.normalize_stream(trade_stream.read_stream(spark, source, raw.schema),
                                       valid, quarantine, ckpt)
@@ -141,7 +136,8 @@ def test_batch_replayed_after_a_stop_inside_it_is_not_doubled(spark, odd_dir, sc
 
 @pytest.mark.parametrize("name, batch", [
     ("trade_log_stream_normalization", "valid_trades"), ("pair_performance_stream", "pair_performance"),
-    ("price_kpis_stream", "price_kpis")])
+    ("price_kpis_stream", "price_kpis"), ("price_bar_upsert", "price_bar_upsert"),
+    ("trade_upsert", "trade_upsert"), ("daily_loss_alerts_stream", "daily_loss_alerts_stream")])
 def test_streams_of_folder_tables_equal_batch_queries(spark, odd_dir, scratch, name, batch):
     root = os.path.join(scratch, "tables")
     for table in ("trade_log", "price_bars"):
@@ -151,3 +147,38 @@ def test_streams_of_folder_tables_equal_batch_queries(spark, odd_dir, scratch, n
     # The same run again has nothing new to read and keeps its result.
     again = getattr(queries, name)(spark, root, os.path.join(scratch, "run"))
     assert again.count() == got.count()
+
+
+def _lose_last_commit(checkpoint):
+    """As if the job had stopped after a batch wrote its output, before it was committed."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_alerts_are_withdrawn_and_moved_by_corrections(spark, scratch):
+    base = dt.datetime(2024, 4, 1)
+
+    def line(trade_id, loss, hour, account=1, day=5):
+        # Made up: a trade of one unit that loses a round sum.
+        return trade(trade_id, entry=50_000.0, exit_=50_000.0 - loss, size=1.0, commission=0.0, account=account,
+                     exit_text=f"2024-03-{day:02d} 10:00:00", recorded=base + dt.timedelta(hours=hour))
+
+    parts = [
+        ([line(1, 6000.0, 1), line(2, 3999.995, 2), line(3, 20_000.0, 3, account=2)], {(1, 5): 2, (2, 5): 1}),
+        # A resent line, a correction that undoes an alert, and one that moves a trade to another day.
+        ([line(1, 6000.0, 1), line(2, 3000.0, 9), line(3, 20_000.0, 9, account=2, day=6)], {(2, 6): 1}),
+        # A line that arrives after its own correction, and a trade that changes its account.
+        ([line(2, 9000.0, 5), line(3, 20_000.0, 10, account=1, day=5)], {(1, 5): 3}),
+    ]
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("log", "out", "ckpt"))
+    for rows, want in parts:
+        spark.createDataFrame(rows, TRADE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        for _ in range(2):
+            stream = trade_stream.read_stream(spark, source, TRADE_LOG_SCHEMA)
+            alerts.daily_loss_stream(stream, out, ckpt).awaitTermination()
+            got = {(r["AccountID"], r["ExitDate"].day): r["Trades"] for r in alerts.daily_loss_alerts(spark, out).collect()}
+            assert got == want
+            _lose_last_commit(ckpt)

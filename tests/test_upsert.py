@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
-from builders import BAR_SCHEMA, TRADE_LOG_SCHEMA, trade
+from builders import TRADE_LOG_SCHEMA, trade
 from compare import diff_frames
-from tradelens.operators import market, normalize, upsert
+from tradelens.operators import market, normalize
+from tradelens.streaming import batches
 
 
 def _lines(spark):
@@ -20,31 +22,21 @@ def _lines(spark):
 
 
 def test_latest_line_wins(spark):
-    got = {r["TradeID"]: r["ExitPrice"] for r in upsert.trade_upsert(_lines(spark)).collect()}
+    got = {r["TradeID"]: r["ExitPrice"] for r in market.latest_by_key(_lines(spark), ["TradeID"], "RecordedAt").collect()}
     assert got == {1: 1.25, 2: 1.1}
 
 
 def test_batches_in_any_split_and_rerun_give_same_table(spark, scratch):
     valid = _lines(spark).orderBy("RecordedAt").collect()
     schema = _lines(spark).schema
-    table = upsert.VersionedTable(spark, scratch + "/trades")
+    source, table, ckpt = (os.path.join(scratch, x) for x in ("lines", "current", "ckpt"))
     for batch in (valid[3:], valid[:2], valid[:2], valid[2:3]):
-        table.merge(spark.createDataFrame(batch, schema), ["TradeID"], "RecordedAt")
-    want = upsert.trade_upsert(_lines(spark)).toPandas()
-    assert diff_frames(table.current().toPandas(), want) is None
-    assert table.versions() == [1, 2, 3, 4]
-
-
-def test_bar_merge_is_order_free(spark):
-    t0 = dt.datetime(2024, 6, 1)
-    # Made-up bars: a correction delivered before the original.
-    late = (t0, "EUR/USD", 1.0, 1.2, 0.9, 1.1, 5.0, 0.1, t0.replace(hour=3))
-    early = (t0, "EUR/USD", 1.0, 1.1, 0.9, 1.05, 5.0, 0.1, t0.replace(hour=1))
-    other = (t0, "eur/usd", 1.0, 1.1, 0.9, 1.0, 5.0, 0.1, t0.replace(hour=1))
-    a = market.merge_bars(spark.createDataFrame([late], BAR_SCHEMA),
-                          spark.createDataFrame([early, other], BAR_SCHEMA))
-    rows = {r["PairName"]: r["Close"] for r in a.collect()}
-    assert rows == {"EUR/USD": 1.1, "eur/usd": 1.0}
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        batches.merge_latest(stream, ["TradeID"], "RecordedAt", table, ckpt).awaitTermination()
+    want = market.latest_by_key(_lines(spark), ["TradeID"], "RecordedAt").toPandas()
+    got = batches.read_latest(spark, table, ["TradeID"], "RecordedAt").select(*want.columns)
+    assert diff_frames(got.toPandas(), want) is None
 
 
 def test_price_series_equals_sorted_bars(spark, odd_dir):

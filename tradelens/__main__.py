@@ -2,6 +2,7 @@
 
     python -m tradelens pair_performance /data/fx --output /out/pairs --format csv
     python -m tradelens analysis_run /data/fx --output /out/run-2024-12-31
+    python -m tradelens dashboard_refresh /data/fx --output /shared/dashboard
     python -m tradelens --list
 
 Run it with ``python`` where PySpark is installed, or pass this file to
@@ -14,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from tradelens.plans import jobs, queries
+from tradelens.plans import dashboard, jobs, queries
 from tradelens.session import build_session
 from tradelens.sources.sinks import csv_sink, parquet_sink
 
-HELPERS = {"trade_log", "normalized_trades", "scenarios", "price_bars", "tagged_trades"}
+HELPERS = {"trade_log", "normalized_trades", "scenarios", "price_bars", "tagged_trades", "run_folder"}
 
 
 def query_names() -> list[str]:
@@ -47,6 +48,11 @@ def main(argv=None) -> int:
         status = jobs.analysis_run(spark, args.input, args.output)
         status.show(truncate=False)
         return 0 if all(r["Status"] == "SUCCEEDED" for r in status.collect()) else 1
+    if args.query == "dashboard_refresh":
+        if not args.output:
+            parser.error("dashboard_refresh needs --output for the dashboard's folder")
+        dashboard.dashboard_refresh(spark, args.input, args.output).show(truncate=False)
+        return 0
     if args.query not in query_names():
         parser.error(f"unknown query {args.query}; use --list")
     result = getattr(queries, args.query)(spark, args.input)

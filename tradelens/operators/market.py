@@ -35,15 +35,6 @@ def current_bars(bars: DataFrame) -> DataFrame:
     return latest_by_key(bars.filter(F.col("DateTime").isNotNull()), BAR_KEY, "ReceivedAt")
 
 
-def merge_bars(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deliveries into the current bars.
-
-    The result depends only on the set of deliveries seen, so batches may
-    arrive in any order or split, and merging a batch twice changes nothing.
-    """
-    return current_bars(current.unionByName(batch.select(*current.columns)))
-
-
 def price_series(bars: DataFrame) -> DataFrame:
     """Close series of each pair in time order, with a 1-based SeriesIndex.
 

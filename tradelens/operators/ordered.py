@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.cleaning import whole_second
+from tradelens.session import cut_lineage
+
 # Trade ids of a slot, and of a "day", for trades without an exit time.
 IDS_PER_SLOT = 1 << 10
 IDS_PER_DAY = 1 << 22
@@ -41,7 +43,7 @@ def with_exit_second(df: DataFrame) -> DataFrame:
 SLOT = ["_late", "_day", "_slot"]
 
 
-def _with_slots(df: DataFrame, order: list[str]) -> DataFrame:
+def with_slots(df: DataFrame, order: list[str]) -> DataFrame:
     """Add the slot of each row: a fixed function of its first order columns."""
     time = F.col(order[0])
     rank = F.coalesce(F.col(order[1]).cast("long"), F.lit((1 << 63) - 1)) if len(order) > 1 else F.lit(0)
@@ -58,21 +60,22 @@ def _scan_slots(df: DataFrame, value: str, order: list[str], pb: list[str]) -> D
     sort = [F.col(c).asc_nulls_last() for c in order]
     slots = Window.partitionBy(*pb, *SLOT).orderBy(*sort)
     frame = slots.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (_with_slots(df, order)
+    return (with_slots(df, order)
             .withColumns({"_rn": F.row_number().over(slots).cast("long"),
                           "_s": F.sum(value).over(frame)})
             .withColumn("_m", F.max("_s").over(frame)))
 
 
-def _carried(local: DataFrame, pb: list[str]) -> DataFrame:
-    """Per slot: rows ``_rows``, money ``_off`` and peak ``_pin`` of everything before it.
-
-    Also the slot's lowest running sum ``_low`` and largest fall ``_fall``.
-    """
-    slots = local.groupBy(*pb, *SLOT).agg(
+def _slot_totals(local: DataFrame, pb: list[str]) -> DataFrame:
+    """Per slot: its rows, money, extremes of the running sum and largest fall ``_fall``."""
+    return local.groupBy(*pb, *SLOT).agg(
         F.count(F.lit(1)).alias("_c"), F.coalesce(F.max_by("_s", "_rn"), F.lit(0.0)).alias("_t"),
         F.max("_s").alias("_high"), F.min("_s").alias("_low"), F.max(F.col("_m") - F.col("_s")).alias("_fall"))
 
+
+def _carried(slots: DataFrame, pb: list[str]) -> DataFrame:
+    """Per slot: rows ``_rows``, money ``_off`` and peak ``_pin`` of everything before it."""
+
     def before(keys: list[str], by: list[str]):
         return (Window.partitionBy(*keys).orderBy(*by)
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -104,8 +107,9 @@ def prefix_scan(df: DataFrame, value: str, order: list[str],
     running sum so far).
     """
     pb = list(partition_by)
-    local = _scan_slots(df, value, order, pb)
-    joined = local.join(_carried(local, pb).drop("_low", "_fall"), [*pb, *SLOT])
+    # The rows are used twice, so they are worked out once and kept.
+    local = cut_lineage(_scan_slots(df, value, order, pb))
+    joined = local.join(_carried(_slot_totals(local, pb), pb).drop("_low", "_fall"), [*pb, *SLOT])
     return joined.withColumns({
         "_seq": F.col("_rows") + F.col("_rn"),
         "_cum": F.col("_off") + F.col("_s"),
@@ -120,7 +124,8 @@ def deepest_fall(df: DataFrame, value: str, order: list[str], partition_by: tupl
     """
     pb = list(partition_by)
     fall = F.greatest(F.col("_fall"), F.col("_pin") - (F.col("_off") + F.col("_low")))
-    return _carried(_scan_slots(df, value, order, pb), pb).groupBy(*pb).agg(
+    slots = cut_lineage(_slot_totals(_scan_slots(df, value, order, pb), pb))
+    return _carried(slots, pb).groupBy(*pb).agg(
         F.greatest(F.lit(0.0), F.coalesce(F.max(fall), F.lit(0.0))).alias("MaxDrawdown_USD"))
 
 

@@ -26,6 +26,7 @@ from tradelens.operators.ordered import (
 )
 from tradelens.operators.histogram import collect_bounds, histogram
 from tradelens.operators.quantiles import exact_percentiles
+from tradelens.session import cut_lineage
 
 # Signal types kept by the signal table unless the caller passes others.
 DEFAULT_SIGNALS = ["BUY", "SELL", "STRONG_BUY", "STRONG_SELL"]
@@ -58,13 +59,21 @@ def signal_performance(norm: DataFrame, signals=DEFAULT_SIGNALS) -> DataFrame:
                              ["StrategyName", "SignalType"])
 
 
+def _kept(norm: DataFrame, *keys: str) -> DataFrame:
+    """The columns that measures and drawdowns need, worked out once for both."""
+    wanted = ("TradeID", "RecordedAt", "ExitDateTime", "GrossPnL_USD", "Commission_USD", "NetPnL_USD")
+    return cut_lineage(norm.select(*keys, *[c for c in wanted if c in norm.columns]))
+
+
 def performance_summary(norm: DataFrame) -> DataFrame:
     """One-row summary of all trades, with exact median and maximum drawdown.
 
     The median and the drawdown are single numbers found first; one aggregate
-    gives all other measures.
+    gives all other measures. The few columns that they need are kept, so the
+    trades are read and normalized once.
     """
     n = F.col("NetPnL_USD")
+    norm = _kept(norm)
     found = exact_percentiles(norm.filter(n.isNotNull() & ~F.isnan(n)), "NetPnL_USD", [0.5]).collect()
     timed = with_exit_second(norm)
     fall = deepest_fall(timed, "NetPnL_USD", exit_order(timed)).first()["MaxDrawdown_USD"]
@@ -96,7 +105,7 @@ def performance_summary(norm: DataFrame) -> DataFrame:
 
 def account_performance(norm: DataFrame) -> DataFrame:
     """Group measures and maximum drawdown per account."""
-    accounts = norm.filter(F.col("AccountID").isNotNull())
+    accounts = _kept(norm.filter(F.col("AccountID").isNotNull()), "AccountID")
     measures = group_performance(accounts, "AccountID")
     dd = account_max_drawdown(accounts)
     return measures.join(dd, "AccountID", "left").select(
@@ -107,6 +116,7 @@ def account_performance(norm: DataFrame) -> DataFrame:
 def pair_drawdown(norm: DataFrame) -> DataFrame:
     """Per pair: trades, net PnL and the deepest fall of the pair's own equity
     curve below its running peak, trades taken in exit order."""
+    norm = _kept(norm, "PairName")
     totals = norm.groupBy("PairName").agg(F.count(F.lit(1)).alias("TotalTrades"),
                                           F.sum("NetPnL_USD").alias("NetPnL_USD"))
     return totals.join(group_max_drawdown(norm, "PairName"), "PairName")
@@ -148,7 +158,7 @@ def strategy_drawdown_ranking(norm: DataFrame, k: int = 20) -> DataFrame:
     ties are broken by the label. ``limit`` after the sort is a distributed
     top-k.
     """
-    rows = norm.filter(F.col("StrategyName").isNotNull())
+    rows = _kept(norm.filter(F.col("StrategyName").isNotNull()), "StrategyName")
     totals = rows.groupBy("StrategyName").agg(F.count(F.lit(1)).alias("TotalTrades"),
                                               F.sum("NetPnL_USD").alias("NetPnL_USD"))
     perf = totals.join(group_max_drawdown(rows, "StrategyName"), "StrategyName")
@@ -178,7 +188,7 @@ def pnl_histogram(norm: DataFrame, column: str = "NetPnL_USD", bins: int = 20) -
     bin against literal edges; empty bins are kept.
     """
     v = F.col(column)
-    usable = norm.filter(v.isNotNull() & ~F.isnan(v)).select(v.alias("_v"))
+    usable = cut_lineage(norm.filter(v.isNotNull() & ~F.isnan(v)).select(v.alias("_v")))
     bounds = collect_bounds(usable, "_v", {"mean": F.avg("_v")})
     hist = histogram(usable, "_v", bins, bounds, "TradeCount")
     return hist.withColumn("MeanNetPnL_USD", F.lit(bounds["mean"]).cast("double"))

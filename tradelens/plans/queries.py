@@ -14,27 +14,30 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import (
+    asof,
     market,
     normalize,
     ordered,
     performance,
     positions,
     quality,
+    restatement,
     risk,
     sensitivity,
     sessions,
-    upsert,
 )
 from tradelens.plans import jobs
 from tradelens.session import checkpoint_dir
-from tradelens.sources.sinks import parquet_sink
+from tradelens.sources.sinks import csv_sink, parquet_sink
 from tradelens.sources.tables import (
     PRICE_COLUMNS,
     SCENARIO_COLUMNS,
     column_presence,
+    csv_table,
     read_table,
     table_path,
 )
+from tradelens.streaming import alerts, batches
 from tradelens.streaming import prices as prices_stream
 from tradelens.streaming import trades as trades_stream
 
@@ -52,12 +55,19 @@ def normalized_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_trades(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The normalized trade table; lines that break a rule are written beside it."""
-    run = _run_folder(spark, "valid_trades", run)
+    run = run_folder(spark, "valid_trades", run)
     parquet_sink(normalize.quarantined_lines(trade_log(spark, root)), os.path.join(run, "quarantine"))
     parquet_sink(normalized_trades(spark, root), os.path.join(run, "trades"))
     return spark.read.parquet(os.path.join(run, "trades"))
 
 
+def csv_trade_import(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The trade log delivered as CSV, loaded into a typed table again."""
+    delivery = os.path.join(run_folder(spark, "csv_trade_import", run), "trade_log.csv")
+    csv_sink(trade_log(spark, root), delivery)
+    return csv_table(spark, delivery, "trade_log")
+
+
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return normalize.quarantine_summary(trade_log(spark, root))
 
@@ -250,8 +260,10 @@ def price_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_bars")
 
 
-def price_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return market.current_bars(price_bars(spark, root))
+def price_bar_upsert(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The table of current bars, into which every batch of deliveries is merged."""
+    deliveries = _stream_source(spark, root, "price_bars").where("DateTime is not null")
+    return _merged(deliveries, market.BAR_KEY, "ReceivedAt", run_folder(spark, "price_bar_upsert", run))
 
 
 def price_series(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +312,7 @@ def daily_price_bars(spark: SparkSession, root: str, run: str | None = None) ->
     """One clean bar per pair and date; unusable deliveries are written to the run folder."""
     bars = positions.classify_bars(read_table(spark, root, "price_bars"))
     parquet_sink(bars.where("Rule is not null").drop("Pair"),
-                 os.path.join(_run_folder(spark, "daily_price_bars", run), "quarantine"))
+                 os.path.join(run_folder(spark, "daily_price_bars", run), "quarantine"))
     return positions.daily_price_bars(bars)
 
 
@@ -308,19 +320,51 @@ def open_position_valuation(spark: SparkSession, root: str, run: str | None = No
     """Open trades at the latest price; those that can't be valued go to the run folder."""
     trades = positions.open_trades(trade_log(spark, root))
     parquet_sink(trades.where("Rule is not null"),
-                 os.path.join(_run_folder(spark, "open_position_valuation", run), "quarantine"))
+                 os.path.join(run_folder(spark, "open_position_valuation", run), "quarantine"))
     bars = positions.classify_bars(read_table(spark, root, "price_bars"))
     return positions.value_open_trades(trades, positions.daily_price_bars(bars))
 
 
+def exit_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Exit prices beside the latest price bar at that moment."""
+    bars = positions.usable_bars(positions.classify_bars(price_bars(spark, root)))
+    return asof.exit_price_check(normalized_trades(spark, root), bars)
+
+
+def open_book_var(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of the open trades, for the book and for each account."""
+    daily = positions.daily_price_bars(positions.classify_bars(price_bars(spark, root)))
+    trades = positions.open_trades(trade_log(spark, root))
+    return positions.open_book_var(positions.value_open_trades(trades, daily), daily)
+
+
+def daily_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Positions held on each day, by pair."""
+    return positions.daily_exposure(positions.held_trades(trade_log(spark, root)))
+
+
+def month_end_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's result was at its close, and what it is now."""
+    return restatement.month_end_restatement(normalized_trades(spark, root))
+
+
 def tail_loss_contributions(spark: SparkSession, root: str) -> DataFrame:
     return risk.tail_loss_contributions(scenarios(spark, root))
 
 
 # --- current trades ---------------------------------------------------------
 
-def trade_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return upsert.trade_upsert(normalized_trades(spark, root))
+def _merged(stream: DataFrame, key: list[str], order_col: str, run: str) -> DataFrame:
+    """Merge all that a stream holds into the current rows of a run folder, and read them."""
+    table = os.path.join(run, "current")
+    batches.merge_latest(stream, key, order_col, table, os.path.join(run, "_checkpoint")).awaitTermination()
+    return batches.read_latest(stream.sparkSession, table, key, order_col).select(*stream.columns)
+
+
+def trade_upsert(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The table of current trades, into which every batch of valid lines is merged."""
+    lines = normalize.valid_trades(_stream_source(spark, root, "trade_log"))
+    return _merged(lines, ["TradeID"], "RecordedAt", run_folder(spark, "trade_upsert", run))
 
 
 # --- jobs and streams -------------------------------------------------------
@@ -328,29 +372,30 @@ def trade_upsert(spark: SparkSession, root: str) -> DataFrame:
 # Each writes its tables under a run folder. A caller who names the folder can
 # stop a run and start it again where it was; without a name it is a new run.
 
-def _run_folder(spark: SparkSession, name: str, run: str | None) -> str:
+def run_folder(spark: SparkSession, name: str, run: str | None) -> str:
+    """The folder that a caller names, or a new one in the session's checkpoint folder."""
     return run or os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
 def source_data_audit(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    return jobs.source_data_audit(spark, root, _run_folder(spark, "source_data_audit", run))
+    return jobs.source_data_audit(spark, root, run_folder(spark, "source_data_audit", run))
 
 
 def trade_normalization(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    return jobs.trade_normalization(spark, root, _run_folder(spark, "trade_normalization", run))
+    return jobs.trade_normalization(spark, root, run_folder(spark, "trade_normalization", run))
 
 
 def trade_performance_report(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     return jobs.trade_performance_report(spark, root,
-                                         _run_folder(spark, "trade_performance_report", run))
+                                         run_folder(spark, "trade_performance_report", run))
 
 
 def scenario_risk_report(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    return jobs.scenario_risk_report(spark, root, _run_folder(spark, "scenario_risk_report", run))
+    return jobs.scenario_risk_report(spark, root, run_folder(spark, "scenario_risk_report", run))
 
 
 def analysis_run(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    return jobs.analysis_run(spark, root, _run_folder(spark, "analysis_run", run))
+    return jobs.analysis_run(spark, root, run_folder(spark, "analysis_run", run))
 
 
 def _stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -361,7 +406,7 @@ def _stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def trade_log_stream_normalization(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    run = _run_folder(spark, "trade_log_stream", run)
+    run = run_folder(spark, "trade_log_stream", run)
     valid_out, quarantine_out = os.path.join(run, "valid"), os.path.join(run, "quarantine")
     q = trades_stream.normalize_stream(_stream_source(spark, root, "trade_log"), valid_out,
                                        quarantine_out, os.path.join(run, "_checkpoint"))
@@ -370,16 +415,16 @@ def trade_log_stream_normalization(spark: SparkSession, root: str, run: str | No
 
 
 def pair_performance_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    run = _run_folder(spark, "pair_performance_stream", run)
+    run = run_folder(spark, "pair_performance_stream", run)
     out = os.path.join(run, "pair_performance")
     q = trades_stream.pair_performance_stream(_stream_source(spark, root, "trade_log"), out,
                                               os.path.join(run, "_checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return batches.read_latest(spark, out, ["PairName"])
 
 
 def windowed_pnl_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    run = _run_folder(spark, "windowed_pnl_stream", run)
+    run = run_folder(spark, "windowed_pnl_stream", run)
     out = os.path.join(run, "hourly")
     q = trades_stream.windowed_pnl_stream(_stream_source(spark, root, "trade_log"), out,
                                           os.path.join(run, "_checkpoint"))
@@ -388,10 +433,15 @@ def windowed_pnl_stream(spark: SparkSession, root: str, run: str | None = None)
 
 
 def price_kpis_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    run = _run_folder(spark, "price_kpis_stream", run)
-    out = os.path.join(run, "price_kpis")
-    q = prices_stream.price_kpis_stream(_stream_source(spark, root, "price_bars"),
-                                        os.path.join(run, "current_bars"), out,
-                                        os.path.join(run, "_checkpoint"))
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    run = run_folder(spark, "price_kpis_stream", run)
+    prices_stream.price_kpis_stream(_stream_source(spark, root, "price_bars"), run,
+                                    os.path.join(run, "_checkpoint")).awaitTermination()
+    return prices_stream.streamed_price_kpis(spark, run)
+
+
+def daily_loss_alerts_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Accounts that broke their daily loss limit, by all lines streamed so far."""
+    run = run_folder(spark, "daily_loss_alerts_stream", run)
+    alerts.daily_loss_stream(_stream_source(spark, root, "trade_log"), run,
+                             os.path.join(run, "_checkpoint")).awaitTermination()
+    return alerts.daily_loss_alerts(spark, run)

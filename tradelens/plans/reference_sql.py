@@ -706,6 +706,107 @@ SELECT Pair AS PairName, CAST(DateTime AS DATE) AS BarDate, min_by(Open, DateTim
 FROM usable WHERE n = 1 GROUP BY ALL
 """
 
+_USABLE_BARS = DAILY_PRICE_BARS_SQL.split("SELECT Pair AS PairName")[0]
+
+EXIT_PRICE_CHECK_SQL = f"""
+{_USABLE_BARS}, trades AS ({VALID_TRADES_SQL}), bars AS (SELECT * FROM usable WHERE n = 1)
+SELECT t.TradeID, t.RecordedAt, t.PairName, t.ExitDateTime, t.ExitPrice, b.DateTime AS BarDateTime, b.Low AS BarLow,
+  b.High AS BarHigh, b.Close AS BarClose, (t.ExitPrice - b.Close) / t.PipSize AS GapPips,
+  t.ExitPrice >= b.Low AND t.ExitPrice <= b.High AS InsideBar
+FROM (SELECT * FROM trades WHERE ExitDateTime IS NOT NULL) t
+ASOF LEFT JOIN bars b ON t.PairName = b.Pair AND t.ExitDateTime >= b.DateTime
+"""
+
+OPEN_BOOK_VAR_SQL = f"""
+WITH daily AS ({DAILY_PRICE_BARS_SQL}), latest AS (
+  SELECT * FROM ({CLASSIFIED_TRADES_SQL}) QUALIFY row_number() OVER (PARTITION BY TradeID ORDER BY RecordedAt DESC) = 1),
+held AS (
+  SELECT l.*, m.MarkPrice, CASE Direction WHEN 'LONG' THEN 1 ELSE -1 END AS side FROM latest l
+  JOIN (SELECT PairName, max_by(Close, BarDate) AS MarkPrice FROM daily GROUP BY PairName) m USING (PairName)
+  WHERE IsOpen AND Direction IN ('LONG', 'SHORT') AND EntryPrice > 0 AND NOT isnan(EntryPrice)
+    AND PositionSize > 0 AND NOT isnan(PositionSize)),
+returns AS (
+  SELECT PairName, BarDate, Close / lag(Close) OVER (PARTITION BY PairName ORDER BY BarDate) - 1 AS r FROM daily),
+days AS (
+  SELECT BarDate FROM returns WHERE r IS NOT NULL AND PairName IN (SELECT PairName FROM held)
+  GROUP BY BarDate HAVING count(*) = (SELECT count(DISTINCT PairName) FROM held)),
+scopes AS (SELECT 'Book' AS Scope, NULL::BIGINT AS Account, * FROM held
+           UNION ALL SELECT 'Account', AccountID, * FROM held WHERE AccountID IS NOT NULL),
+priced AS (
+  SELECT Scope, Account, BarDate, side * PositionSize * (
+    (MarkPrice * (1 + r) - EntryPrice) / CASE WHEN suffix(PairName, '/USD') THEN 1 ELSE MarkPrice * (1 + r) END
+    - (MarkPrice - EntryPrice) / CASE WHEN suffix(PairName, '/USD') THEN 1 ELSE MarkPrice END) AS pnl
+  FROM scopes JOIN returns USING (PairName) JOIN days USING (BarDate)),
+totals AS (SELECT Scope, Account, BarDate, sum(pnl) AS v FROM priced GROUP BY ALL),
+cuts AS (SELECT Scope, Account, quantile_cont(v, 0.05) AS q5, quantile_cont(v, 0.01) AS q1 FROM totals GROUP BY ALL),
+tails AS (
+  SELECT t.Scope, t.Account, greatest(0.0, -any_value(q5)) AS VaR95, greatest(0.0, -avg(v) FILTER (WHERE v <= q5)) AS CVaR95,
+    greatest(0.0, -any_value(q1)) AS VaR99, greatest(0.0, -avg(v) FILTER (WHERE v <= q1)) AS CVaR99
+  FROM totals t JOIN cuts c ON t.Scope = c.Scope AND t.Account IS NOT DISTINCT FROM c.Account GROUP BY ALL)
+SELECT s.Scope, s.Account AS AccountID, count(*)::BIGINT AS OpenTrades,
+  sum(side * PositionSize * (MarkPrice - EntryPrice) / CASE WHEN suffix(PairName, '/USD') THEN 1 ELSE MarkPrice END)
+    AS UnrealizedPnL_USD, (SELECT count(*) FROM days)::BIGINT AS ScenarioDays,
+  any_value(VaR95) AS VaR95, any_value(CVaR95) AS CVaR95, any_value(VaR99) AS VaR99, any_value(CVaR99) AS CVaR99
+FROM scopes s LEFT JOIN tails t ON s.Scope = t.Scope AND s.Account IS NOT DISTINCT FROM t.Account
+GROUP BY s.Scope, s.Account
+"""
+
+DAILY_EXPOSURE_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({CLASSIFIED_TRADES_SQL}) QUALIFY row_number() OVER (PARTITION BY TradeID ORDER BY RecordedAt DESC) = 1),
+held AS (
+  SELECT PairName, Direction, CAST(EntryTs AS DATE) AS a,
+    coalesce(CAST(ExitTs AS DATE), CASE WHEN IsOpen THEN (SELECT CAST(max(RecordedAt) AS DATE) FROM trade_log) END) AS b,
+    PositionSize * CASE WHEN suffix(PairName, '/USD') THEN EntryPrice ELSE 1 END AS v
+  FROM latest
+  WHERE (Rule IS NULL OR Rule IN ('exit_price', 'commission', 'position_size')) AND EntryTs IS NOT NULL
+    AND PositionSize > 0 AND NOT isnan(PositionSize))
+SELECT CAST(d AS DATE) AS HoldDate, PairName, count(*)::BIGINT AS HeldTrades,
+  coalesce(sum(v) FILTER (WHERE Direction = 'LONG'), 0) AS Long_USD,
+  coalesce(sum(v) FILTER (WHERE Direction = 'SHORT'), 0) AS Short_USD
+FROM (SELECT *, unnest(generate_series(a, b, INTERVAL 1 DAY)) AS d FROM held WHERE a <= b) GROUP BY ALL
+"""
+
+MONTH_END_RESTATEMENT_SQL = f"""
+WITH trades AS (SELECT TradeID, RecordedAt, ExitDateTime, NetPnL_USD FROM ({VALID_TRADES_SQL})),
+months AS (SELECT DISTINCT date_trunc('month', ExitDateTime) AS m FROM trades WHERE ExitDateTime IS NOT NULL),
+closed AS (
+  SELECT m, TradeID, max_by(ExitDateTime, RecordedAt) AS e, max_by(NetPnL_USD, RecordedAt) AS v
+  FROM months JOIN (SELECT * REPLACE (coalesce(ExitDateTime, TIMESTAMP '1900-01-01') AS ExitDateTime) FROM trades) t
+    ON t.RecordedAt < m + INTERVAL 1 MONTH GROUP BY ALL),
+c AS (SELECT m, TradeID, v FROM closed WHERE date_trunc('month', e) = m),
+n AS (SELECT date_trunc('month', ExitDateTime) AS m, TradeID, NetPnL_USD AS v FROM trades
+      QUALIFY row_number() OVER (PARTITION BY TradeID ORDER BY RecordedAt DESC) = 1),
+sides AS (SELECT coalesce(c.m, n.m) AS m, c.TradeID AS ct, n.TradeID AS nt, c.v AS cv, n.v AS nv
+         FROM c FULL JOIN (SELECT * FROM n WHERE m IS NOT NULL) n ON c.m = n.m AND c.TradeID = n.TradeID)
+SELECT strftime(m, '%Y-%m') AS Month, count(ct)::BIGINT AS ClosedTrades, coalesce(sum(cv), 0) AS ClosedNetPnL_USD,
+  count(nt)::BIGINT AS CurrentTrades, coalesce(sum(nv), 0) AS CurrentNetPnL_USD,
+  count_if(ct IS NULL)::BIGINT AS AddedTrades, count_if(nt IS NULL)::BIGINT AS RemovedTrades,
+  count_if(cv <> nv)::BIGINT AS RevisedTrades, coalesce(sum(nv), 0) - coalesce(sum(cv), 0) AS Restatement_USD
+FROM sides GROUP BY m
+"""
+
+DAILY_LOSS_ALERTS_SQL = f"""
+SELECT AccountID, CAST(ExitDateTime AS DATE) AS ExitDate, count(*)::BIGINT AS Trades,
+  sum(round(NetPnL_USD, 2)::DECIMAL(28, 2))::DOUBLE AS NetPnL_USD
+FROM ({TRADE_UPSERT_SQL}) WHERE AccountID IS NOT NULL AND ExitDateTime IS NOT NULL
+GROUP BY ALL HAVING sum(round(NetPnL_USD, 2)::DECIMAL(28, 2)) <= -10000
+"""
+
+#: What is missing comes back as null from text.
+CSV_TRADE_IMPORT_SQL = """
+SELECT TradeID, AccountID, nullif(PairName, '') AS PairName, nullif(StrategyName, '') AS StrategyName,
+  nullif(SignalType, '') AS SignalType, nullif(Direction, '') AS Direction,
+  CASE WHEN NOT isnan(EntryPrice) THEN EntryPrice END AS EntryPrice,
+  CASE WHEN NOT isnan(ExitPrice) THEN ExitPrice END AS ExitPrice,
+  nullif(EntryDateTime, '') AS EntryDateTime, nullif(ExitDateTime, '') AS ExitDateTime,
+  CASE WHEN NOT isnan(PositionSize) THEN PositionSize END AS PositionSize, CASE WHEN NOT isnan(PnL) THEN PnL END AS PnL,
+  CASE WHEN NOT isnan(PnL_Pips) THEN PnL_Pips END AS PnL_Pips,
+  CASE WHEN NOT isnan(HoldingDays) THEN HoldingDays END AS HoldingDays,
+  CASE WHEN NOT isnan(Commission) THEN Commission END AS Commission, IsOpen, RecordedAt
+FROM trade_log
+"""
+
 TAIL_LOSS_CONTRIBUTIONS_SQL = """
 WITH rows AS (
   SELECT * FROM mc_scenarios
@@ -729,6 +830,12 @@ FROM long GROUP BY p, Book
 # the batch query they keep current.
 REFERENCE_SQL = {
     "daily_price_bars": DAILY_PRICE_BARS_SQL,
+    "exit_price_check": EXIT_PRICE_CHECK_SQL,
+    "open_book_var": OPEN_BOOK_VAR_SQL,
+    "daily_loss_alerts_stream": DAILY_LOSS_ALERTS_SQL,
+    "csv_trade_import": CSV_TRADE_IMPORT_SQL,
+    "daily_exposure": DAILY_EXPOSURE_SQL,
+    "month_end_restatement": MONTH_END_RESTATEMENT_SQL,
     "tail_loss_contributions": TAIL_LOSS_CONTRIBUTIONS_SQL,
     "valid_trades": VALID_TRADES_SQL,
     "trade_log_stream_normalization": VALID_TRADES_SQL,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for naive timestamps, ANSI
 # arithmetic (errors instead of silent nulls), and adaptive execution so
@@ -55,3 +57,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept as a table in the shared checkpoint folder."""
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"kept-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         text = os.path.join(root, f"{name}.csv")
         files = paths(path).getFileSystem(spark._jsc.hadoopConfiguration())
         if not files.exists(paths(path)) and files.exists(paths(text)):
-            return coerce_types(csv_scan(spark, text, REQUIRED_COLUMNS[name]), TABLE_TYPES[name])
+            return csv_table(spark, text, name)
     return spark.read.parquet(path)
 
 
@@ -118,6 +118,13 @@ SCENARIO_TYPES = {"ScenarioID": "bigint", "ParallelShift": "double", "VolShock":
 
 TABLE_TYPES = {"trade_log": TRADE_TYPES, "price_bars": PRICE_TYPES, "mc_scenarios": SCENARIO_TYPES}
 
+# All columns of each source table as stored: the required ones and those that may be missing.
+TABLE_ORDER = {
+    "trade_log": ["TradeID", "AccountID", *TRADE_COLUMNS[1:], "RecordedAt"],
+    "price_bars": [*PRICE_COLUMNS, "Spread", "ReceivedAt"],
+    "mc_scenarios": SCENARIO_COLUMNS,
+}
+
 # Texts read as missing values before casting.
 MISSING_TEXTS = ["", "NaN", "nan", "NA", "N/A", "null", "NULL", "None"]
 
@@ -143,3 +150,17 @@ def coerce_types(df: DataFrame, types: dict, strict: bool = False) -> DataFrame:
             raise ValidationError("uncastable_values",
                                   f"values that are not of their column's type: {bad}", bad)
     return df.withColumns(casts)
+
+
+def csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Load a source table that was delivered as CSV, a file or a folder of files.
+
+    Fails if required columns are missing, naming them. Columns are found by name and put in
+    their usual order, extra ones last. Texts come back as they were, words like ``null``
+    included; only empty ones become null, as do numbers that can't be read.
+    """
+    df = coerce_types(csv_scan(spark, path, REQUIRED_COLUMNS[name]), TABLE_TYPES[name])
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    usual = [c for c in TABLE_ORDER[name] if c in df.columns]
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}).select(
+        *usual, *[c for c in df.columns if c not in usual])

@@ -10,8 +10,6 @@ written twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from tradelens.operators.normalize import (
     restate_in_usd,
     valid_trades,
 )
+from tradelens.streaming.batches import read_latest, run_batches, write_batch
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
@@ -35,29 +34,20 @@ def read_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(source)
 
 
-def _batch_folder(base: str, batch_id: int) -> str:
-    return os.path.join(base, f"batch={batch_id:012d}")
-
-
 def normalize_stream(stream: DataFrame, valid_out: str, quarantine_out: str,
                      checkpoint: str, available_now: bool = True):
     """Normalize each new trade-log line; valid rows and quarantined lines
     land in two folders, each micro-batch in its own sub-folder."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_trade_lines(batch).persist()
         valid = restate_in_usd(parse_times(classified.filter(F.col("Rule").isNull())
                                            .drop("Rule")))
-        valid.write.mode("overwrite").parquet(_batch_folder(valid_out, batch_id))
-        (classified.filter(F.col("Rule").isNotNull()).write.mode("overwrite")
-         .parquet(_batch_folder(quarantine_out, batch_id)))
+        write_batch(valid, valid_out, batch_id)
+        write_batch(classified.filter(F.col("Rule").isNotNull()), quarantine_out, batch_id)
         classified.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation",
-                                                                 checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_batches(stream, write, checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, folder: str, columns=None) -> DataFrame:
@@ -71,19 +61,12 @@ def pair_performance_stream(stream: DataFrame, out: str, checkpoint: str,
                             available_now: bool = True):
     """Keep the per-pair performance table current as lines stream in.
 
-    The partial aggregates (counts, sums, extremes) are streaming state; each
-    micro-batch rewrites the whole, small result table.
+    The partial aggregates (counts, sums, extremes) are streaming state. Each micro-batch writes
+    the pairs that it changed; ``read_latest`` with key PairName gives the table.
     """
     agg = valid_trades(stream).groupBy("PairName").agg(*win_loss_aggs())
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("PairName", *group_measure_columns()).write.mode("overwrite").parquet(out)
-
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_batches(agg, lambda batch, n: write_batch(
+        batch.select("PairName", *group_measure_columns()), out, n), checkpoint, available_now, "update")
 
 
 def windowed_pnl_stream(stream: DataFrame, out: str, checkpoint: str,
@@ -106,19 +89,9 @@ def windowed_pnl_stream(stream: DataFrame, out: str, checkpoint: str,
            .select(F.col("w.start").cast("timestamp_ntz").alias("WindowStart"),
                    F.col("w.end").cast("timestamp_ntz").alias("WindowEnd"),
                    "Trades", "NetPnL_USD"))
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
-
-    writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_batches(agg, lambda batch, n: write_batch(batch, out, n), checkpoint, available_now, "update")
 
 
 def latest_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The latest value of every window that ``windowed_pnl_stream`` has written."""
-    written = spark.read.parquet(folder)
-    value = F.struct("WindowEnd", "Trades", "NetPnL_USD")
-    return (written.groupBy("WindowStart").agg(F.max_by(value, F.col("batch")).alias("w"))
-            .select("WindowStart", "w.*"))
+    return read_latest(spark, folder, ["WindowStart"])
