@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from array import array
 
 import numpy as np
@@ -182,6 +183,28 @@ def test_side_names_spare_the_article(source, text):
     assert html_extraction.parse(source).texts() == text
 
 
+@pytest.mark.parametrize("source, text", [
+    ('<p title="abc>Main text', "Main text"),
+    ("<p data-x=don't>Main text</p><p>it's second</p>", "Main text it's second"),
+    ('<p title="abc>Main text</p><p class="x">more</p>', "Main text more"),
+    ('<p title="a > b">Main</p> 1 < 2 <a href="x"class="y">text</a>', "Main 1 < 2 text"),
+    ("<p>Main text</i></b></p><!doctype x><?php echo 1 ?>more<a href=", "Main text more"),
+    ("<p>Main text<!-- never closed <p>", "Main text"),
+])
+def test_broken_markup(source, text):
+    assert html_extraction.parse(source).texts() == text
+
+
+@pytest.mark.parametrize("source", [
+    "<a " * 100_000, "<a " * 100_000 + ">", "<a b='>' " * 50_000, "<div>x" * 10_000, "<p>" * 10_000 + "</i>" * 100_000,
+    "<b>" * 50_000 + "<hr>" * 50_000])
+def test_odd_pages_take_little_time(source):
+    started = time.process_time()
+    page = html_extraction.parse(source)
+    page.texts(frozenset(page.removable()))
+    assert time.process_time() - started < 5
+
+
 def test_empty_batch_trains_nothing():
     empty = pa.RecordBatch.from_arrays([pa.array([], pa.string())], names=["text"])
     assert toxicity.train_model(empty, np.zeros(0, np.int64))

@@ -49,6 +49,18 @@ def test_words_and_windows_hash_by_content():
     assert hashes[0] == hashes[1] == hashes[3] != hashes[2]
 
 
+def test_regular_patterns_hash_apart():
+    # Made up: two words, and two texts of two words, in which a pattern and its opposite alternate.
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    for pair, gap in (("ab", ""), (("one", "two"), " ")):
+        texts = [gap.join(pair[s ^ turned] for s in signs) for turned in (0, 1)]
+        batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+        (_, hashed), = text_slices(batch)
+        ends = hashed.offsets
+        first, second = hashed.spans(ends[:-1], ends[1:])
+        assert first != second
+
+
 def test_repeats_match_plain_search(spark, corpus):
     table = spark.createDataFrame(corpus, "doc_id long, text string")
     found = {r.doc_id: r for r in substring_dedup.remove_repeats(table).collect()}

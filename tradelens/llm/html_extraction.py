@@ -12,11 +12,13 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,14 @@ MIN_SHARE = 0.05
 #: or on so many pages, however many the host has. A few near copies of a page make no template.
 MANY_PAGES = 20
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+_TAG_START = re.compile(r"<(?=[a-zA-Z/!?])")
+_COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)?+([^>]*+)>")
+# A quoted value may hold a tag's end. It follows an equals sign, and nothing adjoins its second quote.
+_QUOTING_TAG = re.compile(r"<()([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:(?:\"[^\"]*+\"|'[^']*+')(?=[\s/>]))?+)*+)>")
+# For hashes of runs of pieces.
+_MODULUS, _BASE = (1 << 61) - 1, 0x1D8E4E27C47D124F
+
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 # Elements by what they do.
@@ -40,6 +48,7 @@ _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr c
 _BLOCKS = _TEXT_BLOCKS | frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header hr "
     "html main menu nav ol section summary table tbody tfoot thead ul head".split())
+_ITEMS = frozenset("li dt dd tr td th".split())
 _NEVER_TEXT = frozenset("head nav aside footer form menu dialog button select label".split())
 #: Whole names in a class, id or role of elements with no main text, unless they hold the article.
 _SIDE_NAMES = frozenset(
@@ -99,9 +108,12 @@ class Page:
     def texts(self, templates: frozenset[int] = frozenset()) -> str:
         """The main text without the given subtrees."""
         keep = self.kept()
-        for begin, end, value in self.subtrees:
-            if value in templates:
+        # From the page's end on, outer subtrees come before those inside them, which are passed over.
+        cut = len(keep)
+        for begin, end, value in reversed(self.subtrees):
+            if value in templates and begin < cut:
                 keep[begin:end] = [False] * (end - begin)
+                cut = begin
         return " ".join("".join(" " if piece is None else piece for piece, kept in zip(self.pieces, keep, strict=True)
                                 if piece is None or kept).split())
 
@@ -114,8 +126,21 @@ def _names(attributes: str) -> set[str]:
 def parse(source: str) -> Page:
     """Read a page, however broken its markup."""
     page, stack, at = Page(), [_Element("", 0, False, 0, False, False)], 0
+    opened: Counter[str] = Counter()
+    # Up to each piece: the hash of all before it, their number, and how many hold text.
+    sums, sizes, filled = [0], [0], [0]
+    last_end, quoting = source.rfind(">"), True
 
     def add(piece: str | None) -> None:
+        words = piece and " ".join(piece.split())
+        if piece is None or words:
+            value = xxhash.xxh3_64_intdigest(words.encode("utf-8", "replace")) if words else 1
+            sums.append((sums[-1] * _BASE + value) % _MODULUS)
+            sizes.append(sizes[-1] + 1)
+        else:
+            sums.append(sums[-1])
+            sizes.append(sizes[-1])
+        filled.append(filled[-1] + bool(words))
         page.pieces.append(piece)
         page.dropped.append(stack[-1].dropped)
         page.aside.append(stack[-1].aside)
@@ -124,32 +149,43 @@ def parse(source: str) -> Page:
     def close(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
+            opened[element.tag] -= 1
             # Paragraphs of an article stay, whoever else has them.
             if element.tag in _BLOCKS and not (element.article and element.tag in _TEXT_BLOCKS) and (
                     element.tag not in ("html", "body", "main", "article")):
-                inside = " ".join(" | " if p is None else p for p in page.pieces[element.begins:]).split()
-                if any(p != "|" for p in inside):
-                    digest = hashlib.blake2b(" ".join([element.tag, *inside]).encode("utf-8", "replace"),
-                                             digest_size=8).digest()
-                    page.subtrees.append((element.begins, len(page.pieces),
-                                          int.from_bytes(digest, "little", signed=True)))
+                begin, end = element.begins, len(page.pieces)
+                if filled[end] > filled[begin]:
+                    size = sizes[end] - sizes[begin]
+                    inside = (sums[end] - sums[begin] * pow(_BASE, size, _MODULUS)) % _MODULUS
+                    value = xxhash.xxh3_64_intdigest(f"{element.tag} {size} {inside}")
+                    page.subtrees.append((begin, end, value - (1 << 63)))
             if element.tag in _BLOCKS:
                 add(None)
 
     while True:
-        found = _TAG.search(source, at)
-        if text := source[at:found.start() if found else len(source)]:
+        start = _TAG_START.search(source, at)
+        if text := source[at:start.start() if start else len(source)]:
             add(html.unescape(text))
-        if not found:
+        if not start:
             break
+        at = start.start()
+        if source.startswith("<!--", at):
+            at = _COMMENT.match(source, at).end()
+            continue
+        if at > last_end:  # the page breaks off inside a tag
+            break
+        found = _QUOTING_TAG.match(source, at) if quoting else None
+        if not found:
+            # A quote that hides every later end of a tag is a slip; from then on quotes mean nothing.
+            quoting = quoting and source[at + 1] in "/!?"
+            found = _TAG.match(source, at)
         at = found.end()
         if not found[2]:
             continue
         tag = found[2].lower()
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
@@ -157,8 +193,9 @@ def parse(source: str) -> Page:
             continue
         if tag in _BLOCKS:
             # A new block ends an open paragraph, a new item the item before it.
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == "p" or stack[i].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th"):
+            item = tag in _ITEMS
+            for i in range(len(stack) - 1, 0, -1) if opened["p"] or item and opened[tag] else ():
+                if stack[i].tag == "p" or item and stack[i].tag == tag:
                     close(i)
                     break
                 if stack[i].tag in _BLOCKS:
@@ -175,6 +212,7 @@ def parse(source: str) -> Page:
         dropped = (tag in _NEVER_TEXT or tag == "header" and not above.main
                    or named and bool(names & _OTHERS_NAMES) or "hidden" in found[3].split())
         side = named and not main and bool(names & _SIDE_NAMES)
+        opened[tag] += 1
         stack.append(_Element(tag, len(page.pieces), above.dropped or dropped, above.aside + side,
                               main or above.main and not side, article or above.article and not side))
     close(1)

@@ -153,8 +153,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, scale: float =
 
     candidates = whole(vectors)
     n_trees = max(1, -(-candidates.count() // TREE_VECTORS))
+    # Every tree gets a number below n_trees, however many partitions there are, and so meets each query once.
     trees = (_packed(candidates.repartition(n_trees, "vec_id"), TREE_VECTORS, True)
-             .select("dims", F.col("block").alias("tree"), F.spark_partition_id().alias("part")))
+             .select("dims", F.col("block").alias("tree"), F.pmod(F.spark_partition_id(), F.lit(n_trees)).alias("part")))
     blocks = (_packed(whole(queries), QUERY_BLOCK, False)
               .select("dims", F.col("block").alias("queries"),
                       F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("part")))

@@ -3,7 +3,8 @@
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return. All texts of a batch are hashed together with numpy:
 a Rabin-Karp prefix sum over the bytes gives the hash of any word, and a second
-one over the words gives the hash of any window of words, both modulo 2**64.
+one over the words gives the hash of any window of words. Each sum is taken modulo 2**64, where some
+regular patterns cancel out, and modulo a prime, where they don't.
 """
 
 from __future__ import annotations
@@ -37,22 +38,25 @@ _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
+_PRIME = (1 << 31) - 1
+
+
 class _Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, extended on demand."""
+    """Powers of an odd base and of its inverse modulo 2**64 and a prime, extended on demand."""
 
     def __init__(self, base: int):
-        self.base = base
-        self.inverse = pow(base, -1, 1 << 64)
-        self.up = self.down = np.ones(1, dtype=np.uint64)
+        self.bases = [base, pow(base, -1, 1 << 64), base % _PRIME, pow(base, -1, _PRIME)]
+        self.powers = [np.ones(1, dtype=np.uint64)] * 4
 
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            n = max(n, 2 * len(self.up))
-            self.up, self.down = (
-                np.cumprod(np.concatenate([np.ones(1, np.uint64),
-                                           np.full(n - 1, b, np.uint64)]))
-                for b in (self.base, self.inverse))
-        return self.up, self.down
+    def get(self, n: int) -> list[np.ndarray]:
+        """Powers up and down modulo 2**64, then up and down modulo the prime."""
+        while len(self.powers[0]) < n:
+            size = len(self.powers[0])
+            for i, base in enumerate(self.bases):
+                modulus = 1 << 64 if i < 2 else _PRIME
+                more = self.powers[i] * np.uint64(pow(base, size, modulus))
+                self.powers[i] = np.concatenate([self.powers[i], more if i < 2 else more % np.uint64(_PRIME)])
+        return self.powers
 
 
 _OVER_BYTES = _Powers(0xD6E8FEB86659FD93)
@@ -62,11 +66,15 @@ _OVER_WORDS = _Powers(0xA0761D6478BD642F)
 def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                  powers: _Powers) -> np.ndarray:
     """Hash of ``values[start:end]`` for every span; equal spans hash alike."""
-    up, down = powers.get(len(values) + 1)
+    up, down, prime_up, prime_down = powers.get(len(values) + 1)
+    prime = np.uint64(_PRIME)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts]
-                 + (ends - starts).astype(np.uint64))
+    first = (sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)
+    # Sums of numbers below 2**31 stay below 2**64.
+    np.cumsum((values >> np.uint64(33)) * prime_up[:len(values)] % prime, out=sums[1:])
+    second = (sums[ends] - sums[starts]) % prime * prime_down[starts] % prime
+    return mixed(first ^ mixed(second))
 
 
 class TextSlice:
