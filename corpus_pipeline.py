@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,17 @@ from tradelens.session import checkpoint_dir
 from tradelens.sources.tables import read_table
 
 
+def _texts_only(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a change to doc_id and text; other columns ride along, whatever their names are."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    changed = change(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others")))
+    return changed.select(*[F.col(c if c in ("doc_id", "text") else f"_others.`{c}`").alias(c) for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; those without text fail them."""
     good = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
-    return quality_rules.judge_documents(docs, good).where("kept").select(*docs.columns)
+    return _texts_only(docs, lambda texts: quality_rules.judge_documents(texts, good).where("kept"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,11 +46,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with no word left go.
 
-    ``n_chars`` follows the text.
+    ``n_chars``, if there is such a column, follows the text.
     """
-    cut = substring_dedup.remove_repeats(docs).where("n_words > n_removed")
-    return (cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    cut = _texts_only(docs, lambda texts: substring_dedup.remove_repeats(texts).where("n_words > n_removed"))
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
