@@ -78,6 +78,54 @@ def _percentile(values: Column, p: float) -> Column:
     return a + (b - a) * (at - low)
 
 
+def _past_moves(held: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each held pair's return ``_r`` on the days on which all of them have one."""
+    move = F.col("Close") / F.lag("Close").over(Window.partitionBy("PairName").orderBy("BarDate")) - 1
+    # A row for each supported pair at most, and one for each day with a bar.
+    pairs = [r[0] for r in held.select("PairName").distinct().collect()]
+    moves = daily.where(F.col("PairName").isin(pairs)).withColumn("_r", move).where("_r is not null")
+    days = moves.groupBy("BarDate").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(pairs))
+    return moves.join(days, "BarDate")
+
+
+def _price_factor() -> Column:
+    """What a trade's profit is multiplied by under any move of its pair's price."""
+    size = F.when(F.col("Direction") == "SHORT", -F.col("PositionSize")).otherwise(F.col("PositionSize"))
+    return size * F.when(F.col("PairName").endswith("/USD"), F.col("MarkPrice")).otherwise(
+        F.col("EntryPrice") / F.col("MarkPrice"))
+
+
+def _effect(growth: Column, pair: Column | None = None) -> Column:
+    """The other part of a trade's profit when its pair's price is multiplied by ``growth``."""
+    pair = F.col("PairName") if pair is None else pair
+    return F.when(pair.endswith("/USD"), growth - 1).otherwise(1 - 1 / growth)
+
+
+def scenario_simulation(valued: DataFrame, daily: DataFrame, scenarios: int = 100_000, days: int = 10,
+                        seed: int = 0) -> DataFrame:
+    """Profit of the open trades after some days whose moves are drawn from the past.
+
+    Each scenario draws past days, the same ones for all pairs. Draws are hashes of the seed, so
+    the same seed gives the same scenarios wherever they are worked out.
+    """
+    spark = valued.sparkSession
+    held = valued.where("MarkPrice is not null")
+    # One number for each supported pair.
+    factors = dict(held.groupBy("PairName").agg(F.sum(_price_factor())).collect())
+    moves = _past_moves(held, daily).groupBy("BarDate").pivot("PairName", SUPPORTED_PAIRS).agg(F.first(1 + F.col("_r")))
+    numbered = moves.withColumn("_day", F.row_number().over(Window.orderBy("BarDate")) - 1)
+    n_days = numbered.count()
+    drawn = (spark.range(1, scenarios + 1 if n_days else 1).withColumnRenamed("id", "ScenarioID")
+             .withColumn("_draw", F.explode(F.sequence(F.lit(1), F.lit(days))))
+             .withColumn("_day", F.pmod(F.xxhash64(F.lit(seed), "ScenarioID", "_draw"), F.lit(max(n_days, 1)))))
+    growth = drawn.join(numbered, "_day").groupBy("ScenarioID").agg(
+        *[F.product(F.coalesce(f"`{p}`", F.lit(1.0))).alias(p) for p in SUPPORTED_PAIRS])
+    books = {p: p.replace("/", "") + "_PnL" for p in SUPPORTED_PAIRS}
+    profits = growth.select("ScenarioID", *[
+        (F.lit(factors.get(p, 0.0)) * _effect(F.col(f"`{p}`"), F.lit(p))).alias(name) for p, name in books.items()])
+    return profits.withColumn("PortfolioPnL", sum((F.col(name) for name in books.values()), F.lit(0.0)))
+
+
 def open_book_var(valued: DataFrame, daily: DataFrame, tails=(0.05, 0.01)) -> DataFrame:
     """Value at risk of the open trades, revalued under every past day's market move.
 
@@ -85,19 +133,10 @@ def open_book_var(valued: DataFrame, daily: DataFrame, tails=(0.05, 0.01)) -> Da
     and the day only. So trades are added up by account and pair first, and each account then has
     one profit for each day, in an array. Accounts may be as many as they like.
     """
-    move = F.col("Close") / F.lag("Close").over(Window.partitionBy("PairName").orderBy("BarDate")) - 1
     held = valued.where("MarkPrice is not null")
-    # A row for each supported pair at most, and one for each day with a bar.
-    pairs = [r[0] for r in held.select("PairName").distinct().collect()]
-    moves = daily.where(F.col("PairName").isin(pairs)).withColumn("_r", move).where("_r is not null")
-    days = moves.groupBy("BarDate").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(pairs))
-    to_usd = F.col("PairName").endswith("/USD")
-    effect = F.when(to_usd, F.col("_r")).otherwise(F.col("_r") / (1 + F.col("_r")))
-    by_pair = moves.join(days, "BarDate").groupBy("PairName").agg(
-        F.array_sort(F.collect_list(F.struct("BarDate", effect.alias("e")))).alias("_days"))
-
-    size = F.when(F.col("Direction") == "SHORT", -F.col("PositionSize")).otherwise(F.col("PositionSize"))
-    factor = size * F.when(to_usd, F.col("MarkPrice")).otherwise(F.col("EntryPrice") / F.col("MarkPrice"))
+    by_pair = _past_moves(held, daily).groupBy("PairName").agg(F.array_sort(F.collect_list(
+        F.struct("BarDate", _effect(1 + F.col("_r")).alias("e")))).alias("_days"))
+    factor = _price_factor()
     accounts = held.groupBy("AccountID", "PairName").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("UnrealizedPnL_USD").alias("_pnl"), F.sum(factor).alias("_f"))
     book = accounts.groupBy("PairName").agg(F.sum("_n").alias("_n"), F.sum("_pnl").alias("_pnl"), F.sum("_f").alias("_f"))

@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.operators import (
     asof,
@@ -27,7 +28,7 @@ from tradelens.operators import (
     sessions,
 )
 from tradelens.plans import jobs
-from tradelens.session import checkpoint_dir
+from tradelens.session import checkpoint_dir, cut_lineage
 from tradelens.sources.sinks import csv_sink, parquet_sink
 from tradelens.sources.tables import (
     PRICE_COLUMNS,
@@ -179,6 +180,11 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_audit(_sources(spark, root))
 
 
+def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of every measured column, by pair where there is one."""
+    return quality.summary_statistics(_sources(spark, root))
+
+
 def required_column_check(spark: SparkSession, root: str) -> DataFrame:
     return column_presence(spark, _sources(spark, root))
 
@@ -331,11 +337,28 @@ def exit_price_check(spark: SparkSession, root: str) -> DataFrame:
     return asof.exit_price_check(normalized_trades(spark, root), bars)
 
 
+def _open_book(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The valued open trades, and the daily bars."""
+    daily = cut_lineage(positions.daily_price_bars(positions.classify_bars(price_bars(spark, root))))
+    trades = positions.open_trades(trade_log(spark, root))
+    return cut_lineage(positions.value_open_trades(trades, daily)), daily
+
+
 def open_book_var(spark: SparkSession, root: str) -> DataFrame:
     """Risk of the open trades, for the book and for each account."""
-    daily = positions.daily_price_bars(positions.classify_bars(price_bars(spark, root)))
-    trades = positions.open_trades(trade_log(spark, root))
-    return positions.open_book_var(positions.value_open_trades(trades, daily), daily)
+    return positions.open_book_var(*_open_book(spark, root))
+
+
+def scenario_simulation(spark: SparkSession, root: str, scenarios: int = 100_000, days: int = 10,
+                        seed: int = 0) -> DataFrame:
+    """Simulated profits of the open trades over the coming days."""
+    return positions.scenario_simulation(*_open_book(spark, root), scenarios, days, seed)
+
+
+def signal_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's most promising signals by pair, and how they went on to do."""
+    latest = trade_log(spark, root).agg(F.max("RecordedAt").cast("string")).first()[0]
+    return restatement.signal_recommendations(normalized_trades(spark, root), latest or "1970-01-01")
 
 
 def daily_exposure(spark: SparkSession, root: str) -> DataFrame:

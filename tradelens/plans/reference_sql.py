@@ -786,6 +786,56 @@ SELECT strftime(m, '%Y-%m') AS Month, count(ct)::BIGINT AS ClosedTrades, coalesc
 FROM sides GROUP BY m
 """
 
+SIGNAL_RECOMMENDATIONS_SQL = f"""
+WITH trades AS (
+  SELECT *, round(NetPnL_USD, 2)::DECIMAL(28, 2) AS net FROM ({VALID_TRADES_SQL})),
+months AS (
+  SELECT CAST(unnest(generate_series(
+    (SELECT date_trunc('month', min(ExitDateTime)) FROM trades)::TIMESTAMP,
+    (SELECT date_trunc('month', max(RecordedAt)) FROM trade_log)::TIMESTAMP + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS TIMESTAMP) AS m),
+books AS (
+  SELECT m, t.* FROM months JOIN trades t ON t.RecordedAt < m
+  QUALIFY row_number() OVER (PARTITION BY m, TradeID ORDER BY RecordedAt DESC) = 1),
+past AS (
+  SELECT m, PairName, StrategyName, SignalType, count(*) AS n, sum(net) AS s FROM books
+  WHERE ExitDateTime >= m - INTERVAL 3 MONTH AND ExitDateTime < m AND StrategyName IS NOT NULL AND SignalType IS NOT NULL
+  GROUP BY ALL HAVING sum(net) > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY m, PairName ORDER BY s DESC, StrategyName, SignalType) AS r FROM past),
+latest AS (SELECT * FROM trades QUALIFY row_number() OVER (PARTITION BY TradeID ORDER BY RecordedAt DESC) = 1),
+after AS (
+  SELECT date_trunc('month', ExitDateTime) AS m, PairName, StrategyName, SignalType, count(*) AS n, sum(net) AS s
+  FROM latest GROUP BY ALL)
+SELECT strftime(r.m, '%Y-%m') AS Month, r.PairName, r.r::INTEGER AS Rank, r.StrategyName, r.SignalType,
+  r.n::BIGINT AS PastTrades, r.s::DOUBLE AS PastNetPnL_USD, coalesce(a.n, 0)::BIGINT AS NextTrades,
+  coalesce(a.s, 0)::DOUBLE AS NextNetPnL_USD
+FROM ranked r LEFT JOIN after a ON r.m = a.m AND r.PairName = a.PairName AND r.StrategyName = a.StrategyName
+  AND r.SignalType = a.SignalType
+WHERE r <= 3
+"""
+
+
+def _statistics_sql(table: str, pair: str, columns: list[str]) -> str:
+    cells = " UNION ALL ".join(
+        f"SELECT {pair} AS PairName, '{c}' AS ColumnName, "
+        f"CASE WHEN CAST({c} AS VARCHAR) NOT ILIKE '%nan' AND CAST({c} AS VARCHAR) NOT ILIKE '%inf%' THEN {c} END AS v "
+        f"FROM {table}" for c in columns)
+    return f"""
+SELECT '{table}' AS Dataset, PairName, ColumnName, count(v)::BIGINT AS UsableValues, avg(v) AS Mean,
+  stddev_samp(v) AS StdDev, min(v) AS Minimum, quantile_cont(v, 0.25) AS Quartile1, quantile_cont(v, 0.5) AS Median,
+  quantile_cont(v, 0.75) AS Quartile3, max(v) AS Maximum
+FROM ({cells}) GROUP BY PairName, ColumnName
+"""
+
+
+_CLEAN_PAIR = f"upper(regexp_replace(PairName, '{_EDGES}', '', 'g'))"
+SUMMARY_STATISTICS_SQL = " UNION ALL ".join([
+    _statistics_sql("price_bars", _CLEAN_PAIR, ["Open", "High", "Low", "Close", "Volume", "Spread"]),
+    _statistics_sql("mc_scenarios", "NULL::VARCHAR", ["ParallelShift", "VolShock", "CorrShock", "EURUSD_PnL", "USDJPY_PnL",
+                                             "GBPUSD_PnL", "PortfolioPnL"]),
+    _statistics_sql("trade_log", _CLEAN_PAIR, ["EntryPrice", "ExitPrice", "PositionSize", "PnL", "PnL_Pips",
+                                               "HoldingDays", "Commission"])])
+
 DAILY_LOSS_ALERTS_SQL = f"""
 SELECT AccountID, CAST(ExitDateTime AS DATE) AS ExitDate, count(*)::BIGINT AS Trades,
   sum(round(NetPnL_USD, 2)::DECIMAL(28, 2))::DOUBLE AS NetPnL_USD
@@ -832,6 +882,8 @@ REFERENCE_SQL = {
     "daily_price_bars": DAILY_PRICE_BARS_SQL,
     "exit_price_check": EXIT_PRICE_CHECK_SQL,
     "open_book_var": OPEN_BOOK_VAR_SQL,
+    "signal_recommendations": SIGNAL_RECOMMENDATIONS_SQL,
+    "summary_statistics": SUMMARY_STATISTICS_SQL,
     "daily_loss_alerts_stream": DAILY_LOSS_ALERTS_SQL,
     "csv_trade_import": CSV_TRADE_IMPORT_SQL,
     "daily_exposure": DAILY_EXPOSURE_SQL,
