@@ -70,7 +70,7 @@ def value_open_trades(trades: DataFrame, daily: DataFrame) -> DataFrame:
         F.when(F.col("Direction") == "SHORT", -size).otherwise(size).alias("Exposure_USD"))
 
 
-def _percentile(values: Column, p: float) -> Column:
+def percentile(values: Column, p: float) -> Column:
     """The linearly interpolated percentile of a sorted array."""
     at = (F.size(values) - 1) * F.lit(p)
     low = F.floor(at).cast("int")
@@ -95,7 +95,7 @@ def _price_factor() -> Column:
         F.col("EntryPrice") / F.col("MarkPrice"))
 
 
-def _effect(growth: Column, pair: Column | None = None) -> Column:
+def price_effect(growth: Column, pair: Column | None = None) -> Column:
     """The other part of a trade's profit when its pair's price is multiplied by ``growth``."""
     pair = F.col("PairName") if pair is None else pair
     return F.when(pair.endswith("/USD"), growth - 1).otherwise(1 - 1 / growth)
@@ -122,7 +122,7 @@ def scenario_simulation(valued: DataFrame, daily: DataFrame, scenarios: int = 10
         *[F.product(F.coalesce(f"`{p}`", F.lit(1.0))).alias(p) for p in SUPPORTED_PAIRS])
     books = {p: p.replace("/", "") + "_PnL" for p in SUPPORTED_PAIRS}
     profits = growth.select("ScenarioID", *[
-        (F.lit(factors.get(p, 0.0)) * _effect(F.col(f"`{p}`"), F.lit(p))).alias(name) for p, name in books.items()])
+        (F.lit(factors.get(p, 0.0)) * price_effect(F.col(f"`{p}`"), F.lit(p))).alias(name) for p, name in books.items()])
     return profits.withColumn("PortfolioPnL", sum((F.col(name) for name in books.values()), F.lit(0.0)))
 
 
@@ -135,7 +135,7 @@ def open_book_var(valued: DataFrame, daily: DataFrame, tails=(0.05, 0.01)) -> Da
     """
     held = valued.where("MarkPrice is not null")
     by_pair = _past_moves(held, daily).groupBy("PairName").agg(F.array_sort(F.collect_list(
-        F.struct("BarDate", _effect(1 + F.col("_r")).alias("e")))).alias("_days"))
+        F.struct("BarDate", price_effect(1 + F.col("_r")).alias("e")))).alias("_days"))
     factor = _price_factor()
     accounts = held.groupBy("AccountID", "PairName").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("UnrealizedPnL_USD").alias("_pnl"), F.sum(factor).alias("_f"))
@@ -157,14 +157,14 @@ def open_book_var(valued: DataFrame, daily: DataFrame, tails=(0.05, 0.01)) -> Da
         level = round(100 - 100 * p)
         worst = F.filter("_v", lambda v: v <= F.col("_q"))
         mean = F.reduce(worst, F.lit(0.0), lambda a, v: a + v) / F.nullif(F.size(worst), F.lit(0))
-        out = out.withColumn("_q", _percentile(F.col("_v"), p)).withColumns({
+        out = out.withColumn("_q", percentile(F.col("_v"), p)).withColumns({
             f"VaR{level}": F.when(F.col("_q").isNotNull(), F.greatest(F.lit(0.0), -F.col("_q"))),
             f"CVaR{level}": F.when(F.col("_q").isNotNull(), F.greatest(F.lit(0.0), -mean))})
     return out.drop("_all", "_v", "_q")
 
 
 def held_trades(trade_log: DataFrame) -> DataFrame:
-    """Direction, entry value and first and last day of every trade that was held.
+    """Direction, size, entry price and value, and first and last day of every trade that was held.
 
     Only a trade's latest line counts. A trade without an exit is held until the last day on
     which anything was recorded if it is open.
@@ -178,8 +178,8 @@ def held_trades(trade_log: DataFrame) -> DataFrame:
         F.col("PositionSize"))
     timed = parse_times(latest)
     last = F.coalesce(F.to_date("ExitDateTime"), F.when(F.col("IsOpen"), F.lit(today).cast("date")))
-    return timed.select("PairName", "Direction", value.alias("Value_USD"), F.to_date("EntryDateTime").alias("FirstDay"),
-                        last.alias("LastDay")).where("FirstDay <= LastDay")
+    return timed.select("PairName", "Direction", "PositionSize", "EntryPrice", value.alias("Value_USD"),
+                        F.to_date("EntryDateTime").alias("FirstDay"), last.alias("LastDay")).where("FirstDay <= LastDay")
 
 
 def daily_exposure(held: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import (
     asof,
+    backtest,
+    excursions,
+    forecast,
     market,
     normalize,
     ordered,
@@ -337,6 +340,25 @@ def exit_price_check(spark: SparkSession, root: str) -> DataFrame:
     return asof.exit_price_check(normalized_trades(spark, root), bars)
 
 
+def trade_excursions(spark: SparkSession, root: str) -> DataFrame:
+    """The best and the worst that each trade could have ended with while it was held."""
+    trades = market.latest_by_key(normalized_trades(spark, root), ["TradeID"], "RecordedAt")
+    bars = positions.usable_bars(positions.classify_bars(price_bars(spark, root)))
+    return excursions.trade_excursions(trades, bars)
+
+
+def var_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's value at risk of the open book, and whether the next market move exceeded it."""
+    daily = cut_lineage(positions.daily_price_bars(positions.classify_bars(price_bars(spark, root))))
+    return backtest.var_backtest(positions.held_trades(trade_log(spark, root)), daily)
+
+
+def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of each pair's next daily close for the latest days."""
+    return forecast.price_forecast(
+        cut_lineage(positions.daily_price_bars(positions.classify_bars(price_bars(spark, root)))))
+
+
 def _open_book(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The valued open trades, and the daily bars."""
     daily = cut_lineage(positions.daily_price_bars(positions.classify_bars(price_bars(spark, root))))
