@@ -72,6 +72,19 @@ def _map_texts(table: DataFrame, schema: str | T.StructType, make, having: str |
     return table.mapInArrow(run, schema)
 
 
+def _in_earlier_texts(places: DataFrame, kinds: DataFrame, hashed: str) -> DataFrame:
+    """Places whose anchor and hash an earlier document has too.
+
+    ``kinds`` has the earliest document of each anchor and hash, and how many ``places`` they have.
+    What occurs once needs no join. The join's key is equal when anchor and hash are, but neither
+    side is dealt out by it yet, so Spark can split the places of a very common passage.
+    """
+    mark = F.col(hashed).bitwiseXOR(F.col("anchor"))
+    repeated = kinds.where("places > 1").select("anchor", mark.alias("mark"), "earliest")
+    return (places.withColumn("mark", mark).drop(hashed).join(repeated, ["anchor", "mark"])
+            .where(F.col("earliest") < F.col("doc_id")))
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Rows of (doc_id, spans): where windows start that also start in an earlier document.
 
@@ -90,12 +103,12 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
 
     key = dict(texts.dtypes)["doc_id"]
     runs = _map_texts(texts, f"doc_id {key}, anchor long, run long, first int, windows int", find_runs)
-    kinds = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("earliest"))
+    earliest = [F.min("doc_id").alias("earliest"), F.count("*").alias("places")]
+    kinds = runs.groupBy("anchor", "run").agg(*earliest)
     # Anchors with different runs; each row stands for one kind of run, however often it occurs.
     mixed = (kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
              .select("anchor"))
-    whole = (runs.join(kinds, ["anchor", "run"]).where(F.col("earliest") < F.col("doc_id"))
-             .select("doc_id", "first", "windows"))
+    whole = _in_earlier_texts(runs, kinds, "run").select("doc_id", "first", "windows")
     open_runs = (kinds.join(mixed, "anchor").groupBy("earliest")
                  .agg(F.collect_set("anchor").alias("anchors")).withColumnRenamed("earliest", "_of"))
 
@@ -122,9 +135,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     # An outer join of whole rows: whoever joins the documents by doc_id next reuses its shuffle.
     edges = _map_texts(documents.join(open_runs, F.col("doc_id") == F.col("_of"), "left"),
                        f"doc_id {key}, anchor long, window long, first int", find_windows, having="anchors")
-    earliest = edges.groupBy("anchor", "window").agg(F.min("doc_id").alias("earliest"))
-    single = (edges.join(earliest, ["anchor", "window"]).where(F.col("earliest") < F.col("doc_id"))
-              .select("doc_id", "first", F.lit(1).alias("windows")))
+    single = _in_earlier_texts(edges, edges.groupBy("anchor", "window").agg(*earliest), "window").select(
+        "doc_id", "first", F.lit(1).alias("windows"))
     return (whole.unionByName(single).groupBy("doc_id")
             .agg(F.collect_set(F.struct("first", "windows")).alias("spans")))
 
