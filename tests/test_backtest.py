@@ -67,6 +67,19 @@ def test_bars_at_entry_and_exit_count(spark):
     assert {r["Bars"] for r in empty.collect()} == {0}
 
 
+def test_excursions_of_long_trades_take_no_more_rows(spark):
+    at = dt.datetime(2024, 3, 4)
+    made_up = [(at + dt.timedelta(minutes=7 * m), "EUR/USD", 1.1, 1.2 + m / 1e4, 1.0 - m / 1e4, 1.1, 1.0, 0.0, at)
+               for m in range(700)]
+    bars = positions.usable_bars(positions.classify_bars(spark.createDataFrame(made_up, BAR_SCHEMA)))
+    trades = normalize.valid_trades(spark.createDataFrame(
+        [trade(1, entry_text="2024-03-04 00:07:00", exit_text="2024-03-07 09:27:00")], TRADE_LOG_SCHEMA))
+    found = excursions.trade_excursions(trades, bars)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    row = found.first()
+    assert (row["Bars"], row["LowestPrice"], row["HighestPrice"]) == (698, 1.0 - 698 / 1e4, 1.2 + 698 / 1e4)
+
+
 def test_backtest_equals_revaluing_every_trade(spark, odd_dir):
     closes = {}
     for b in queries.daily_price_bars(spark, odd_dir).collect():

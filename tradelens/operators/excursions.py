@@ -1,48 +1,92 @@
 """How far the market moved against and in favour of each trade while it was held.
 
-The bars of a pair are numbered in time order, so a trade's bars are a range of numbers. Prices are
-summed up beforehand for aligned blocks of 1, 2, 4, ... bars. Any range is made up of two blocks of
-each size at most, so a trade held for years reads a few dozen rows, not every bar of those years.
+The bars of a pair are kept by the hour, a row each, in time order. A trade looks up the hour of its
+entry and that of its exit. The hours between count as a whole: their extremes are a small table, as
+long as the calendar, that every task has. So a trade travels twice, however long it was held.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators.asof import join_latest
-from tradelens.operators.ordered import prefix_scan
 from tradelens.session import cut_lineage
 
-TRADE_COLUMNS = ["TradeID", "PairName", "Direction", "EntryPrice", "ExitPrice", "PositionSize", "GrossPnL_USD"]
+TRADE_COLUMNS = ["TradeID", "PairName", "Direction", "EntryPrice", "ExitPrice", "PositionSize", "EntryDateTime",
+                 "ExitDateTime"]
 
+#: More hours than lie between any two times.
+_ALL_HOURS = 1 << 40
 
-def _numbered(bars: DataFrame) -> DataFrame:
-    """Lowest and highest price of each bar, with its number within its pair, from 1."""
-    prices = bars.select(F.col("Pair").alias("PairName"), "DateTime", F.least("Low", "High").alias("Low"),
-                         F.greatest("Low", "High").alias("High"))
-    return prefix_scan(prices, "Low", ["DateTime"], ("PairName",)).select(
-        "PairName", F.col("DateTime").alias("BarDateTime"), "Low", "High", F.col("_seq").alias("_number"))
 
+def _hour(time: Column) -> Column:
+    """Number of the hour, from 1970 on."""
+    return (F.datediff(time, F.lit("1970-01-01").cast("date")) * 24 + F.hour(time)).cast("long")
 
-def _blocks(numbered: DataFrame, levels: int) -> DataFrame:
-    """Price extremes of the blocks of 2**level bars."""
-    block = F.array(*[F.struct(F.lit(k).alias("_level"), F.shiftright(F.col("_number") - 1, k).alias("_block"))
-                      for k in range(levels)])
-    return numbered.select("PairName", "Low", "High", F.inline(block)).groupBy("PairName", "_level", "_block").agg(
-        F.min("Low").alias("_low"), F.max("High").alias("_high"))
 
+def _hourly(bars: DataFrame) -> DataFrame:
+    """A row for each pair and hour with bars: their times, lows and highs in time order.
 
-def _cover(before: Column, until: Column, levels: int) -> Column:
-    """The fewest blocks that hold just the bars after number ``before`` up to number ``until``."""
-    found = []
-    for k in range(levels):
-        first, end = F.shiftright(before + (2**k - 1), k), F.shiftright(until, k)
-        # A block at the edge whose neighbour lies outside isn't part of a larger one.
-        for edge, block in ((first, first), (end, end - 1)):
-            found.append(F.when((first < end) & (edge % 2 == 1),
-                                F.struct(F.lit(k).alias("_level"), block.alias("_block"))))
-    return F.array_compact(F.array(*found))
+    ``_starts`` has the number of bars before each minute of the hour, and of all bars.
+    """
+    bar = F.struct(F.col("DateTime").alias("time"), F.least("Low", "High").alias("low"),
+                   F.greatest("Low", "High").alias("high"))
+    hours = bars.groupBy(F.col("Pair").alias("PairName"), _hour(F.col("DateTime")).alias("_hour")).agg(
+        F.sort_array(F.collect_list(bar)).alias("_bars"))
+    minutes = hours.withColumn("_minutes", F.transform("_bars.time", F.minute))
+    return minutes.select("PairName", "_hour", F.col("_bars.time").alias("_times"), F.col("_bars.low").alias("_lows"),
+                          F.col("_bars.high").alias("_highs"),
+                          F.transform(F.sequence(F.lit(0), F.lit(60)), lambda minute: F.size(
+                              F.filter("_minutes", lambda m: m < minute))).alias("_starts"))
+
+
+def _bars_until(moment: Column, included: bool) -> Column:
+    """Number of the hour's bars before the moment, or up to it."""
+    start = F.element_at("_starts", F.minute(moment) + 1)
+    same_minute = F.slice("_times", start + 1, F.element_at("_starts", F.minute(moment) + 2) - start)
+    return start + F.size(F.filter(same_minute, lambda time: time <= moment if included else time < moment))
+
+
+def _add_hour(trades: DataFrame, hours: DataFrame, hour: str, first: Column, end: Column) -> DataFrame:
+    """Count in the bars of one hour that lie after its first ``first`` bars, up to number ``end``."""
+    found = trades.join(hours.withColumnRenamed("_hour", hour), ["PairName", hour], "left").withColumns(
+        {"_first": first, "_found": F.greatest(end - first, F.lit(0))})
+    return found.withColumns({
+        "Bars": F.col("Bars") + F.coalesce("_found", F.lit(0)),
+        "LowestPrice": F.least("LowestPrice", F.array_min(F.slice("_lows", F.col("_first") + 1, F.col("_found")))),
+        "HighestPrice": F.greatest("HighestPrice", F.array_max(F.slice("_highs", F.col("_first") + 1, F.col("_found")))),
+    }).select(*trades.columns)
+
+
+def _hours_between(hours: DataFrame):
+    """Function of a pair and two hours: number and price extremes of the bars in the hours between them."""
+    table = hours.select("PairName", "_hour", F.size("_lows").alias("bars"), F.array_min("_lows").alias("low"),
+                         F.array_max("_highs").alias("high")).toPandas().sort_values(["PairName", "_hour"])
+    pairs = sorted(table["PairName"].unique())
+
+    def places(pair: pd.Series, hour: pd.Series) -> np.ndarray:
+        # A pair without bars comes before all others.
+        return pd.Categorical(pair, categories=pairs).codes.astype(np.int64) * _ALL_HOURS + hour.to_numpy(np.int64)
+
+    keys = places(table["PairName"], table["_hour"])
+    bars_before = np.concatenate([[0], np.cumsum(table["bars"].to_numpy(np.int64))])
+    lows, highs = np.append(table["low"].to_numpy(float), np.inf), np.append(table["high"].to_numpy(float), -np.inf)
+
+    @F.pandas_udf("bars long, low double, high double")
+    def between(pair: pd.Series, entry: pd.Series, exit_: pd.Series) -> pd.DataFrame:
+        first = np.searchsorted(keys, places(pair, entry), "right")
+        end = np.maximum(first, np.searchsorted(keys, places(pair, exit_), "left"))
+        # With the latest range first, reduceat does no work for the gaps from one range to the next.
+        order = np.argsort(-first)
+        edges = np.column_stack([first[order], end[order]]).ravel()
+        low, high = np.empty(len(first)), np.empty(len(first))
+        low[order], high[order] = np.minimum.reduceat(lows, edges)[::2], np.maximum.reduceat(highs, edges)[::2]
+        return pd.DataFrame({"bars": bars_before[end] - bars_before[first], "low": np.where(first < end, low, np.inf),
+                             "high": np.where(first < end, high, -np.inf)})
+
+    return between
 
 
 def _profit_at(price: Column) -> Column:
@@ -58,21 +102,22 @@ def trade_excursions(trades: DataFrame, bars: DataFrame) -> DataFrame:
     end before they begin, are left out. ``bars`` are the usable current bars. The entry and exit
     price count too, so a trade without bars stays.
     """
-    numbered = cut_lineage(_numbered(bars))
-    levels = max((numbered.agg(F.max("_number")).first()[0] or 0).bit_length(), 1)
-    held = trades.where("EntryDateTime <= ExitDateTime")
-    # The last bar before the entry and the last one up to the exit limit a trade's bars.
-    moments = F.explode(F.array(F.col("EntryDateTime") - F.expr("INTERVAL '0.000001' SECOND"), F.col("ExitDateTime")))
-    ends = join_latest(held.select(*TRADE_COLUMNS, moments.alias("_moment")),
-                       numbered.select("PairName", "BarDateTime", "_number"), "PairName", "_moment", "BarDateTime")
-    number = F.coalesce("_number", F.lit(0))
-    ranges = ends.groupBy(*TRADE_COLUMNS).agg(F.min(number).alias("_before"), F.max(number).alias("_until"))
-    parts = ranges.select(*TRADE_COLUMNS, (F.col("_until") - F.col("_before")).alias("Bars"),
-                          F.inline_outer(_cover(F.col("_before"), F.col("_until"), levels)))
-    extremes = parts.join(_blocks(numbered, levels), ["PairName", "_level", "_block"], "left").groupBy(
-        *TRADE_COLUMNS, "Bars").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
-    priced = extremes.withColumns({"LowestPrice": F.least("EntryPrice", "ExitPrice", "_low"),
-                                   "HighestPrice": F.greatest("EntryPrice", "ExitPrice", "_high")})
+    hours = cut_lineage(_hourly(bars))
+    between = _hours_between(hours)
+    entry, exit_ = F.col("EntryDateTime"), F.col("ExitDateTime")
+    same_hour = F.col("_entry_hour") == F.col("_exit_hour")
+    held = trades.select(*TRADE_COLUMNS).where(entry <= exit_).withColumns({
+        "_entry_hour": _hour(entry), "_exit_hour": _hour(exit_), "Bars": F.lit(0).cast("long"),
+        "LowestPrice": F.least("EntryPrice", "ExitPrice"), "HighestPrice": F.greatest("EntryPrice", "ExitPrice")})
+    entered = _add_hour(held, hours, "_entry_hour", _bars_until(entry, included=False),
+                        F.when(same_hour, _bars_until(exit_, included=True)).otherwise(F.size("_times")))
+    left = _add_hour(entered, hours, "_exit_hour", F.lit(0),
+                     F.when(same_hour, F.lit(0)).otherwise(_bars_until(exit_, included=True)))
+    whole = left.withColumn("_whole", between("PairName", "_entry_hour", "_exit_hour"))
+    priced = whole.withColumns({"Bars": F.col("Bars") + F.col("_whole.bars"),
+                                "LowestPrice": F.least("LowestPrice", "_whole.low"),
+                                "HighestPrice": F.greatest("HighestPrice", "_whole.high")})
     at_ends = [_profit_at(F.col("LowestPrice")), _profit_at(F.col("HighestPrice"))]
-    return priced.select("TradeID", "PairName", "Direction", "Bars", "LowestPrice", "HighestPrice", "GrossPnL_USD",
+    return priced.select("TradeID", "PairName", "Direction", "Bars", "LowestPrice", "HighestPrice",
+                         _profit_at(F.col("ExitPrice")).alias("GrossPnL_USD"),
                          F.least(*at_ends).alias("WorstPnL_USD"), F.greatest(*at_ends).alias("BestPnL_USD"))

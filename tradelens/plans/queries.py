@@ -342,7 +342,8 @@ def exit_price_check(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_excursions(spark: SparkSession, root: str) -> DataFrame:
     """The best and the worst that each trade could have ended with while it was held."""
-    trades = market.latest_by_key(normalized_trades(spark, root), ["TradeID"], "RecordedAt")
+    lines = normalized_trades(spark, root).select(*excursions.TRADE_COLUMNS, "RecordedAt")
+    trades = market.latest_by_key(lines, ["TradeID"], "RecordedAt")
     bars = positions.usable_bars(positions.classify_bars(price_bars(spark, root)))
     return excursions.trade_excursions(trades, bars)
 
