@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import TRADE_LOG_SCHEMA, trade
 from compare import diff_frames
@@ -12,6 +13,7 @@ from tradelens.operators.normalize import valid_trades
 from tradelens.errors import ValidationError
 from tradelens.plans import queries
 from tradelens.sources import SCENARIO_TYPES, TRADE_TYPES, coerce_types, csv_scan, csv_sink
+from tradelens.sources.sinks import CSV_FILE_ROWS
 
 
 def test_csv_round_trip_binds_columns_by_name(spark, scratch):
@@ -66,3 +68,11 @@ def test_queries_read_csv_tables(spark, odd_dir, scratch):
     for query in (queries.strategy_performance, queries.quarantine_summary):
         difference = diff_frames(query(spark, scratch).toPandas(), query(spark, odd_dir).toPandas())
         assert difference is None, difference
+
+
+def test_a_large_csv_table_is_cut_into_files(spark, scratch):
+    path = os.path.join(scratch, "t.csv")
+    csv_sink(spark.range(0, 2 * CSV_FILE_ROWS + 1, numPartitions=1), path)
+    table = csv_scan(spark, path, ["id"])
+    assert len(table.inputFiles()) == 3
+    assert table.agg(F.count_distinct("id")).first()[0] == table.count() == 2 * CSV_FILE_ROWS + 1

@@ -45,12 +45,16 @@ def format_for_text(df: DataFrame, decimals: int | None = None,
 CSV_TEXT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False}
 
+# Rows of a CSV file at most. Texts may hold line breaks, so a file is read by one task.
+CSV_FILE_ROWS = 200_000
+
 
 def csv_sink(df: DataFrame, path: str, decimals: int | None = None,
              whole_seconds: bool = False) -> None:
-    """Overwrite ``path`` with a headed CSV folder."""
+    """Overwrite ``path`` with a folder of headed CSV files of ``CSV_FILE_ROWS`` rows at most."""
     (format_for_text(df, decimals, whole_seconds).write.mode("overwrite")
      .options(**CSV_TEXT)
+     .option("maxRecordsPerFile", CSV_FILE_ROWS)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss" if whole_seconds
              else "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(path))
