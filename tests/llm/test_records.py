@@ -48,6 +48,14 @@ def test_mix_takes_documents_near_target(spark):
     assert dict(mixed.groupBy("doc_id").count().collect()) == {r.doc_id: r.copies for r in counts if r.copies}
 
 
+def test_mix_leaves_texts_in_place(spark):
+    rows = [(i, "w " * 9, f"s{i % 4}") for i in range(200)]
+    mixed = source_mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                                        (5, 2, 1), 1.5, 2.0)
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    assert mixed.count() > 200
+
+
 def test_mix_of_odd_rows(spark, odd):
     assert len(source_mixing.mix_counts(odd, (5, 2, 1), 1.5, 2.0).collect()) == odd.count()
     assert source_mixing.mix_documents(odd.where("false"), (5, 2, 1), 1.5, 2.0).count() == 0

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpoint_dir
+from tradelens.session import checkpoint_dir, cut_lineage
 
 #: Hash seeds tried for each source; the one that meets the target best is used.
 SEEDS = 16
@@ -24,7 +24,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def _draw(key: Column, seed: int) -> Column:
+def _draw(key: Column, seed: int | Column) -> Column:
     """Uniform number in [0, 1) from a key and a seed."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double")
             / float(1 << 53))
@@ -63,31 +63,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     return found.select("source", "source_size", target.alias("target"))
 
 
-def mix_counts(documents: DataFrame, weights: Sequence[float], total_share: float,
-               max_repeat: float, key: str = "doc_id", seeds: int = SEEDS) -> DataFrame:
-    """How often the mix takes each document.
-
-    Returns (key, size, source, source_size, target, copies), a row for each document.
-    The hash seed of a source is the one of ``seeds`` whose draws bring its taken words
-    nearest to the target, so reruns agree and small sources come near it too.
-
-    A null text has no words; a null source is a source like any other; a null key
-    draws like any other key; repeated rows are each counted and taken alike; an
-    empty table gives an empty result.
-    """
+def _sized(documents: DataFrame, key: str) -> DataFrame:
+    """Key, source and size of each document; the texts are read once."""
     sized = documents.select(F.col(key), F.col("source"), word_count(F.col("text")).alias("size"))
     checkpoint_dir(documents.sparkSession)
-    sized = sized.checkpoint()  # three narrow columns; the texts are read once
+    return sized.checkpoint()
+
+
+def _source_rates(sized: DataFrame, weights: Sequence[float], total_share: float, max_repeat: float,
+                  key: str, seeds: int) -> DataFrame:
+    """Rows of (_source, source_size, target, rate, seed), one for each source."""
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total_share, max_repeat)
     rates = targets.select(
         F.col("source").alias("_source"), "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
         .otherwise(F.lit(0.0)).alias("rate")).checkpoint()
-    known = F.col("source").eqNullSafe(F.col("_source"))
     whole, part = F.floor("rate"), F.col("rate") - F.floor("rate")
 
-    rated = sized.join(rates, known)
+    rated = sized.join(rates, F.col("source").eqNullSafe(F.col("_source")))
     extra = [F.sum(F.when(_draw(F.col(key), s) < part, F.col("size")).otherwise(F.lit(0)))
              for s in range(seeds)]
     misses = F.array(*[
@@ -96,13 +90,32 @@ def mix_counts(documents: DataFrame, weights: Sequence[float], total_share: floa
         for s, e in enumerate(extra)])
     chosen = (rated.groupBy("_source").agg(F.array_min(misses)["seed"].alias("seed"))
               .withColumnRenamed("_source", "_of"))
-    settled = rates.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.col("seed"), F.col(key)), 11).cast("double")
-            / float(1 << 53))
-    copies = whole + F.when(draw < part, F.lit(1)).otherwise(F.lit(0))
-    return (sized.join(settled, known)
+    # Kept, as the size of a table on disk is known: a small one goes to every task.
+    return cut_lineage(rates.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of"))
+
+
+def _copies(key: Column, rate: Column, seed: Column) -> Column:
+    """How often a document is taken at its source's rate and seed."""
+    return (F.floor(rate) + F.when(_draw(key, seed) < rate - F.floor(rate), F.lit(1)).otherwise(F.lit(0))).cast("int")
+
+
+def mix_counts(documents: DataFrame, weights: Sequence[float], total_share: float,
+               max_repeat: float, key: str = "doc_id", seeds: int = SEEDS) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns (key, size, source, source_size, target, copies), a row for each document.
+    The hash seed of a source is the one of ``seeds`` whose draws bring its taken words
+    nearest to the target, so reruns agree and small sources come near it too.
+
+    A null text has no words; a null source is a source like any other; a null key
+    draws like any other key; repeated rows are each counted and taken alike; an
+    empty table gives an empty result.
+    """
+    sized = _sized(documents, key)
+    rates = _source_rates(sized, weights, total_share, max_repeat, key, seeds)
+    return (sized.join(rates, F.col("source").eqNullSafe(F.col("_source")))
             .select(key, "size", "source", "source_size", "target",
-                    copies.cast("int").alias("copies")))
+                    _copies(F.col(key), F.col("rate"), F.col("seed")).alias("copies")))
 
 
 def mix_documents(documents: DataFrame, weights: Sequence[float], total_share: float,
@@ -110,12 +123,13 @@ def mix_documents(documents: DataFrame, weights: Sequence[float], total_share: f
     """The mixed corpus: every document as often as the mix takes it, same columns.
 
     Cases are handled as in ``mix_counts``; a row whose key repeats is taken as often as
-    its own source's rate and its key's draw say.
+    its own source's rate and its key's draw say. Texts stay where they are: a document's
+    key and its source's row say how often it is taken.
     """
-    counts = (mix_counts(documents, weights, total_share, max_repeat, key)
-              .select(F.col(key).alias("_key"), F.col("source").alias("_source"), "copies")
-              .where("copies > 0").distinct().withColumnRenamed("copies", "_copies"))
-    matched = documents.join(counts, F.col(key).eqNullSafe(F.col("_key"))
-                             & F.col("source").eqNullSafe(F.col("_source")))
-    return (matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    rates = _source_rates(_sized(documents, key), weights, total_share, max_repeat, key, SEEDS).select(
+        "_source", F.struct("rate", "seed").alias("_mix"))
+    copies = _copies(F.col(key), F.col("_mix.rate"), F.col("_mix.seed"))
+    return (documents.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_copies", copies).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*[F.col(f"`{c}`") for c in documents.columns]))
